@@ -117,3 +117,11 @@ def running_sum_before(df: DataFrame, order: Sequence[Column | str], value: str,
     totals = totals.withColumn("_offset", F.coalesce(F.sum("_t").over(before), F.lit(0))).drop("_t")
     out = b.join(totals, [*by, "_bucket"]).withColumn(name, F.col("_local") + F.col("_offset"))
     return out.drop("_bucket", "_local", "_offset")
+
+
+def string_sort_key(c: Column, n_bytes: int = 7) -> Column:
+    """A number that never decreases along binary text order: the first ``n_bytes`` UTF-8 bytes
+    read as an unsigned integer, short texts padded with zero bytes. Used as the bucket key when
+    ordering by text."""
+    digits = F.rpad(F.substring(F.hex(c), 1, 2 * n_bytes), 2 * n_bytes, "0")
+    return F.conv(digits, 16, 10).cast("double")
