@@ -18,6 +18,7 @@ from quarry.operators.aggregates import capped_histogram, pivot_counts, share_wi
 from quarry.operators.metrics import auc_from_counts, class_log_loss
 from quarry.operators.neighbors import neighbor_diffs, neighbor_label_stats, neighbor_labels
 from quarry.operators.ordering import first_appearance_codes, ordered_position, run_switches
+from quarry.session import run_folder
 from quarry.sources.tables import read_table
 
 MIN_FREQ = 20
@@ -451,3 +452,57 @@ def incident_prior_logloss(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_valid"), F.avg("_loss").alias("log_loss"),
         F.count(F.when(F.col("_loss") >= 2.5, 1)).alias("n_high_loss"),
     ).select(F.col("n_valid").cast("long"), "log_loss", F.col("n_high_loss").cast("long"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Input validation
+
+# Table name -> (coded text column, required prefix of its values).
+CODED_COLUMNS = {
+    "incidents": ("location", "location"),
+    "incident_severity": ("severity_type", "severity_type"),
+    "incident_events": ("event_type", "event_type"),
+    "incident_resources": ("resource_type", "resource_type"),
+    "incident_logs": ("log_feature", "feature"),
+}
+
+
+def bad_code(c: str, prefix: str):
+    """True unless the value is exactly ``prefix``, one space and a positive integer."""
+    digits = F.regexp_extract(F.col(c), rf"^{prefix} ([0-9]+)$", 1)
+    good = (digits != "") & (digits.try_cast("decimal(38,0)") > 0)
+    return ~F.coalesce(good, F.lit(False))
+
+
+def validation_report(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Rule violations per input table: codes not of the form ``prefix N``, NULL volumes, rows of
+    unknown incidents and exact repeated rows. Rows breaking the code or orphan rules are written
+    to ``quarantine`` (one folder per table) when it is given."""
+    known = _t(spark, root, "incidents").select("id").distinct()
+    parts = []
+    for table, (col, prefix) in CODED_COLUMNS.items():
+        df = _t(spark, root, table)
+        checks = df.withColumn("_bad_code", bad_code(col, prefix))
+        if table != "incidents":
+            flagged = checks.join(known.withColumn("_known", F.lit(True)), "id", "left").withColumn(
+                "_orphan", F.col("_known").isNull()).drop("_known")
+        else:
+            flagged = checks.withColumn("_orphan", F.lit(False))
+        aggs = [F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("_bad_code"), 1)).alias("bad_code"),
+                F.count(F.when(F.col("_orphan"), 1)).alias("orphan")]
+        if table == "incident_logs":
+            aggs.append(F.count(F.when(F.col("volume").isNull(), 1)).alias("null_value"))
+        counts = flagged.agg(*aggs).first().asDict()
+        counts["repeated_row"] = counts["rows"] - df.distinct().count()
+        rules = ["bad_code", "repeated_row"] + (["orphan"] if table != "incidents" else []) + (
+            ["null_value"] if table == "incident_logs" else [])
+        parts += [(table, rule, int(counts["rows"]), int(counts[rule])) for rule in rules]
+        if quarantine:
+            bad = flagged.where(F.col("_bad_code") | F.col("_orphan")).drop("_bad_code", "_orphan")
+            bad.write.mode("overwrite").parquet(f"{quarantine}/{table}")
+    return spark.createDataFrame(parts, "table_name string, rule string, rows bigint, violations bigint")
+
+
+def incident_input_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Violation counts per table and rule; offending rows go to a quarantine folder of this run."""
+    return validation_report(spark, root, quarantine=run_folder(spark, "incident_quarantine"))
