@@ -13,6 +13,11 @@ def reference_sql(domain: str, job: str) -> str:
     return resources.files(f"quarry.plans.{domain}").joinpath(f"{job}.sql").read_text()
 
 
+def package_sql(package: str, job: str) -> str:
+    """The reference SQL text of ``job`` stored beside the code of ``package``."""
+    return resources.files(package).joinpath(f"{job}.sql").read_text()
+
+
 def sql_jobs(domain: str) -> list[str]:
     """Names of the jobs in ``domain`` that have reference SQL."""
     folder = resources.files(f"quarry.plans.{domain}")
