@@ -316,3 +316,196 @@ def recommendation_diagnosis(spark: SparkSession, root: str) -> DataFrame:
                       F.coalesce(F.col("predicted"), F.lit(0)).cast("long").alias("predicted"),
                       actual.alias("actual"), missed.alias("missed"),
                       F.when(actual > 0, missed / actual).cast("double").alias("missed_share"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Customer snapshot merged month by month
+
+SNAPSHOT_SCHEMA = ("ncodpers bigint, first_month date, last_month date, months_present int, segmento string, "
+                   "income double, n_products int")
+
+
+def merge_month(snapshot: DataFrame, month_rows: DataFrame) -> DataFrame:
+    """Upsert one month's rows (one per customer) into the snapshot by ``ncodpers``."""
+    new = month_rows.select("ncodpers", F.col("fecha_dato").alias("_m"), F.col("segmento").alias("_seg"),
+                            F.col("renta").alias("_inc"), product_count().alias("_np"))
+    j = snapshot.join(new, "ncodpers", "full")
+    seen = F.col("_m").isNotNull()
+    return j.select(
+        "ncodpers",
+        F.coalesce("first_month", "_m").alias("first_month"),
+        F.when(seen, F.col("_m")).otherwise(F.col("last_month")).alias("last_month"),
+        (F.coalesce("months_present", F.lit(0)) + seen.cast("int")).cast("int").alias("months_present"),
+        F.when(seen, F.col("_seg")).otherwise(F.col("segmento")).alias("segmento"),
+        F.when(seen, F.col("_inc")).otherwise(F.col("income")).alias("income"),
+        F.when(seen, F.col("_np")).otherwise(F.col("n_products")).cast("int").alias("n_products"))
+
+
+def snapshot_upsert(spark: SparkSession, root: str, base: str, stop_after: int | None = None) -> DataFrame:
+    """Apply the panel's months oldest first to the snapshot table under ``base``.
+
+    Each merged month writes a new snapshot version ``base/snapshot/v=<n>`` and then records the
+    month in ``base/progress/v=<n>``; a rerun resumes after the last recorded month, so no month is
+    applied twice or skipped. ``stop_after`` ends the run after that many months (a planned stop).
+    """
+    import os
+    from urllib.parse import urlparse
+
+    rows = panel_rows(spark, root, ["segmento", "renta", *PRODUCT_FLAGS])
+    months = [r[0] for r in rows.select("fecha_dato").distinct().orderBy("fecha_dato").collect()]
+    progress = f"{base}/progress"
+    local = urlparse(progress).scheme in ("", "file")
+    done = spark.read.parquet(progress).orderBy(F.col("v").desc()).first() if (
+        not local or os.path.exists(urlparse(progress).path)) else None
+    if done is not None:
+        version, last = int(done["v"]), done["last_month"]
+        snapshot = spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{base}/snapshot/v={version}")
+    else:
+        version, last = -1, None
+        snapshot = spark.createDataFrame([], SNAPSHOT_SCHEMA)
+    applied = 0
+    for month in months:
+        if last is not None and month <= last:
+            continue
+        if stop_after is not None and applied >= stop_after:
+            break
+        version += 1
+        merged = merge_month(snapshot, rows.where(F.col("fecha_dato") == F.lit(month)))
+        merged.write.mode("overwrite").parquet(f"{base}/snapshot/v={version}")
+        spark.createDataFrame([(month,)], "last_month date").write.mode("overwrite").parquet(f"{progress}/v={version}")
+        snapshot = spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{base}/snapshot/v={version}")
+        applied += 1
+    return snapshot
+
+
+def panel_snapshot_upsert(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Customer snapshot after merging every panel month in order."""
+    return snapshot_upsert(spark, root, folder or run_folder(spark, "panel_snapshot"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Holding clusters and the next-product recommender
+
+
+def holding_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's 24 flags in the last month (NULL as 0) as a vector."""
+    from pyspark.ml.functions import array_to_vector
+
+    t = last_month(spark, root)
+    rows = read_table(spark, root, "panel_months").where(F.col("fecha_dato") == F.lit(t)).select(
+        "ncodpers", *PRODUCT_FLAGS).dropDuplicates(["ncodpers"])
+    return rows.select("ncodpers", array_to_vector(F.transform(flag_array(), lambda x: x.cast("double")))
+                       .alias("features"))
+
+
+def holding_clusters(spark: SparkSession, root: str, k: int = 15, seed: int = 11) -> DataFrame:
+    """Cluster customers of the last month by their holdings with k-means (k-means|| start)."""
+    from pyspark.ml.clustering import KMeans
+
+    vectors = holding_vectors(spark, root).cache()
+    model = KMeans(k=k, seed=seed, maxIter=40, featuresCol="features", predictionCol="cluster").fit(vectors)
+    out = model.transform(vectors).select("ncodpers", F.col("cluster").cast("int"))
+    return out
+
+
+def addition_training(rows: DataFrame, adds: DataFrame, month_index: int) -> DataFrame:
+    """Customers present in ``month_index`` and the month before, with their previous holdings,
+    segment and the products they added (empty list if none)."""
+    prev = rows.where(F.col("month_index") == month_index - 1).select("ncodpers", flag_array().alias("_held"))
+    now = rows.where(F.col("month_index") == month_index).select("ncodpers", "fecha_dato", "segmento")
+    got = adds.groupBy("ncodpers", "fecha_dato").agg(F.collect_list("product_index").alias("actual"))
+    return now.join(prev, "ncodpers").join(got, ["ncodpers", "fecha_dato"], "left")
+
+
+def segment_rates(train_rows: DataFrame, adds: DataFrame, smoothing: float) -> DataFrame:
+    """Per (segment, product): additions over customers not holding it the month before, shrunk
+    towards the product's overall rate by ``smoothing`` pseudo-customers."""
+    eligible = train_rows.select("segmento", F.posexplode("_held").alias("product_index", "h")).where(F.col("h") != 1)
+    base = eligible.groupBy("segmento", "product_index").agg(F.count(F.lit(1)).alias("n"))
+    added = train_rows.select("segmento", F.explode("actual").alias("product_index")).groupBy(
+        "segmento", "product_index").agg(F.count(F.lit(1)).alias("a"))
+    per = base.join(added, ["segmento", "product_index"], "left").fillna(0, ["a"])
+    overall = per.groupBy("product_index").agg((F.sum("a") / F.sum("n")).alias("p0"))
+    rates = per.join(F.broadcast(overall), "product_index").select(
+        "segmento", "product_index",
+        ((F.col("a") + F.lit(smoothing) * F.col("p0")) / (F.col("n") + F.lit(smoothing))).alias("rate"))
+    return rates
+
+
+def rank_by_rates(customers: DataFrame, rates: DataFrame, fallback: list[int]) -> DataFrame:
+    """Top-7 products per customer by segment rate among those not held, ties and unseen
+    segments ordered by the fallback ranking."""
+    order = {p: i for i, p in enumerate(fallback)}
+    order_col = F.element_at(F.array(*[F.lit(order[p]) for p in range(len(PRODUCT_FLAGS))]), F.col("product_index") + 1)
+    cand = customers.select("ncodpers", "segmento", F.posexplode("_held").alias("product_index", "h")).where(
+        F.col("h") != 1)
+    r = rates.select(F.col("segmento").alias("_seg"), F.col("product_index").alias("_pi"), "rate")
+    scored = cand.join(r, F.col("segmento").eqNullSafe(F.col("_seg")) & (F.col("product_index") == F.col("_pi")),
+                       "left").select("ncodpers", "product_index", F.coalesce("rate", F.lit(-1.0)).alias("rate"),
+                                      order_col.alias("_o"))
+    ranked = scored.groupBy("ncodpers").agg(F.sort_array(F.collect_list(F.struct(
+        (-F.col("rate")).alias("r"), F.col("_o"), F.col("product_index")))).alias("_c"))
+    return ranked.select("ncodpers", F.slice(F.transform("_c", lambda e: e["product_index"]), 1, TOP_K).alias("recs"))
+
+
+def popularity_order(adds: DataFrame, before_index: int) -> list[int]:
+    counts = {r[0]: r[1] for r in adds.where(F.col("month_index") < before_index).groupBy("product_index")
+              .count().collect()}
+    return sorted(range(len(PRODUCT_FLAGS)), key=lambda i: (-counts.get(i, 0), i))
+
+
+def popularity_recs(customers: DataFrame, ranking: list[int]) -> DataFrame:
+    ranked = F.array(*[F.lit(i) for i in ranking])
+    recs = F.slice(F.filter(ranked, lambda p: F.element_at(F.col("_held"), p + 1) != 1), 1, TOP_K)
+    return customers.select("ncodpers", recs.alias("recs"))
+
+
+def map_at_k(recs: DataFrame, truth: DataFrame) -> float:
+    scored = recs.join(truth.select("ncodpers", "actual"), "ncodpers")
+    return scored.agg(F.avg(average_precision_at_k(F.col("actual"), F.col("recs"), TOP_K))).first()[0] or 0.0
+
+
+def next_product_recommender(spark: SparkSession, root: str, smoothing: float = 200.0,
+                             folder: str | None = None) -> DataFrame:
+    """Seven ranked product recommendations per customer of the last month T.
+
+    Two candidate rankers are compared on month T-1 with models fitted on earlier months: overall
+    addition popularity, and addition rates per segment among customers not yet holding a product
+    (shrunk towards the overall rate). The better one is refitted on all months before T and
+    applied to T; nothing from T is used. Written as CSV with a header.
+    """
+    rows = indexed_rows(spark, root, ["segmento", *PRODUCT_FLAGS])
+    adds = added_items(rows, "ncodpers", "fecha_dato", "month_index", PRODUCT_FLAGS).join(
+        rows.select("ncodpers", "fecha_dato", "month_index"), ["ncodpers", "fecha_dato"])
+    t = rows.agg(F.max("month_index")).first()[0]
+
+    def history(upto: int) -> DataFrame:
+        parts = [addition_training(rows, adds, m) for m in range(1, upto)]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out.withColumn("actual", F.coalesce("actual", F.array().cast("array<int>")))
+
+    use_rates = False
+    if t >= 3:
+        check = addition_training(rows, adds, t - 1)
+        truth = check.where(F.col("actual").isNotNull())
+        past = history(t - 1)
+        pop = map_at_k(popularity_recs(check, popularity_order(adds, t - 1)), truth)
+        seg = map_at_k(rank_by_rates(check, segment_rates(past, adds, smoothing), popularity_order(adds, t - 1)), truth)
+        use_rates = seg > pop
+    now = rows.where(F.col("month_index") == t).select("ncodpers", "segmento")
+    prev = rows.where(F.col("month_index") == t - 1).select("ncodpers", flag_array().alias("_held"))
+    customers = now.join(prev, "ncodpers", "left").withColumn(
+        "_held", F.coalesce("_held", F.array(*[F.lit(0) for _ in PRODUCT_FLAGS])))
+    ranking = popularity_order(adds, t)
+    if use_rates and t >= 2:
+        recs = rank_by_rates(customers, segment_rates(history(t), adds, smoothing), ranking)
+    else:
+        recs = popularity_recs(customers, ranking)
+    names = F.array(*[F.lit(f) for f in PRODUCT_FLAGS])
+    out = recs.select("ncodpers", F.array_join(F.transform("recs", lambda p: F.element_at(names, p + 1)), " ")
+                      .alias("added_products"))
+    path = folder or run_folder(spark, "next_product_recommender")
+    out.write.mode("overwrite").option("header", True).csv(path)
+    return spark.read.schema("ncodpers bigint, added_products string").option("header", True).csv(path)
