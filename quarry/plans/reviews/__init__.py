@@ -175,3 +175,96 @@ def review_class_cosine(spark: SparkSession, root: str) -> DataFrame:
     out = grid.join(F.broadcast(sizes), "sentiment", "left").join(dots, ["id", "sentiment"], "left")
     return out.select("id", F.col("sentiment").cast("int"),
                       (F.coalesce(F.col("dot"), F.lit(0.0)) / F.col("n_class")).cast("double").alias("mean_cos"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Models over review text
+
+POSITIVE = 1
+
+
+def text_features(min_df: int = MIN_DF):
+    """MLlib stages turning ``tokens`` into L2-normalised TF-IDF vectors of unigrams and bigrams
+    (vocabulary fitted on whatever the stages are fitted on)."""
+    from pyspark.ml.feature import IDF, CountVectorizer, NGram, Normalizer, SQLTransformer
+
+    bigrams = NGram(n=2, inputCol="tokens", outputCol="_bigrams")
+    terms = SQLTransformer(statement="SELECT *, concat(tokens, _bigrams) AS _terms FROM __THIS__")
+    counts = CountVectorizer(inputCol="_terms", outputCol="_tf", minDF=float(min_df))
+    idf = IDF(inputCol="_tf", outputCol="_tfidf")
+    norm = Normalizer(inputCol="_tfidf", outputCol="features", p=2.0)
+    return [bigrams, terms, counts, idf, norm]
+
+
+def labelled_reviews(spark: SparkSession, root: str) -> DataFrame:
+    toks = review_clean_tokens(spark, root)
+    labels = read_table(spark, root, "reviews").select("id", "sentiment")
+    return toks.join(labels, "id")
+
+
+def fit_sentiment(all_reviews: DataFrame, train: DataFrame, reg: float = 0.001):
+    """Vocabulary and IDF fitted on all review text, logistic regression on the labelled rows;
+    returned as one pipeline model."""
+    from pyspark.ml import Pipeline, PipelineModel
+    from pyspark.ml.classification import LogisticRegression
+
+    features = Pipeline(stages=text_features()).fit(all_reviews)
+    lr = LogisticRegression(labelCol="label", featuresCol="features", regParam=reg, maxIter=200)
+    model = lr.fit(features.transform(train.withColumn("label", F.col("sentiment").cast("double"))))
+    return PipelineModel(stages=[*features.stages, model])
+
+
+def positive_probability(model, df: DataFrame) -> DataFrame:
+    from pyspark.ml.functions import vector_to_array
+
+    return model.transform(df).select("id", F.element_at(vector_to_array("probability"), POSITIVE + 1)
+                                      .alias("p_positive"))
+
+
+def review_sentiment_classifier(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Positive-sentiment probability of every test review from a TF-IDF logistic model fitted on
+    the train subset; the model is saved, and id with predicted sentiment written as CSV."""
+    from quarry.session import run_folder
+
+    data = labelled_reviews(spark, root)
+    train = data.where((F.col("subset") == "train") & F.col("sentiment").isin(0, 1))
+    model = fit_sentiment(data, train)
+    base = folder or run_folder(spark, "review_sentiment_classifier")
+    model.write().overwrite().save(f"{base}/model")
+    scored = positive_probability(model, data.where(F.col("subset") == "test"))
+    scored.select("id", (F.col("p_positive") >= 0.5).cast("int").alias("sentiment")).write.mode("overwrite") \
+        .option("header", True).option("quote", "").csv(f"{base}/submission")
+    return scored
+
+
+def review_word_vectors(spark: SparkSession, root: str, dims: int = 300, window: int = 10, min_count: int = 40,
+                        seed: int = 1, iterations: int = 5, folder: str | None = None) -> DataFrame:
+    """Unit-length word vectors trained with MLlib's skip-gram word2vec on all review sentences;
+    the model is saved and the vectors read back from the saved copy."""
+    from pyspark.ml.feature import Word2Vec, Word2VecModel
+    from pyspark.ml.functions import vector_to_array
+
+    from quarry.session import run_folder
+
+    sentences = review_sentences(spark, root).select("tokens")
+    w2v = Word2Vec(vectorSize=dims, windowSize=window, minCount=min_count, seed=seed, inputCol="tokens",
+                   outputCol="_v", maxSentenceLength=10000, maxIter=iterations)
+    model = w2v.fit(sentences)
+    base = folder or run_folder(spark, "review_word_vectors")
+    model.write().overwrite().save(f"{base}/model")
+    vectors = Word2VecModel.load(f"{base}/model").getVectors()
+    arr = vector_to_array("vector")
+    norm = F.sqrt(F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x * x))
+    return vectors.select("word", F.transform(arr, lambda x: x / norm).alias("vector"))
+
+
+def review_svd_projection(spark: SparkSession, root: str, k: int = 160) -> DataFrame:
+    """TF-IDF review rows projected onto their top ``k`` right singular directions (U * S), by a
+    randomised truncated SVD whose passes over the rows run on the executors."""
+    from pyspark.ml import Pipeline
+
+    from quarry.operators.linalg import randomized_projection
+
+    toks = review_clean_tokens(spark, root)
+    feats = Pipeline(stages=text_features()).fit(toks).transform(toks).select("id", "features")
+    return randomized_projection(spark, feats, "id", "features", k)

@@ -188,3 +188,124 @@ def store_kmeans_steps(spark: SparkSession, root: str, steps: int = 10) -> DataF
     points.unpersist()
     rows = [(i, float(x), float(y), int(counts.get(i, 0))) for i, (x, y) in enumerate(centroids)]
     return spark.createDataFrame(rows, "centroid_id int, x double, y double, n_points bigint")
+
+
+# ---------------------------------------------------------------------------------------------
+# Sales forecast
+
+HOLIDAY_CODES = {"0": 0, "0.0": 0, "a": 1, "b": 2, "c": 3}
+FORECAST_FEATURES = ["day_of_week", "promo", "school_holiday", "holiday", "year", "month", "day", "week",
+                     "competition_distance", "competition_open_since_year", "promo2", "promo2_since_year",
+                     "store_type_a", "store_type_b", "store_type_c", "store_type_d", "assortment_a", "assortment_b",
+                     "assortment_c", "store_level", "store_dow_level", "store_promo_level", "store_dow_promo_level"]
+# Forecasts of a log-scale model are scaled down slightly, since percentage errors punish
+# over-forecasts of small days more than under-forecasts.
+SCALE = 0.985
+LEVEL_KEYS = {"store_level": ["store"], "store_dow_level": ["store", "day_of_week"],
+              "store_promo_level": ["store", "promo"], "store_dow_promo_level": ["store", "day_of_week", "promo"]}
+
+
+def forecast_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated store days of known stores with calendar parts, holiday codes and store fields."""
+    days = store_days(spark, root)
+    stores = read_table(spark, root, "stores")
+    holiday = F.coalesce(F.element_at(F.create_map(*[x for k, v in HOLIDAY_CODES.items()
+                                                      for x in (F.lit(k), F.lit(v))]), F.col("state_holiday")), F.lit(0))
+    fills = [F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in
+             ("competition_distance", "competition_open_since_year", "promo2", "promo2_since_year")]
+    return days.join(stores, "store").select(
+        "store", "sale_date", "row_id", "sales", "open", "day_of_week", "promo", "school_holiday",
+        holiday.alias("holiday"), F.year("sale_date").alias("year"), F.month("sale_date").alias("month"),
+        F.dayofmonth("sale_date").alias("day"), F.weekofyear("sale_date").alias("week"), *fills,
+        *indicator_columns("store_type", STORE_TYPES, "store_type"),
+        *indicator_columns("assortment", ASSORTMENTS, "assortment"))
+
+
+def level_tables(train: DataFrame) -> dict[str, DataFrame]:
+    """Mean log sales of open training days per store, store and weekday, store and promo, and all
+    three: one small aggregate each (rows per store, not per day)."""
+    y = F.log1p(F.col("sales").cast("double"))
+    return {name: train.groupBy(*keys).agg(F.avg(y).alias(name)) for name, keys in LEVEL_KEYS.items()}
+
+
+def with_levels(df: DataFrame, levels: dict[str, DataFrame]) -> DataFrame:
+    out = df
+    for name, table in levels.items():
+        out = out.join(table, LEVEL_KEYS[name], "left")
+    base = F.col("store_level")
+    return out.select(*[c for c in out.columns if c not in LEVEL_KEYS],
+                      *[F.coalesce(F.col(n), base, F.lit(0.0)).alias(n) for n in LEVEL_KEYS])
+
+
+def fit_forecast(train: DataFrame, seed: int = 3, rounds: int = 40, depth: int = 5):
+    """Boosted trees on the residual of log1p(sales) over its (store, weekday, promo) mean, on
+    open days with positive sales; the mean levels are fitted on the same rows. Returns the
+    pipeline model and the level tables."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GBTRegressor
+
+    rows = train.where((F.col("open") == 1) & (F.col("sales") > 0))
+    levels = level_tables(rows)
+    data = with_levels(rows, levels).withColumn(
+        "_y", F.log1p(F.col("sales").cast("double")) - F.col("store_dow_promo_level"))
+    pipeline = Pipeline(stages=[
+        VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features", handleInvalid="keep"),
+        GBTRegressor(labelCol="_y", featuresCol="features", maxIter=rounds, maxDepth=depth, stepSize=0.1,
+                     seed=seed, subsamplingRate=0.8, minInstancesPerNode=20)])
+    return pipeline.fit(data), levels
+
+
+def predict_sales(model, levels: dict[str, DataFrame], rows: DataFrame, keep: list[str]) -> DataFrame:
+    """Forecast sales (0 on closed days), keeping ``keep`` columns."""
+    scored = model.transform(with_levels(rows, levels))
+    log_sales = F.col("store_dow_promo_level") + F.col("prediction")
+    sales = F.when(F.col("open") == 0, F.lit(0.0)).otherwise(F.greatest(F.expm1(log_sales) * F.lit(SCALE), F.lit(0.0)))
+    return scored.select(*keep, sales.cast("double").alias("prediction"))
+
+
+def save_forecaster(model, levels: dict[str, DataFrame], path: str) -> None:
+    model.write().overwrite().save(f"{path}/model")
+    for name, table in levels.items():
+        table.write.mode("overwrite").parquet(f"{path}/levels/{name}")
+
+
+def load_forecaster(spark: SparkSession, path: str):
+    from pyspark.ml import PipelineModel
+
+    return PipelineModel.load(f"{path}/model"), {n: spark.read.parquet(f"{path}/levels/{n}") for n in LEVEL_KEYS}
+
+
+def sales_forecast(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Daily sales forecasts for every test row, from a model fitted on all training days, saved,
+    reloaded and written as CSV with a header."""
+    from quarry.session import run_folder
+
+    rows = forecast_rows(spark, root).cache()
+    model, levels = fit_forecast(rows.where(F.col("sales").isNotNull()))
+    base = folder or run_folder(spark, "sales_forecast")
+    save_forecaster(model, levels, base)
+    model, levels = load_forecaster(spark, base)
+    out = predict_sales(model, levels, rows.where(F.col("row_id").isNotNull() & F.col("sales").isNull()), ["row_id"])
+    out = out.select("row_id", F.col("prediction").alias("sales"))
+    out.write.mode("overwrite").option("header", True).csv(f"{base}/submission")
+    return out
+
+
+def forecast_backtest(spark: SparkSession, root: str, eval_days: int = 42) -> DataFrame:
+    """RMSPE of the forecaster and of the weekday-and-promo mean on the last ``eval_days``
+    training dates, both fitted on the earlier days only, over the same open days."""
+    rows = forecast_rows(spark, root)
+    train = rows.where(F.col("sales").isNotNull())
+    dates = [r[0] for r in train.select("sale_date").distinct().orderBy(F.col("sale_date").desc())
+             .limit(eval_days).collect()]
+    cutoff = min(dates)
+    past, recent = train.where(F.col("sale_date") < F.lit(cutoff)), train.where(F.col("sale_date") >= F.lit(cutoff))
+    model, levels = fit_forecast(past)
+    keys = ["store", "day_of_week", "promo"]
+    mean = past.where(F.col("open") == 1).groupBy(*keys).agg(F.avg("sales").alias("baseline"))
+    evaluation = recent.where(F.col("open") == 1).join(mean, keys)
+    scored = predict_sales(model, levels, evaluation, ["sales", "baseline"])
+    ours = rmspe(scored, "sales", "prediction").withColumnRenamed("rmspe", "model_rmspe")
+    base = rmspe(scored, "sales", "baseline").select(F.col("rmspe").alias("baseline_rmspe"))
+    return ours.select("n_rows", "model_rmspe", F.lit(base.first()["baseline_rmspe"]).alias("baseline_rmspe"))

@@ -41,3 +41,90 @@ def relevance_kappa_overlap(spark: SparkSession, root: str) -> DataFrame:
 def relevance_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Counts of judged against rule-rated relevance over the full square grid of ratings."""
     return confusion_matrix(judged_with_rule(spark, root), "actual", "predicted")
+
+
+# ---------------------------------------------------------------------------------------------
+# Relevance classifier
+
+REG_GRID = [0.003, 0.03, 0.3]
+CV_FOLDS = 3
+
+
+def relevance_features(pairs: DataFrame) -> DataFrame:
+    """Numeric overlap features of each pair plus a normalised query key."""
+    q, t, d = word_set("query"), word_set("product_title"), word_set("product_description")
+    n_q = F.size(q)
+    hits_t = F.size(F.array_intersect(q, t))
+    hits_d = F.size(F.array_intersect(q, d))
+
+    def share(a, b):
+        return F.when(b > 0, a / b).otherwise(F.lit(0.0))
+
+    return pairs.select(
+        "*", F.lower(F.trim("query")).alias("query_key"), n_q.cast("double").alias("n_query"),
+        hits_t.cast("double").alias("title_hits"), hits_d.cast("double").alias("desc_hits"),
+        share(hits_t, n_q).alias("title_cover"), share(hits_d, n_q).alias("desc_cover"),
+        overlap_share(t, q).alias("title_overlap"), overlap_share(d, q).alias("desc_overlap"),
+        F.size(t).cast("double").alias("title_words"), F.size(d).cast("double").alias("desc_words"),
+        overlap_rating().cast("double").alias("rule_rating"))
+
+
+NUMERIC = ["n_query", "title_hits", "desc_hits", "title_cover", "desc_cover", "title_overlap", "desc_overlap",
+           "title_words", "desc_words", "rule_rating"]
+
+
+def fit_relevance(train: DataFrame, reg: float):
+    """Multinomial logistic regression on overlap features and a one-hot query, rows weighted by
+    the agreement of their judges."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+
+    stages = [
+        StringIndexer(inputCol="query_key", outputCol="_q", handleInvalid="keep"),
+        OneHotEncoder(inputCol="_q", outputCol="_q1", handleInvalid="keep"),
+        VectorAssembler(inputCols=NUMERIC, outputCol="_num"),
+        StandardScaler(inputCol="_num", outputCol="_nums", withMean=True, withStd=True),
+        VectorAssembler(inputCols=["_nums", "_q1"], outputCol="features"),
+        LogisticRegression(labelCol="_label", featuresCol="features", weightCol="_w", regParam=reg,
+                           family="multinomial", maxIter=200),
+    ]
+    data = train.withColumn("_label", (F.col("median_relevance") - 1).cast("double")).withColumn(
+        "_w", F.lit(1.0) / (F.lit(1.0) + F.coalesce(F.col("relevance_variance"), F.lit(0.0))))
+    return Pipeline(stages=stages).fit(data)
+
+
+def predict_relevance(model, df: DataFrame) -> DataFrame:
+    return model.transform(df).select("id", (F.col("prediction") + 1).cast("int").alias("prediction"))
+
+
+def choose_regularisation(judged: DataFrame, grid=REG_GRID, folds: int = CV_FOLDS) -> float:
+    """The regularisation with the best mean quadratic kappa over hash folds of the judged rows."""
+    from quarry.functions.codes import seeded_hash
+
+    f = judged.withColumn("_fold", (seeded_hash("id", 17) % folds).cast("int"))
+    best, best_score = grid[0], None
+    for reg in grid:
+        scores = []
+        for k in range(folds):
+            model = fit_relevance(f.where(F.col("_fold") != k), reg)
+            pred = predict_relevance(model, f.where(F.col("_fold") == k)).join(
+                f.select("id", "median_relevance"), "id")
+            scores.append(quadratic_kappa(pred, "median_relevance", "prediction").first()["kappa"] or 0.0)
+        score = sum(scores) / len(scores)
+        if best_score is None or score > best_score:
+            best, best_score = reg, score
+    return best
+
+
+def relevance_classifier(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Relevance 1-4 for every unjudged pair from a model chosen by cross-validated kappa and
+    refitted on all judged pairs; written as CSV with a header."""
+    from quarry.session import run_folder
+
+    pairs = relevance_features(read_table(spark, root, "search_pairs")).cache()
+    judged = pairs.where(F.col("median_relevance").isNotNull())
+    model = fit_relevance(judged, choose_regularisation(judged))
+    out = predict_relevance(model, pairs.where(F.col("median_relevance").isNull()))
+    out.write.mode("overwrite").option("header", True).csv(folder or run_folder(spark, "relevance_classifier"))
+    return out

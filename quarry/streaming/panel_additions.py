@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from quarry.session import run_folder
+from quarry.session import run_folder, ship_package
 from quarry.sources.streams import read_table_stream
 from quarry.sources.tables import PRODUCT_FLAGS
 
@@ -65,6 +65,8 @@ def additions_stream(rows: DataFrame) -> DataFrame:
 
 def run_additions_stream(rows: DataFrame, out: str, checkpoint: str) -> None:
     """Run until the available input is consumed, each batch's versions into ``out/batch_id=N``."""
+    ship_package(rows.sparkSession)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
