@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.codes import bucket_edges, parse_code, round_half_even, seeded_hash
 from quarry.operators.aggregates import capped_histogram, pivot_counts, share_within
-from quarry.operators.metrics import auc_from_counts, class_log_loss
+from quarry.operators.metrics import auc_from_counts, class_log_loss, roc_auc, score_counts
 from quarry.operators.neighbors import neighbor_diffs, neighbor_label_stats, neighbor_labels
 from quarry.operators.ordering import first_appearance_codes, ordered_position, run_switches
 from quarry.session import run_folder
@@ -506,3 +506,140 @@ def validation_report(spark: SparkSession, root: str, quarantine: str | None = N
 def incident_input_validation(spark: SparkSession, root: str) -> DataFrame:
     """Violation counts per table and rule; offending rows go to a quarantine folder of this run."""
     return validation_report(spark, root, quarantine=run_folder(spark, "incident_quarantine"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Score stability and single-feature searches
+
+
+def row_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per labelled incident, the log loss of forecasting every class by its overall share."""
+    lab = labelled_incidents(spark, root)
+    shares = class_shares(lab)
+    return lab.join(F.broadcast(shares), "fault_severity").select(
+        "id", class_log_loss(F.col("share")).alias("score"))
+
+
+def split_stability(scores: DataFrame, key: str, score: str, draws: int = 100, share: float = 0.3,
+                    seed: int = 7) -> DataFrame:
+    """Mean score of a drawn ``share`` of rows and of the rest, for ``draws`` seeded draws.
+
+    Each draw assigns a row by a hash of (seed, draw, key), so all draws are computed in one scan
+    with two conditional sums per draw and no copy of the rows.
+    """
+    aggs = []
+    for d in range(draws):
+        u = F.pmod(F.xxhash64(F.lit(seed), F.lit(d), F.col(key)), F.lit(1_000_000)) / F.lit(1_000_000.0)
+        drawn = u < F.lit(share)
+        aggs += [F.count(F.when(drawn, 1)).alias(f"n{d}"), F.sum(F.when(drawn, F.col(score))).alias(f"s{d}"),
+                 F.sum(F.when(~drawn, F.col(score))).alias(f"r{d}")]
+    totals = scores.agg(F.count(F.lit(1)).alias("n"), *aggs)
+    entries = [F.struct(F.lit(d).alias("draw"), F.col(f"n{d}").alias("n_drawn"),
+                        (F.col("n") - F.col(f"n{d}")).alias("n_rest"),
+                        (F.col(f"s{d}") / F.col(f"n{d}")).alias("drawn_score"),
+                        (F.col(f"r{d}") / (F.col("n") - F.col(f"n{d}"))).alias("rest_score"))
+               for d in range(draws)]
+    long = totals.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    return long.select(F.col("draw").cast("int"), F.col("n_drawn").cast("long"), F.col("n_rest").cast("long"),
+                       "drawn_score", "rest_score", (F.col("drawn_score") - F.col("rest_score")).alias("difference"))
+
+
+def metric_stability(spark: SparkSession, root: str, draws: int = 100) -> DataFrame:
+    """How far the class-share log loss of a random 30% of labelled incidents strays from that of
+    the other 70%, over seeded draws (the spread of a public against a private score)."""
+    return split_stability(row_scores(spark, root), "id", "score", draws)
+
+
+def incident_code_values(spark: SparkSession, root: str, top: int) -> tuple[DataFrame, list[str]]:
+    """Labelled incidents with one column per log feature (summed volume) and per event type
+    (row count) among the ``top`` of each by single-feature AUC, 0 when absent, and y = severe."""
+    lab = labelled_incidents(spark, root).select("id", (F.col("fault_severity") > 0).cast("int").alias("y"))
+    logs = _t(spark, root, "incident_logs").select("id", F.concat(F.lit("log_"), feature_no()).alias("f"),
+                                                  F.coalesce("volume", F.lit(0)).alias("v"))
+    events = _t(spark, root, "incident_events").select("id", F.concat(F.lit("event_"), event_no()).alias("f"),
+                                                      F.lit(1).alias("v"))
+    cells = logs.unionByName(events).where(F.col("f").isNotNull()).groupBy("id", "f").agg(F.sum("v").alias("v"))
+    cells = cells.join(lab, "id")
+    n_pos, n_all = lab.agg(F.sum("y"), F.count(F.lit(1))).first()
+    present = cells.groupBy("f", F.col("v").alias("s")).agg(
+        F.count(F.when(F.col("y") == 1, 1)).alias("pos"), F.count(F.when(F.col("y") == 0, 1)).alias("neg"))
+    seen = present.groupBy("f").agg(F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
+    absent = seen.select("f", F.lit(0).cast("long").alias("s"), (F.lit(int(n_pos or 0)) - F.col("_p")).alias("pos"),
+                         (F.lit(int(n_all - (n_pos or 0))) - F.col("_n")).alias("neg"))
+    counts = present.unionByName(absent).groupBy("f", "s").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    auc = auc_from_counts(counts, "s", by=["f"]).where(F.col("auc").isNotNull())
+    best = [r["f"] for r in auc.select("f", F.greatest("auc", 1 - F.col("auc")).alias("a"))
+            .orderBy(F.col("a").desc(), "f").limit(top).collect()]
+    wide = cells.where(F.col("f").isin(best)).groupBy("id").pivot("f", best).agg(F.first("v"))
+    table = lab.join(wide, "id", "left").fillna(0, best)
+    return table, best
+
+
+def combination_auc(table: DataFrame, combos: list[tuple[str, ...]], label: str = "y") -> DataFrame:
+    """Exact AUC of the left-fold difference a - b - c of each column combination."""
+    entries = []
+    for i, combo in enumerate(combos):
+        value = F.col(combo[0]).cast("double")
+        for c in combo[1:]:
+            value = value - F.col(c).cast("double")
+        entries.append(F.struct(F.lit(i).alias("combo"), value.alias("s")))
+    long = table.select(label, F.explode(F.array(*entries)).alias("e")).select(label, "e.combo", "e.s")
+    return auc_from_counts(score_counts(long, label, "s", ["combo"]), "s", by=["combo"])
+
+
+def feature_interaction_gain(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
+    """Pairs and triples of the ``top`` single features whose difference separates severe from
+    other incidents better (by flipped AUC) than each member alone."""
+    from itertools import combinations
+
+    table, best = incident_code_values(spark, root, top)
+    table = table.cache()
+    singles = [(c,) for c in best]
+    pairs = list(combinations(best, 2))
+    triples = [(a, b, c) for a in best for b, c in combinations([x for x in best if x != a], 2)]
+    combos = singles + pairs + triples
+    auc = {r["combo"]: r["auc"] for r in combination_auc(table, combos).collect()}
+    flipped = {i: max(a, 1 - a) for i, a in auc.items() if a is not None}
+    single = {combos[i][0]: flipped.get(i) for i in range(len(singles))}
+    rows = []
+    for i, combo in enumerate(combos[len(singles):], start=len(singles)):
+        if i not in flipped:
+            continue
+        base = max(single.get(c) or 0.5 for c in combo)
+        rows.append((" - ".join(combo), len(combo), float(flipped[i]), float(base), float(flipped[i] - base)))
+    rows = [r for r in rows if r[4] > 0]
+    rows.sort(key=lambda r: (-r[4], r[0]))
+    return spark.createDataFrame(rows, "combination string, size int, auc double, best_member_auc double, gain double")
+
+
+def feature_subset_search(spark: SparkSession, root: str, top: int = 30, subsets: int = 8, size: int = 10,
+                          max_overlap: float = 0.5, seed: int = 5) -> DataFrame:
+    """Random subsets of the ``top`` single features, each fitted as a small boosted model for
+    severe incidents on the holdout's train part and scored by validation AUC; subsets are ranked,
+    and one is kept only if it shares at most ``max_overlap`` (Jaccard) with every better kept one."""
+    import random
+
+    from quarry.operators.models import class_probabilities, fit_classifier
+
+    table, best = incident_code_values(spark, root, top)
+    split = exact_holdout(table.select("id"), "id")
+    data = table.join(split, "id").cache()
+    train, valid = data.where(F.col("split") == "train"), data.where(F.col("split") == "valid")
+    rng = random.Random(seed)
+    rows = []
+    for n in range(subsets):
+        cols = sorted(rng.sample(best, min(size, len(best))))
+        model = fit_classifier(train.withColumn("_y", F.col("y").cast("double")), cols, "_y", "boosted", 2,
+                               rounds=20, depth=3)
+        scored = class_probabilities(model, valid, ["y"], "_p").select("y", F.element_at("_p", 2).alias("p"))
+        rows.append((n, cols, roc_auc(scored, "y", "p").first()["auc"]))
+    rows.sort(key=lambda r: (-(r[2] or 0.0), r[0]))
+    kept = []
+    out = []
+    for rank, (n, cols, auc) in enumerate(rows, start=1):
+        s = set(cols)
+        keep = all(len(s & k) / len(s | k) <= max_overlap for k in kept)
+        if keep:
+            kept.append(s)
+        out.append((n, cols, auc, rank, keep))
+    return spark.createDataFrame(out, "subset int, features array<string>, auc double, rank int, kept boolean")

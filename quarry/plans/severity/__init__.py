@@ -240,3 +240,150 @@ def incident_model_blend(spark: SparkSession, root: str, steps: int = 10) -> Dat
     best = min(range(len(grid)), key=lambda i: (losses[f"w{i}"], -grid[i]))
     blended = weighted_blend([F.col("p_forest"), F.col("p_logistic")], [grid[best], 1.0 - grid[best]])
     return joined.select("id", *probability_columns(blended, N_CLASSES))
+
+
+# ---------------------------------------------------------------------------------------------
+# Learning curve, importance, tuning and calibration
+
+CURVE_SIZES = [0.1, 0.325, 0.55, 0.775, 1.0]
+
+
+def uniform_draw(c: str, seed):
+    """A repeatable uniform number in [0, 1) from a seeded hash of ``c``."""
+    from quarry.functions.codes import seeded_hash
+
+    return seeded_hash(c, seed).cast("double") / F.lit(float(16 ** 15))
+
+
+def folded_labelled(data: DataFrame, k: int = 5) -> DataFrame:
+    folds = inc.stratified_folds(data.where(F.col(LABEL).isNotNull()).select("id", LABEL), "id", LABEL, k)
+    return data.join(folds.select("id", "fold"), "id")
+
+
+def incident_learning_curve(spark: SparkSession, root: str, k: int = 5, trees: int = 60) -> DataFrame:
+    """Train and validation log loss over stratified folds as the training share grows. A row is
+    in every sample whose size exceeds its seeded draw, so smaller samples nest in larger ones."""
+    data, cols = model_input(spark, root)
+    labelled = folded_labelled(data, k).withColumn("_u", uniform_draw("id", "curve")).cache()
+    rows = []
+    for size in CURVE_SIZES:
+        train_losses, valid_losses = [], []
+        for f in range(k):
+            part = labelled.where((F.col("fold") != f) & (F.col("_u") < F.lit(size)))
+            model, prior = fit_severity(part, cols, trees=trees)
+            train_losses.append(mean_log_loss(score(model, prior, part, ["id", LABEL]), "probs", LABEL)
+                                .first()["log_loss"])
+            valid = labelled.where(F.col("fold") == f)
+            valid_losses.append(mean_log_loss(score(model, prior, valid, ["id", LABEL]), "probs", LABEL)
+                                .first()["log_loss"])
+        rows.append((size, *_mean_std(train_losses), *_mean_std(valid_losses)))
+    return spark.createDataFrame(rows, "size double, train_mean double, train_std double, valid_mean double, "
+                                       "valid_std double")
+
+
+def _mean_std(values: list[float]) -> tuple[float, float]:
+    n = len(values)
+    mean = sum(values) / n
+    return mean, (sum((v - mean) ** 2 for v in values) / n) ** 0.5
+
+
+def split_counts(tree_text: str, n_features: int) -> list[int]:
+    """Number of splits on each feature index in a tree ensemble's debug description."""
+    import re
+
+    counts = [0] * n_features
+    for m in re.finditer(r"If \(feature (\d+) ", tree_text):
+        counts[int(m.group(1))] += 1
+    return counts
+
+
+def severity_feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Split count and impurity importance of each feature in the severity forest fitted on all
+    labelled incidents, most used first; features never split on are left out."""
+    data, cols = model_input(spark, root)
+    model, _ = fit_severity(data.where(F.col(LABEL).isNotNull()), cols)
+    forest = model.stages[-1]
+    counts = split_counts(forest.toDebugString, len(cols))
+    importance = forest.featureImportances.toArray()
+    rows = sorted(((c, n, float(importance[i])) for i, (c, n) in enumerate(zip(cols, counts)) if n > 0),
+                  key=lambda r: (-r[1], -r[2], r[0]))
+    return spark.createDataFrame([(f, n, imp, i + 1) for i, (f, n, imp) in enumerate(rows)],
+                                 "feature string, splits bigint, importance double, rank int")
+
+
+TUNING_GRID = [{"trees": 60, "depth": 6}, {"trees": 60, "depth": 10}, {"trees": 120, "depth": 8},
+               {"trees": 120, "depth": 12}]
+
+
+def tune_severity(spark: SparkSession, data: DataFrame, cols: list[str], folder: str, k: int = 3,
+                  grid: list[dict] = TUNING_GRID) -> DataFrame:
+    """Cross-validated log loss of each setting in ``grid``; every finished trial is written to
+    ``folder/trials/trial=<n>`` first, so a rerun after a stop skips the trials already done."""
+    import json
+    import os
+    from urllib.parse import urlparse
+
+    labelled = folded_labelled(data, k).cache()
+    trials = f"{folder}/trials"
+    for n, params in enumerate(grid):
+        path = f"{trials}/n={n}"
+        local = urlparse(path).scheme in ("", "file")
+        if local and os.path.exists(os.path.join(urlparse(path).path, "_SUCCESS")):
+            continue
+        losses = []
+        for f in range(k):
+            model, prior = fit_severity(labelled.where(F.col("fold") != f), cols, **params)
+            s = score(model, prior, labelled.where(F.col("fold") == f), ["id", LABEL])
+            losses.append(mean_log_loss(s, "probs", LABEL).first()["log_loss"])
+        mean, std = _mean_std(losses)
+        spark.createDataFrame([(n, json.dumps(params, sort_keys=True), mean, std)],
+                              "trial int, params string, cv_log_loss double, cv_std double") \
+            .write.mode("overwrite").parquet(path)
+    return spark.read.parquet(trials).select("trial", "params", "cv_log_loss", "cv_std")
+
+
+def incident_model_tuning(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Tuning report: settings ranked by cross-validated log loss; the best is refitted on all
+    labelled incidents and saved beside the trials."""
+    import json
+
+    from pyspark.sql import Window
+
+    base = folder or run_folder(spark, "incident_model_tuning")
+    data, cols = model_input(spark, root)
+    trials = tune_severity(spark, data, cols, base)
+    ranked = trials.withColumn("rank", F.row_number().over(Window.orderBy("cv_log_loss", "trial")).cast("int"))
+    best = ranked.where(F.col("rank") == 1).first()
+    model, _ = fit_severity(data.where(F.col(LABEL).isNotNull()), cols, **json.loads(best["params"]))
+    model.write().overwrite().save(f"{base}/best_model")
+    return ranked.select(F.col("trial").cast("int"), "params", "cv_log_loss", "cv_std", "rank",
+                         (F.col("rank") == 1).alias("refitted"))
+
+
+def severity_calibration(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Isotonic calibration per class: in each fold the model's held-out scores fit one isotonic
+    map per class; each fold's maps are applied to that fold model's scores of unlabelled incidents,
+    averaged over folds and renormalised."""
+    from pyspark.ml.regression import IsotonicRegression
+
+    data, cols = model_input(spark, root)
+    labelled = folded_labelled(data, k)
+    unlabelled = data.where(F.col(LABEL).isNull())
+    parts = []
+    for f in range(k):
+        model, prior = fit_severity(labelled.where(F.col("fold") != f), cols)
+        held = score(model, prior, labelled.where(F.col("fold") == f), ["id", LABEL])
+        target = score(model, prior, unlabelled, ["id"])
+        calibrated = target.select("id", *[F.element_at("probs", c + 1).alias(f"p{c}") for c in range(N_CLASSES)])
+        for c in range(N_CLASSES):
+            train = held.select(F.element_at("probs", c + 1).alias("p"), (F.col(LABEL) == c).cast("double").alias("y"))
+            iso = IsotonicRegression(featuresCol="p", labelCol="y", predictionCol=f"q{c}").fit(
+                train.withColumn("p", F.col("p")))
+            calibrated = iso.transform(calibrated.withColumnRenamed(f"p{c}", "p")).withColumnRenamed("p", f"p{c}")
+        parts.append(calibrated.select("id", *[F.col(f"q{c}") for c in range(N_CLASSES)]))
+    both = parts[0]
+    for p in parts[1:]:
+        both = both.unionByName(p)
+    mean = both.groupBy("id").agg(*[F.avg(f"q{c}").alias(f"m{c}") for c in range(N_CLASSES)])
+    probs = normalised(F.array(*[F.greatest(F.col(f"m{c}"), F.lit(1e-6)) for c in range(N_CLASSES)]))
+    return mean.select("id", *probability_columns(probs, N_CLASSES))
