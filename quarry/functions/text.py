@@ -62,12 +62,17 @@ def word_set(c) -> Column:
 
 
 def ngrams(tokens: Column, n: int) -> Column:
-    """Runs of ``n`` adjacent tokens joined by one space (empty when there are fewer tokens)."""
+    """Runs of ``n`` adjacent tokens joined by one space (empty when there are fewer tokens).
+
+    Built from ``n`` shifted slices zipped together, so the token array is referenced a fixed
+    number of times: a lambda that indexed into it would re-evaluate the whole tokeniser once per
+    position after Catalyst inlines it.
+    """
     if n == 1:
         return tokens
     count = F.size(tokens) - F.lit(n - 1)
-    idx = F.sequence(F.lit(1), F.greatest(count, F.lit(1)))
-    grams = F.transform(idx, lambda i: F.array_join(F.slice(tokens, i, n), " "))
+    parts = [F.slice(tokens, k + 1, F.greatest(count, F.lit(1))).alias(f"g{k}") for k in range(n)]
+    grams = F.transform(F.arrays_zip(*parts), lambda s: F.concat_ws(" ", *[s[f"g{k}"] for k in range(n)]))
     return F.when(count >= 1, grams).otherwise(F.array().cast("array<string>"))
 
 
@@ -75,3 +80,22 @@ def overlap_share(field_set: Column, query_set: Column) -> Column:
     """|query and field| / |field| over distinct token sets, 0 when the field has no tokens."""
     n = F.size(field_set)
     return F.when(n > 0, F.size(F.array_intersect(query_set, field_set)) / n).otherwise(F.lit(0.0)).cast("double")
+
+
+def centred_windows(values: Column, width: int, outside=-1) -> Column:
+    """For each position p, the values at p - width // 2 ... p + width // 2 (``outside`` beyond
+    the ends), built from shifted copies zipped together rather than by indexing inside a lambda."""
+    half = width // 2
+    n = F.size(values)
+    shifted = []
+    for d in range(-half, half + 1):
+        if d < 0:
+            s = F.concat(F.array_repeat(F.lit(outside), F.least(F.lit(-d), n)),
+                         F.slice(values, 1, F.greatest(n + F.lit(d), F.lit(0))))
+        elif d > 0:
+            s = F.concat(F.slice(values, d + 1, F.greatest(n - F.lit(d), F.lit(0))),
+                         F.array_repeat(F.lit(outside), F.least(F.lit(d), n)))
+        else:
+            s = values
+        shifted.append(s.alias(f"w{d + half}"))
+    return F.transform(F.arrays_zip(*shifted), lambda st: F.array(*[st[f"w{i}"] for i in range(width)]))

@@ -408,13 +408,16 @@ def holding_clusters(spark: SparkSession, root: str, k: int = 15, seed: int = 11
     return out
 
 
-def addition_training(rows: DataFrame, adds: DataFrame, month_index: int) -> DataFrame:
-    """Customers present in ``month_index`` and the month before, with their previous holdings,
-    segment and the products they added (empty list if none)."""
-    prev = rows.where(F.col("month_index") == month_index - 1).select("ncodpers", flag_array().alias("_held"))
-    now = rows.where(F.col("month_index") == month_index).select("ncodpers", "fecha_dato", "segmento")
+def addition_training(rows: DataFrame, adds: DataFrame, first: int, stop: int | None = None) -> DataFrame:
+    """Customers present in a month from ``first`` up to ``stop`` (excluded; one month when
+    ``stop`` is None) and in the month before, with their previous holdings, segment and the
+    products they added. One join of each row with its previous-month row covers all months."""
+    stop = first + 1 if stop is None else stop
+    prev = rows.select("ncodpers", (F.col("month_index") + 1).alias("month_index"), flag_array().alias("_held"))
+    now = rows.where((F.col("month_index") >= first) & (F.col("month_index") < stop)).select(
+        "ncodpers", "fecha_dato", "month_index", "segmento")
     got = adds.groupBy("ncodpers", "fecha_dato").agg(F.collect_list("product_index").alias("actual"))
-    return now.join(prev, "ncodpers").join(got, ["ncodpers", "fecha_dato"], "left")
+    return now.join(prev, ["ncodpers", "month_index"]).join(got, ["ncodpers", "fecha_dato"], "left")
 
 
 def segment_rates(train_rows: DataFrame, adds: DataFrame, smoothing: float) -> DataFrame:
@@ -480,11 +483,8 @@ def next_product_recommender(spark: SparkSession, root: str, smoothing: float =
     t = rows.agg(F.max("month_index")).first()[0]
 
     def history(upto: int) -> DataFrame:
-        parts = [addition_training(rows, adds, m) for m in range(1, upto)]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.withColumn("actual", F.coalesce("actual", F.array().cast("array<int>")))
+        return addition_training(rows, adds, 1, upto).withColumn(
+            "actual", F.coalesce("actual", F.array().cast("array<int>")))
 
     use_rates = False
     if t >= 3:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.text import letter_tokens, ngrams, review_tokens, strip_html
+from quarry.functions.text import centred_windows, letter_tokens, ngrams, review_tokens, strip_html
 from quarry.operators.metrics import roc_auc
 from quarry.operators.ordering import ordered_position
 from quarry.sources.tables import read_table
@@ -139,13 +139,8 @@ def review_sequences(spark: SparkSession, root: str, n_words: int = N_WORDS, max
 
 def review_context_windows(spark: SparkSession, root: str, width: int = 7) -> DataFrame:
     """For every token position, the ids of the ``width`` positions centred on it (-1 outside)."""
-    half = width // 2
     seqs = id_sequences(spark, root)
-    n = F.size("seq")
-    windows = F.transform(F.sequence(F.lit(0), n - 1), lambda p: F.transform(
-        F.sequence(p - half, p + half),
-        lambda j: F.when((j < 0) | (j >= n), F.lit(-1)).otherwise(F.element_at(F.col("seq"), j + 1))))
-    return seqs.select("id", F.posexplode(windows).alias("position", "window")).select(
+    return seqs.select("id", F.posexplode(centred_windows(F.col("seq"), width)).alias("position", "window")).select(
         "id", F.col("position").cast("int"), F.col("window").cast("array<int>"))
 
 
