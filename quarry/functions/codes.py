@@ -90,3 +90,20 @@ def bit_array(c, width: int) -> Column:
     """The ``width`` lowest bits of an integer, most significant first, as an array of ints."""
     x = _col(c)
     return F.array(*[F.shiftright(x, width - 1 - i).bitwiseAND(F.lit(1)).cast("int") for i in range(width)])
+
+
+def concat_fields(cols: Sequence[str], sep: str = " ") -> Column:
+    """Text fields joined by ``sep``; a missing field is empty but keeps its separator."""
+    return F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
+
+
+def date_parts(c) -> list[Column]:
+    """Year, month and day of a date, timestamp or ISO date text."""
+    d = F.to_date(_col(c))
+    return [F.year(d).alias("year"), F.month(d).alias("month"), F.dayofmonth(d).alias("day")]
+
+
+def format_recommendations(ranked, names: Sequence[str], sep: str = " ") -> Column:
+    """Ranked item indices written as their names joined by ``sep``."""
+    lookup = F.array(*[F.lit(n) for n in names])
+    return F.array_join(F.transform(_col(ranked), lambda i: F.element_at(lookup, i + 1)), sep)
