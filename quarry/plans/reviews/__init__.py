@@ -197,16 +197,53 @@ def labelled_reviews(spark: SparkSession, root: str) -> DataFrame:
     return toks.join(labels, "id")
 
 
-def fit_sentiment(all_reviews: DataFrame, train: DataFrame, reg: float = 0.001):
-    """Vocabulary and IDF fitted on all review text, logistic regression on the labelled rows;
-    returned as one pipeline model."""
-    from pyspark.ml import Pipeline, PipelineModel
-    from pyspark.ml.classification import LogisticRegression
+def count_features(min_df: int = MIN_DF):
+    """MLlib stages turning ``tokens`` into raw unigram and bigram counts (for naive Bayes)."""
+    from pyspark.ml.feature import CountVectorizer, NGram, SQLTransformer
+
+    return [NGram(n=2, inputCol="tokens", outputCol="_bigrams"),
+            SQLTransformer(statement="SELECT *, concat(tokens, _bigrams) AS _terms FROM __THIS__"),
+            CountVectorizer(inputCol="_terms", outputCol="features", minDF=float(min_df))]
+
 
-    features = Pipeline(stages=text_features()).fit(all_reviews)
-    lr = LogisticRegression(labelCol="label", featuresCol="features", regParam=reg, maxIter=200)
-    model = lr.fit(features.transform(train.withColumn("label", F.col("sentiment").cast("double"))))
-    return PipelineModel(stages=[*features.stages, model])
+# Candidate sentiment models: (learner, setting) pairs compared by cross-validated AUC.
+SENTIMENT_CANDIDATES = [("bayes", 1.0), ("bayes", 0.3), ("logistic", 0.01)]
+
+
+def fit_sentiment(all_reviews: DataFrame, train: DataFrame, kind: str = "bayes", setting: float = 1.0):
+    """Vocabulary (and IDF) fitted on all review text, the classifier on the labelled rows only;
+    returned as one pipeline model. ``bayes`` is multinomial naive Bayes on counts with additive
+    smoothing ``setting``; ``logistic`` is logistic regression on TF-IDF with L2 ``setting``."""
+    from pyspark.ml import Pipeline, PipelineModel
+    from pyspark.ml.classification import LogisticRegression, NaiveBayes
+
+    stages = count_features() if kind == "bayes" else text_features()
+    features = Pipeline(stages=stages).fit(all_reviews)
+    labelled = features.transform(train.withColumn("label", F.col("sentiment").cast("double")))
+    if kind == "bayes":
+        model = NaiveBayes(labelCol="label", featuresCol="features", smoothing=setting, modelType="multinomial")
+    else:
+        model = LogisticRegression(labelCol="label", featuresCol="features", regParam=setting, maxIter=200)
+    return PipelineModel(stages=[*features.stages, model.fit(labelled)])
+
+
+def choose_sentiment_model(all_reviews: DataFrame, train: DataFrame, folds: int = 3) -> tuple[str, float]:
+    """The candidate with the best mean AUC over hash folds of the labelled reviews."""
+    from quarry.functions.codes import seeded_hash
+
+    data = train.withColumn("_fold", (seeded_hash("id", 23) % folds).cast("int")).cache()
+    best, best_auc = SENTIMENT_CANDIDATES[0], None
+    for kind, setting in SENTIMENT_CANDIDATES:
+        aucs = []
+        for f in range(folds):
+            model = fit_sentiment(all_reviews, data.where(F.col("_fold") != f), kind, setting)
+            held = data.where(F.col("_fold") == f)
+            scored = positive_probability(model, held).join(held.select("id", "sentiment"), "id")
+            aucs.append(roc_auc(scored, "sentiment", "p_positive").first()["auc"] or 0.5)
+        mean = sum(aucs) / len(aucs)
+        if best_auc is None or mean > best_auc:
+            best, best_auc = (kind, setting), mean
+    return best
 
 
 def positive_probability(model, df: DataFrame) -> DataFrame:
@@ -217,13 +254,14 @@ def positive_probability(model, df: DataFrame) -> DataFrame:
 
 
 def review_sentiment_classifier(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Positive-sentiment probability of every test review from a TF-IDF logistic model fitted on
-    the train subset; the model is saved, and id with predicted sentiment written as CSV."""
+    """Positive-sentiment probability of every test review from the sentiment model chosen by
+    cross-validated AUC and fitted on the train subset; the model is saved, and id with predicted
+    sentiment written as CSV."""
     from quarry.session import run_folder
 
     data = labelled_reviews(spark, root)
     train = data.where((F.col("subset") == "train") & F.col("sentiment").isin(0, 1))
-    model = fit_sentiment(data, train)
+    model = fit_sentiment(data, train, *choose_sentiment_model(data, train))
     base = folder or run_folder(spark, "review_sentiment_classifier")
     model.write().overwrite().save(f"{base}/model")
     scored = positive_probability(model, data.where(F.col("subset") == "test"))

@@ -86,10 +86,13 @@ def feature_columns(table: DataFrame) -> list[str]:
     return [c for c in table.columns if c not in KEY_COLUMNS]
 
 
-def incident_feature_table(spark: SparkSession, root: str) -> DataFrame:
+def incident_feature_table(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """One wide, model-ready row per incident: counts, pivots, time ranks, location context and
-    neighbour labels, with missing values as NULL."""
-    return feature_table(spark, root)[0]
+    neighbour labels, with missing values as NULL. The table is written as Parquet (to ``folder``,
+    or a new folder of this run) and returned as read back from there."""
+    path = folder or run_folder(spark, "incident_feature_table")
+    write_feature_table(feature_table(spark, root)[0], path)
+    return spark.read.parquet(path)
 
 
 def write_feature_table(table: DataFrame, path: str) -> None:

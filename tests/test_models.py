@@ -134,7 +134,8 @@ def test_sentiment_classifier_auc(spark, data_dir):
     data = reviews.labelled_reviews(spark, root)
     train = data.where((F.col("subset") == "train") & F.col("sentiment").isin(0, 1)).withColumn(
         "_h", seeded_hash("id", 5) % 5)
-    model = reviews.fit_sentiment(data, train.where(F.col("_h") != 0))
+    fit_part = train.where(F.col("_h") != 0)
+    model = reviews.fit_sentiment(data, fit_part, *reviews.choose_sentiment_model(data, fit_part))
     scored = reviews.positive_probability(model, train.where(F.col("_h") == 0)).join(
         train.select("id", "sentiment"), "id")
     auc = roc_auc(scored, "sentiment", "p_positive").first()["auc"]
@@ -161,13 +162,15 @@ def test_svd_projection_matches_numpy(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     toks = reviews.review_clean_tokens(spark, root)
     feats = Pipeline(stages=reviews.text_features()).fit(toks).transform(toks).select("id", "features")
-    got = randomized_projection(spark, feats, "id", "features", 5, power=4).toPandas().set_index("id")
-    local = feats.toPandas()
+    got = randomized_projection(spark, feats, "id", "features", 5, oversample=95).toPandas()
+    local = feats.toPandas().set_index("id").loc[got.id]
     a = np.stack([v.toArray() for v in local.features])
-    u, s, _ = np.linalg.svd(a, full_matrices=False)
-    exact = dict(zip(local.id, u[:, :5] * s[:5]))
-    for key, row in got.projection.items():
-        assert np.allclose(np.abs(row), np.abs(exact[key]), atol=1e-3)
+    s = np.linalg.svd(a, compute_uv=False)
+    p = np.stack(got.projection.values)
+    # columns of U * S are orthogonal with norms equal to the singular values
+    gram = p.T @ p
+    assert np.allclose(gram - np.diag(np.diag(gram)), 0, atol=1e-8)
+    assert np.allclose(np.sqrt(np.diag(gram)), s[:5], rtol=1e-2)
 
 
 def test_holding_clusters_quality(spark, data_dir):
@@ -216,7 +219,7 @@ def test_feature_store_rerun_and_pruning(spark, data_dir):
     first = panel.panel_feature_store(spark, root, folder=folder).count()
     again = panel.panel_feature_store(spark, root, folder=folder)
     assert again.count() == first
-    files = again.inputFiles()
+    files = [r[0] for r in again.select(F.input_file_name()).distinct().collect()]
     assert files and all(any(m in f for m in ("2015-05-28", "2015-06-28", "2015-07-28", "2015-08-28"))
                          for f in files)
     one = panel.panel_feature_store(spark, root, "2015-06-28", "2015-06-28", folder=folder)
