@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import centred_windows, letter_tokens, ngrams, review_tokens, strip_html
 from quarry.operators.metrics import roc_auc
 from quarry.operators.ordering import ordered_position
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, spread
 
 MIN_DF = 3
 VOCAB_SIZE = 200
@@ -26,7 +26,7 @@ PAD, OOV, FIRST_ID = 0, 1, 2
 
 def review_clean_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Lower-case letter tokens of each review without tags, entities or stop words."""
-    reviews = read_table(spark, root, "reviews")
+    reviews = spread(read_table(spark, root, "reviews"))
     return reviews.select("id", "subset", review_tokens("review").alias("tokens")).withColumn(
         "n_tokens", F.size("tokens").cast("int"))
 
@@ -146,7 +146,7 @@ def review_context_windows(spark: SparkSession, root: str, width: int = 7) -> Da
 
 def review_sentences(spark: SparkSession, root: str) -> DataFrame:
     """Sentences of lower-case letter tokens (stop words kept), split at runs of . ! or ?."""
-    reviews = read_table(spark, root, "reviews")
+    reviews = spread(read_table(spark, root, "reviews"))
     pieces = F.split(strip_html("review"), "[.!?]+")
     sentences = F.filter(F.transform(pieces, lambda s: letter_tokens(s)), lambda t: F.size(t) > 0)
     return reviews.select("id", F.posexplode(sentences).alias("sentence_no", "tokens")).select(

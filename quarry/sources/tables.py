@@ -65,3 +65,16 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from folder ``root`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Rows spread over at least the cluster's parallelism before CPU-heavy per-row work.
+
+    A large table arrives in many file splits and is left as it is; a table held in a few
+    unsplittable files (one Parquet row group) would otherwise be tokenised by one task, so it is
+    repartitioned round-robin first.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
