@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import centred_windows, letter_tokens, ngrams, review_tokens, strip_html
 from quarry.operators.metrics import roc_auc
 from quarry.operators.ordering import ordered_position
+from quarry.session import checkpoint_root
 from quarry.sources.tables import read_table, spread
 
 MIN_DF = 3
@@ -31,9 +32,13 @@ def review_clean_tokens(spark: SparkSession, root: str) -> DataFrame:
         "n_tokens", F.size("tokens").cast("int"))
 
 
-def term_counts(docs: DataFrame, terms_col: str = "terms") -> DataFrame:
-    """(id, term, tf) from an array of terms per document."""
-    return docs.select("id", F.explode(terms_col).alias("term")).groupBy("id", "term").agg(
+def term_counts(docs: DataFrame, terms) -> DataFrame:
+    """(id, term, tf) from an array of terms per document (a column name or expression).
+
+    An expression is exploded directly: projecting a long review's n-gram array into a column
+    first and exploding that column was several times slower.
+    """
+    return docs.select("id", F.explode(terms).alias("term")).groupBy("id", "term").agg(
         F.count(F.lit(1)).cast("int").alias("tf"))
 
 
@@ -41,7 +46,7 @@ def review_ngram_frequency(spark: SparkSession, root: str, max_n: int = 3, min_d
     """Document and collection frequency of word 1- to ``max_n``-grams with df >= ``min_df``."""
     toks = review_clean_tokens(spark, root)
     grams = F.flatten(F.array(*[ngrams(F.col("tokens"), n) for n in range(1, max_n + 1)]))
-    counts = term_counts(toks.select("id", grams.alias("terms")))
+    counts = term_counts(toks, grams)
     per = counts.groupBy("term").agg(F.count(F.lit(1)).cast("long").alias("df"), F.sum("tf").cast("long").alias("cf"))
     return per.where(F.col("df") >= min_df).select(
         "term", (F.size(F.split("term", " "))).cast("int").alias("n"), "df", "cf")
@@ -49,7 +54,7 @@ def review_ngram_frequency(spark: SparkSession, root: str, max_n: int = 3, min_d
 
 def review_bag_of_words(spark: SparkSession, root: str, size: int = VOCAB_SIZE) -> DataFrame:
     """Counts of each review's tokens among the ``size`` most frequent corpus tokens."""
-    counts = term_counts(review_clean_tokens(spark, root).select("id", F.col("tokens").alias("terms")))
+    counts = term_counts(review_clean_tokens(spark, root), "tokens")
     totals = counts.groupBy("term").agg(F.sum("tf").alias("_total"))
     vocab = totals.orderBy(F.col("_total").desc(), F.col("term")).limit(size).select("term")
     return counts.join(F.broadcast(vocab), "term").select("id", "term", F.col("tf").cast("int").alias("count"))
@@ -60,7 +65,7 @@ def tfidf_weights(spark: SparkSession, root: str, min_df: int = MIN_DF) -> DataF
     toks = review_clean_tokens(spark, root)
     n_docs = toks.count()
     terms = F.concat(F.col("tokens"), ngrams(F.col("tokens"), 2))
-    counts = term_counts(toks.select("id", terms.alias("terms")))
+    counts = term_counts(toks, terms)
     df = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") >= min_df)
     idf = F.lit(1.0) + F.log((F.lit(1.0) + F.lit(n_docs)) / (F.lit(1.0) + F.col("df")))
     raw = counts.join(df, "term").select("id", "term", ((F.lit(1.0) + F.log("tf")) * idf).alias("raw"))
@@ -109,7 +114,10 @@ def review_length_auc(spark: SparkSession, root: str) -> DataFrame:
 
 def word_ids(counts: DataFrame) -> DataFrame:
     """Token ids by total count descending, ties by token: the first gets 2 (0 pads, 1 is unknown)."""
-    totals = counts.groupBy("term").agg(F.sum("tf").alias("_total"))
+    checkpoint_root(counts.sparkSession)
+    # written once to the shared checkpoint folder: numbering reads the totals three times
+    # (range bounds, bucket numbering, bucket counts), which would otherwise recompute the corpus
+    totals = counts.groupBy("term").agg(F.sum("tf").alias("_total")).checkpoint(eager=True)
     ranked = ordered_position(totals, [F.col("_total").desc(), F.col("term")], bucket_key=-F.col("_total"),
                               name="_pos")
     return ranked.select("term", (F.col("_pos") + F.lit(FIRST_ID)).cast("long").alias("word_id"))
@@ -118,7 +126,7 @@ def word_ids(counts: DataFrame) -> DataFrame:
 def id_sequences(spark: SparkSession, root: str, n_words: int = N_WORDS, maxlen: int = MAX_LEN) -> DataFrame:
     """Unpadded word-id sequences of reviews with 1 to ``maxlen - 1`` tokens."""
     toks = review_clean_tokens(spark, root)
-    ids = word_ids(term_counts(toks.select("id", F.col("tokens").alias("terms"))))
+    ids = word_ids(term_counts(toks, "tokens"))
     kept = toks.where((F.col("n_tokens") > 0) & (F.col("n_tokens") < maxlen))
     pos = kept.select("id", F.posexplode("tokens").alias("p", "term"))
     coded = pos.join(ids, "term").select(
@@ -130,7 +138,10 @@ def id_sequences(spark: SparkSession, root: str, n_words: int = N_WORDS, maxlen:
 def review_sequences(spark: SparkSession, root: str, n_words: int = N_WORDS, maxlen: int = MAX_LEN) -> DataFrame:
     """Word-id sequences right-padded with 0 to the longest kept review, with a 0/1 mask."""
     seqs = id_sequences(spark, root, n_words, maxlen)
-    longest = seqs.agg(F.max(F.size("seq"))).first()[0] or 0
+    # every kept token gets an id, so the longest sequence is the longest kept token list; taking
+    # it from the tokens avoids running the id join twice
+    lengths = review_clean_tokens(spark, root).where((F.col("n_tokens") > 0) & (F.col("n_tokens") < maxlen))
+    longest = lengths.agg(F.max("n_tokens")).first()[0] or 0
     pad = F.lit(longest) - F.size("seq")
     return seqs.select(
         "id", F.concat("seq", F.array_repeat(F.lit(PAD), pad)).alias("seq"),
