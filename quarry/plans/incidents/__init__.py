@@ -150,7 +150,11 @@ def incident_time_order(spark: SparkSession, root: str) -> DataFrame:
 def incident_location_rank(spark: SparkSession, root: str) -> DataFrame:
     """Rank of each incident in time within its location, ascending and descending, with the
     location's size and rank fractions."""
-    pos = located_positions(spark, root)
+    return location_rank_columns(located_positions(spark, root))
+
+
+def location_rank_columns(pos: DataFrame) -> DataFrame:
+    """Rank columns from positioned incidents (``position`` and ``loc_size`` within location)."""
     rank = (F.col("position") + 1).cast("int")
     frac = rank / F.col("loc_size")
     return pos.select(
@@ -181,8 +185,12 @@ def incident_log_totals(spark: SparkSession, root: str) -> DataFrame:
 def neighbor_log_diffs(spark: SparkSession, root: str) -> DataFrame:
     """Log row count and volume of each incident minus those of its previous and next incident at
     the same location (-9999 without one)."""
-    totals = incident_log_totals(spark, root)
-    pos = located_positions(spark, root, totals).select(
+    return log_diff_columns(located_positions(spark, root, incident_log_totals(spark, root)))
+
+
+def log_diff_columns(positioned: DataFrame) -> DataFrame:
+    """Neighbour differences from positioned incidents carrying ``n_logs`` and ``vol``."""
+    pos = positioned.select(
         "id", "location", "position",
         F.coalesce("n_logs", F.lit(0)).cast("long").alias("n_logs"),
         F.coalesce("vol", F.lit(0)).cast("long").alias("vol"),

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from quarry.functions.codes import parse_code
 from quarry.operators.models import (class_probabilities, filled, fit_classifier, mean_log_loss, normalised,
                                      probability_columns, row_log_loss, smooth, weighted_blend)
+from quarry.operators.neighbors import neighbor_label_stats, neighbor_labels
 from quarry.plans import incidents as inc
-from quarry.session import run_folder
+from quarry.session import checkpoint_root, run_folder
 from quarry.sources.tables import read_table
 
 LABEL = "fault_severity"
@@ -61,18 +62,22 @@ def feature_table(spark: SparkSession, root: str, vocab: dict | None = None) ->
     event_counts = events.groupBy("id").agg(F.count(F.lit(1)).alias("n_events"),
                                             F.count_distinct("event_type").alias("n_event_types"))
     time = inc.incident_time_order(spark, root)
-    rank = inc.incident_location_rank(spark, root).drop("location", "rank_frac2")
+    # positions within a location feed ranks, neighbour labels, label statistics and differences;
+    # they are computed once and written to the checkpoint folder
+    checkpoint_root(spark)
+    positioned = inc.located_positions(spark, root, inc.incident_log_totals(spark, root)).checkpoint(eager=True)
+    rank = inc.location_rank_columns(positioned).drop("location", "rank_frac2")
     profile = inc.location_profile(spark, root).drop("location_id")
-    labels = inc.neighbor_severity_labels(spark, root, NEIGHBOURS)
+    labels = neighbor_labels(positioned, "id", "location", "fault_severity", NEIGHBOURS)
     label_wide = labels.groupBy("id").pivot("offset", [o for o in range(-NEIGHBOURS, NEIGHBOURS + 1) if o != 0]) \
         .agg(F.first("label"))
     label_wide = label_wide.select("id", *[F.col(str(o)).alias(f"{'prev' if o < 0 else 'next'}_label_{abs(o)}")
                                            for o in range(-NEIGHBOURS, NEIGHBOURS + 1) if o != 0])
-    stats = inc.neighbor_severity_stats(spark, root).where(F.col("k").isin(3, 5, 10))
+    stats = neighbor_label_stats(positioned, "id", "location", "fault_severity").where(F.col("k").isin(3, 5, 10))
     stats_wide = stats.groupBy("id").pivot("direction", ["prev", "next"]).agg(
         *[F.max(F.when(F.col("k") == k, F.col("label_mean"))).alias(f"mean_{k}") for k in (3, 5, 10)],
         *[F.max(F.when(F.col("k") == k, F.col("n_known"))).alias(f"known_{k}") for k in (3, 5, 10)])
-    diffs = inc.neighbor_log_diffs(spark, root).drop("n_logs", "vol")
+    diffs = inc.log_diff_columns(positioned).drop("n_logs", "vol")
     blocks = [severity, log_stats, resources, categories, event_counts, time, rank, profile, label_wide,
               stats_wide, diffs, pivot_block(events, "event_type", "event_type", vocab["event"], "event", None),
               pivot_block(logs, "log_feature", "feature", vocab["log"], "log", "volume")]
