@@ -18,7 +18,7 @@ from quarry.operators.aggregates import capped_histogram, pivot_counts, share_wi
 from quarry.operators.metrics import auc_from_counts, class_log_loss, roc_auc, score_counts
 from quarry.operators.neighbors import neighbor_diffs, neighbor_label_stats, neighbor_labels
 from quarry.operators.ordering import first_appearance_codes, ordered_position, run_switches
-from quarry.session import run_folder
+from quarry.session import checkpoint_root, run_folder
 from quarry.sources.tables import read_table
 
 MIN_FREQ = 20
@@ -398,6 +398,10 @@ def log_feature_auc(spark: SparkSession, root: str) -> DataFrame:
     absent = seen.select("log_feature", F.lit(0).cast("long").alias("s"),
                          (F.lit(n_pos) - F.col("_p")).alias("pos"), (F.lit(n_neg) - F.col("_n")).alias("neg"))
     counts = present.unionByName(absent).groupBy("log_feature", "s").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    # one row per (feature, distinct volume sum): written once, since the running sums and the
+    # final ranking each read it several times
+    checkpoint_root(spark)
+    counts = counts.checkpoint(eager=True)
     auc = auc_from_counts(counts, "s", by=["log_feature"])
     seen_n = seen.select("log_feature", (F.col("_p") + F.col("_n")).alias("n_present"))
     out = auc.join(seen_n, "log_feature").withColumn("flipped_auc", F.greatest("auc", 1 - F.col("auc"))).withColumn(
