@@ -63,8 +63,8 @@ def frequency_encode(df: DataFrame, col: str, entity: str | None = None, order:
                      name: str = "frequency") -> DataFrame:
     """Number of rows (or of entities, counted at their latest ``order`` row) sharing each value."""
     if entity is None:
-        counts = df.groupBy(col).agg(F.count(F.lit(1)).alias(name))
-        return df.join(counts, F.col(col).eqNullSafe(counts[col]), "left").drop(counts[col])
+        counts = df.groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias(name))
+        return df.join(counts, F.col(col).eqNullSafe(F.col("_v")), "left").drop("_v")
     latest = df.groupBy(entity).agg(F.max_by(F.col(col), F.col(order)).alias(col))
     counts = latest.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(name))
     return latest.join(counts, col, "left")
