@@ -54,7 +54,8 @@ def customer_additions(key: tuple, batches: Iterator[pd.DataFrame], state: Group
         for i, f in enumerate(PRODUCT_FLAGS):
             if now[i] == 1 and (before is None or before[1][i] == 0):
                 rows.append((key[0], d, f, i, first, False))
-    yield pd.DataFrame(rows, columns=["ncodpers", "fecha_dato", "product", "product_index", "first_month", "marker"])
+    out = pd.DataFrame(rows, columns=["ncodpers", "fecha_dato", "product", "product_index", "first_month", "marker"])
+    yield out.astype({"ncodpers": "int64", "product": "object", "product_index": "Int32", "marker": "bool"})
 
 
 def additions_stream(rows: DataFrame) -> DataFrame:
