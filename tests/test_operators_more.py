@@ -168,3 +168,13 @@ def test_more_vectors(spark):
 
     vec = VectorAssembler(inputCols=["x", "y"], outputCol="v").transform(pts)
     assert vectors.kmeans(vec, "v", k=2).transform(vec).select("cluster").distinct().count() == 2
+
+
+def test_out_of_fold_rate_ignores_own_label(spark):
+    rows = [(i, "abc"[i % 3], i % 2) for i in range(60)]
+    df = spark.createDataFrame(rows, "id long, c string, y int")
+    before = {r.id: r.rate for r in encoders.target_rate_encode_oof(df, "c", "y", "id", folds=5).collect()}
+    flipped = df.withColumn("y", F.when(F.col("id") == 7, 1 - F.col("y")).otherwise(F.col("y")))
+    after = {r.id: r.rate for r in encoders.target_rate_encode_oof(flipped, "c", "y", "id", folds=5).collect()}
+    assert after[7] == before[7]
+    assert any(after[i] != before[i] for i in before if i != 7)
