@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -60,28 +63,19 @@ def default_buckets(spark: SparkSession) -> int:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this library importable by Python workers (once per session).
+    """Make this library importable by Python workers, once per session.
 
-    Jobs that run Python on executors (Pandas UDFs, stateful streaming functions, RDD tasks) need
-    the package there. Deployments usually ship it with ``--py-files``; when it is not importable
-    yet, it is zipped into the run's folder and added with ``addPyFile``.
+    Jobs that run Python on executors (pandas functions, stateful streaming) need the package there. It
+    is zipped into a temporary folder of the driver, and Spark sends the file to every executor.
     """
-    import os
-    import zipfile
-    from pathlib import Path
-
     sc = spark.sparkContext
-    if sc.getConf().get("spark.quarry.shipped", "") == "true" or getattr(sc, "_quarry_zip", None):
+    if getattr(sc, "_quarry_zip", None):
         return
     package = Path(__file__).resolve().parent
-    local = sc.master.startswith("local")
-    folder = tempfile.mkdtemp(prefix="quarry-lib-") if local else run_folder(spark, "library")
-    target = os.path.join(folder, "quarry.zip")
-    if local or target.startswith("/"):
-        os.makedirs(folder, exist_ok=True)
-        with zipfile.ZipFile(target, "w") as zf:
-            for path in package.rglob("*"):
-                if path.is_file() and "__pycache__" not in path.parts:
-                    zf.write(path, Path("quarry") / path.relative_to(package))
-        sc.addPyFile(target)
-        sc._quarry_zip = target
+    target = os.path.join(tempfile.mkdtemp(prefix="quarry-lib-"), "quarry.zip")
+    with zipfile.ZipFile(target, "w") as archive:
+        for path in sorted(package.rglob("*")):
+            if path.is_file() and "__pycache__" not in path.parts:
+                archive.write(path, Path("quarry") / path.relative_to(package))
+    sc.addPyFile(target)
+    sc._quarry_zip = target
