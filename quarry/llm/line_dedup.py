@@ -28,8 +28,9 @@ def _half_keys(line: Column, words: Column) -> Column:
     """Hashes of the first and last half, for a partner as long or one word shorter or longer."""
     keys = []
     for half in (F.floor(words / 2).cast("int"), F.floor((words - 1) / 2).cast("int")):
-        keys += [F.xxhash64(F.lit(side), half, F.call_function("substring_index", line, F.lit(" "), count))
-                 for side, count in (("first", half), ("last", -half))]
+        keys += [F.struct(F.lit(first).alias("first"), F.xxhash64(
+            half, F.call_function("substring_index", line, F.lit(" "), count)).alias("key"))
+            for first, count in ((True, half), (False, -half))]
     return F.array_distinct(F.array(*keys))
 
 
@@ -44,15 +45,16 @@ def _variants(candidates: DataFrame) -> DataFrame:
 
     A sequence's hash is the exclusive or of its words' hashes, each taken with its position. Leaving
     out word i keeps the positions before i and lowers those after it by one, so all variants of a
-    line follow from two running totals.
+    line follow from two running totals. Where only the first half (``after``) or the last (``before``)
+    occurs elsewhere, the differing word lies in the rest, and the other variants are not needed.
     """
-    words = candidates.select("position", F.posexplode(F.split("_line", " ")).alias("i", "word"))
-    words = words.select("position", "i", F.xxhash64("word", "i").alias("here"), F.xxhash64("word", F.col("i") - 1).alias("moved"))
+    words = candidates.select("position", "after", "before", F.posexplode(F.split("_line", " ")).alias("i", "word"))
+    words = words.select("position", "after", "before", "i", F.xxhash64("word", "i").alias("here"), F.xxhash64("word", F.col("i") - 1).alias("moved"))
     line = Window.partitionBy("position")
     before = line.orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
     after = line.orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
     left_out = words.select(
-        "position", "i", F.count("i").over(line).alias("words"), F.bit_xor("here").over(line).alias("whole"),
+        "position", "after", "before", "i", F.count("i").over(line).alias("words"), F.bit_xor("here").over(line).alias("whole"),
         F.coalesce(F.bit_xor("here").over(before), F.lit(0)).bitwiseXOR(
             F.bit_xor("moved").over(line)).bitwiseXOR(F.bit_xor("moved").over(after)).alias("variant"))
     rows = F.array(
@@ -61,6 +63,9 @@ def _variants(candidates: DataFrame) -> DataFrame:
         # inserted word: this line without a word is another line as a whole
         F.struct(F.xxhash64("variant", F.col("words") - 1).alias("key"), F.lit(False).alias("shorter")))
     whole = F.struct(F.xxhash64("whole", "words").alias("key"), F.lit(True).alias("shorter"))
+    half = F.floor((F.col("words") - 1) / 2)
+    needed = (F.col("after") & (F.col("i") >= half)) | (F.col("before") & (F.col("i") < F.col("words") - half))
+    rows = F.when(needed, rows).otherwise(F.slice(rows, 1, 0))
     return left_out.select("position", F.explode(
         F.when(F.col("i") == 0, F.concat(rows, F.array(whole))).otherwise(rows)).alias("v")).select("position", "v.*")
 
@@ -75,8 +80,8 @@ def _within_one_word(a: Column, b: Column) -> Column:
 
 
 def near_repeats(candidates: DataFrame) -> DataFrame:
-    """Positions of the lines of ``(position, _line)``, all different, that have an earlier one within
-    one word."""
+    """Positions of the lines of ``(position, _line, after, before)``, all different, that have an earlier
+    one within one word."""
     variants = stored(_variants(candidates), "line_variants")
     # "shorter" members of a key are equal as they stand or differ in one replaced word; the others
     # exceed it by a word, and may be two words from each other, so they only look at "shorter" ones
@@ -111,9 +116,10 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     first = stored(hashed.groupBy("h1", "h2").agg(F.min("position").alias("position"), F.first("halves").alias("halves")),
                    "first_lines")
 
-    halves = first.select("position", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
-    near = halves.join(shared, "half").select("position").distinct()
+    halves = first.select("position", F.inline("halves"))
+    shared = halves.groupBy("first", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    near = halves.join(shared, ["first", "key"]).groupBy("position").agg(
+        F.bool_or("first").alias("after"), F.bool_or(~F.col("first")).alias("before"))
     candidates = stored(lines.select(position.alias("position"), "_line").join(near, "position").dropDuplicates(["position"]),
                         "near_lines")
     dropped = near_repeats(candidates)

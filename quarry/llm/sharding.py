@@ -31,26 +31,27 @@ def first_map(shards: int, slots: int = SLOTS) -> list[int]:
 def rebalanced(shard_of: list[int], slot_bytes: dict[int, int], shards: int) -> list[int]:
     """An edited copy of the map with near equal bytes in each of ``shards`` shards.
 
-    Each shard above the mean gives up slots, largest first, while that keeps it at the mean or above;
-    these and the smallest slots of shards still above it then go to the emptiest shard in turn.
+    Each shard above the mean gives up slots, smallest first, until it is not; these go, largest first,
+    to the emptiest shard in turn. Small slots level the shards finely and leave the large ones in place.
     """
     new, load, own = list(shard_of), [0] * shards, [[] for _ in range(shards)]
     for slot, shard in enumerate(new):
         load[shard] += slot_bytes.get(slot, 0)
         own[shard].append(slot)
-    mean = sum(load) / shards
-    loose = []
+    mean, loose = sum(load) / shards, []
     for shard in range(shards):
-        for slot in sorted(own[shard], key=lambda s: (-slot_bytes.get(s, 0), s)):
-            if load[shard] > mean and slot_bytes.get(slot, 0) <= 2 * (load[shard] - mean):
-                load[shard] -= slot_bytes.get(slot, 0)
+        for slot in sorted(own[shard], key=lambda s: (slot_bytes.get(s, 0), s)):
+            if load[shard] <= mean:
+                break
+            if slot_bytes.get(slot, 0):
+                load[shard] -= slot_bytes[slot]
                 loose.append(slot)
     emptiest = [(load[shard], shard) for shard in range(shards)]
     heapq.heapify(emptiest)
-    for slot in sorted(loose, key=lambda s: (-slot_bytes.get(s, 0), s)):
+    for slot in sorted(loose, key=lambda s: (-slot_bytes[s], s)):
         size, shard = heapq.heappop(emptiest)
         new[slot] = shard
-        heapq.heappush(emptiest, (size + slot_bytes.get(slot, 0), shard))
+        heapq.heappush(emptiest, (size + slot_bytes[slot], shard))
     return new
 
 
