@@ -9,7 +9,10 @@ times over as all of them are available; what is left goes where it fits best.
 
 from __future__ import annotations
 
+import functools
 import os
+import re
+import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -22,13 +25,15 @@ from pyspark.sql import functions as F
 from quarry.llm.common import read, stored
 from quarry.session import ship_package
 
-CACHED_WORDS = 400_000
+# Words remembered by each Python worker; about 200 bytes each.
+CACHED_WORDS = 1_000_000
 # Bits of a place key that hold the rank; the length stands above them.
 _RANK_BITS = 48
+_TAIL = re.compile(rb"(.*[a-z0-9])([!-&(-/:-@\[-`{-~]+)", re.S)
 
 
 class WordIds(dict):
-    """Token ids of space-free pieces of text as bytes, for tokenizers that drop white space.
+    """Token ids of space-free pieces of text as bytes, for tokenizers that lower-case and drop white space.
 
     Such a tokenizer never joins characters over a space, so a text's ids are those of its words in
     turn, and each word is tokenised once.
@@ -40,17 +45,30 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
 
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit numbers."""
-        words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self]
-        if len(self) + len(new) > CACHED_WORDS:
-            self.clear()
-            new = list(set(words))
-        if new:
-            for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, words))
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit numbers."""
+        for at in range(0, len(texts), 128):
+            # lower-cases A-Z and splits at ASCII white space; the tokenizer does the rest
+            words = [t.encode("utf-8", "surrogatepass").lower().split() for t in texts[at: at + 128]]
+            if len(self) > CACHED_WORDS:
+                self.clear()
+            # punctuation behind a letter or digit is a piece of its own, so most new words have known parts
+            new = {w: m.groups() if (m := _TAIL.fullmatch(w)) and b"<|" not in w else (w,)
+                   for of_text in words for w in of_text if w not in self}
+            parts = list({part for split in new.values() for part in split if part not in self})
+            found = self.tokenizer.encode_batch([p.decode("utf-8", "surrogatepass") for p in parts], add_special_tokens=False)
+            for part, encoding in zip(parts, found):
+                ids = encoding.ids
+                self[part] = struct.pack(f"<{len(ids)}I", *ids)
+            self.update({w: b"".join(map(self.__getitem__, split)) for w, split in new.items()})
+            for of_text in words:
+                yield b"".join(map(self.__getitem__, of_text))
+
+
+@functools.cache
+def word_ids(path: str) -> WordIds:
+    """The tokenizer of this process, which keeps its words from task to task."""
+    return WordIds(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
@@ -62,11 +80,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        ids, end = WordIds(tokenizer), np.array([end_id], "<u4").tobytes()
+        ids, end = word_ids(tokenizer), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc, text in zip(batch["id"], batch["text"]):
-                data = ids.encode(text or "") + end
+            for doc, data in zip(batch["id"], ids.encode([t or "" for t in batch["text"]])):
+                data += end
                 for piece, at in enumerate(range(0, len(data), 4 * capacity)):
                     part = data[at: at + 4 * capacity]
                     rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))

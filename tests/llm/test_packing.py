@@ -19,8 +19,8 @@ TEXTS = ["", "One two.\nThree  four\t five six", "it's don't <|endoftext|> x<|s
 
 def test_word_by_word_ids_equal_those_of_whole_texts():
     whole, words = Tokenizer.from_file(TOKENIZER), WordIds(TOKENIZER)
-    for text in TEXTS:
-        assert np.frombuffer(words.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    for text, ids in zip(TEXTS, words.encode(TEXTS)):
+        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("seed", range(4))
@@ -43,7 +43,7 @@ def test_documents_are_whole_and_sequences_without_gaps(spark):
     rows = [(i, t) for i, t in enumerate([*TEXTS, None, "word " * 50, "word " * 50])] + [(5, TEXTS[5]), (None, "no id")]
     packed = pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), TOKENIZER, capacity=16).collect()
     whole = Tokenizer.from_file(TOKENIZER)
-    for doc, text in rows[:9]:
+    for doc, text in rows[:10]:
         ids = whole.encode(text or "", add_special_tokens=False).ids + [1]
         pieces = sorted({(r.piece, r.start, r.length, r.ids_crc32) for r in packed if r.id == doc})
         assert [p[1] for p in pieces] == list(range(0, len(ids), 16))
