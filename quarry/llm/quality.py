@@ -66,14 +66,19 @@ class NeighbourVotes:
 
     @classmethod
     def fit(cls, weights: np.ndarray, labels: np.ndarray, dimensions: int, neighbours: int) -> NeighbourVotes:
-        rarity = (1 + np.log(len(weights) / (1 + (weights > 0).sum(axis=0)))).astype(np.float32)
-        scaled = weights * rarity
-        mean = scaled.mean(axis=0)
-        scaled -= mean
-        _, axes = np.linalg.eigh(scaled.T @ scaled)
-        axes = np.ascontiguousarray(axes[:, ::-1][:, :dimensions])
+        def blocks() -> Iterator[np.ndarray]:
+            return (weights[at: at + _BLOCK].astype(np.float32) for at in range(0, len(weights), _BLOCK))
+
+        rarity = 1 + np.log(len(weights) / (1 + sum((b > 0).sum(axis=0) for b in blocks())))
+        rarity = rarity.astype(np.float32)
+        mean = sum((b * rarity).sum(axis=0) for b in blocks()) / len(weights)
+        spread = np.zeros((len(rarity), len(rarity)), np.float32)
+        for b in blocks():
+            b = b * rarity - mean
+            spread += b.T @ b
+        axes = np.ascontiguousarray(np.linalg.eigh(spread)[1][:, ::-1][:, :dimensions])
         model = cls(rarity, mean, axes, np.zeros(0), labels.astype(np.float32), min(neighbours, len(labels)))
-        model.vectors = model.project(weights)
+        model.vectors = np.concatenate([model.project(b) for b in blocks()])
         return model
 
     def project(self, weights: np.ndarray) -> np.ndarray:
@@ -114,7 +119,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
                   key=lambda r: (r[1], r[2]))[:max_labelled]
     if not rows:
         return None
-    weights = np.frombuffer(b"".join(r[2] for r in rows), np.float16).reshape(len(rows), TERMS).astype(np.float32)
+    weights = np.frombuffer(b"".join(r[2] for r in rows), np.float16).reshape(len(rows), TERMS)
     return NeighbourVotes.fit(weights, np.array([r[0] for r in rows]), dimensions, neighbours)
 
 
