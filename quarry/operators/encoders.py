@@ -16,16 +16,16 @@ from quarry.functions.codes import bit_array, seeded_hash
 from quarry.operators.ordering import ordered_position, string_sort_key
 
 
-def label_encode(train: DataFrame, col: str, name: str = "code") -> DataFrame:
-    """Code table: distinct non-NULL values numbered 0, 1, ... in binary text order; NULL gets the
-    next code."""
+def label_encode(train: DataFrame, col: str, name: str = "code", missing: int | None = -1) -> DataFrame:
+    """Code table: distinct non-NULL values numbered 0, 1, ... in binary text order; NULL gets ``missing``,
+    or with None the next code, as an encoding into bits needs it."""
     distinct = train.select(col).distinct()
     known = distinct.where(F.col(col).isNotNull())
     key = string_sort_key(F.col(col)) if dict(train.dtypes)[col] == "string" else F.col(col).cast("double")
     coded = ordered_position(known, [col], bucket_key=key, name=name)
-    n_known = known.count()
-    missing = distinct.where(F.col(col).isNull()).select(col, F.lit(n_known).cast("long").alias(name))
-    return coded.unionByName(missing).select(col, F.col(name).cast("int"))
+    code = known.count() if missing is None else missing
+    absent = distinct.where(F.col(col).isNull()).select(col, F.lit(code).cast("long").alias(name))
+    return coded.unionByName(absent).select(col, F.col(name).cast("int"))
 
 
 def apply_codes(df: DataFrame, codes: DataFrame, col: str, name: str = "code", unseen: int = -1) -> DataFrame:
@@ -122,8 +122,8 @@ def minmax_scale(train: DataFrame, apply: DataFrame, cols: Sequence[str], suffix
 
 
 def decide_class(probs: Column, threshold: float | None = None) -> Column:
-    """Class with the highest probability, or for two classes 1 when p1 >= ``threshold``."""
+    """Class with the highest probability, or for two classes 1 when p1 > ``threshold``."""
     if threshold is not None:
-        return (F.element_at(probs, 2) >= F.lit(threshold)).cast("int")
+        return (F.element_at(probs, 2) > F.lit(threshold)).cast("int")
     best = F.array_max(probs)
     return (F.array_position(probs, best) - 1).cast("int")

@@ -153,9 +153,11 @@ def value_at_extreme(df: DataFrame, key: str, item: str, weight: str) -> DataFra
     counts = df.groupBy(item).agg(F.count(F.lit(1)).alias("_freq"))
     j = df.join(counts, item)
     return j.groupBy(key).agg(
-        F.min(F.struct(item, weight)).alias("lowest"), F.max(F.struct(item, weight)).alias("highest"),
+        F.min(F.struct(item, weight)).alias("lowest"), F.max(F.struct(F.col(item), (-F.col(weight)).alias("_w"))).alias("_high"),
         F.min_by(F.struct(item, weight), F.struct("_freq", item, weight)).alias("rarest"),
-        F.min_by(F.struct(item, weight), F.struct(-F.col("_freq"), item, weight)).alias("commonest"))
+        F.min_by(F.struct(item, weight), F.struct(-F.col("_freq"), item, weight)).alias("commonest")).select(
+        key, "lowest", F.struct(F.col(f"_high.{item}").alias(item), (-F.col("_high._w")).alias(weight)).alias("highest"),
+        "rarest", "commonest")
 
 
 def context_profile(entity: DataFrame, child: DataFrame, key: str, group: str, item: str) -> DataFrame:
@@ -172,7 +174,7 @@ def context_profile(entity: DataFrame, child: DataFrame, key: str, group: str, i
 
 def pivot_weighted(child: DataFrame, key: str, item: str, weight: str, vocab: Sequence) -> DataFrame:
     """Summed weight per vocabulary item, one column each, 0 when absent."""
-    wide = child.where(F.col(item).isin(*vocab)).groupBy(key).pivot(item, list(vocab)).agg(F.sum(weight))
+    wide = child.groupBy(key).pivot(item, list(vocab)).agg(F.sum(weight))
     return wide.fillna(0, [str(v) for v in vocab])
 
 

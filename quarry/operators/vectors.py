@@ -32,9 +32,9 @@ def class_cosine_oof(rows: DataFrame, key: str, term: str, weight: str, labels:
     j = q.join(tot, term).join(per.withColumnRenamed("_fold", "_qf"), [label, "_qf", term], "left")
     dots = j.groupBy(key, label, "_qf").agg(
         F.sum(F.col(weight) * (F.col("_ts") - F.coalesce(F.col("_fs"), F.lit(0.0)))).alias("_d"))
-    counts = n_tot.join(n_fold.withColumnRenamed("_fold", "_qf"), label)
-    out = dots.join(counts, [label, "_qf"])
-    return out.select(key, label, F.try_divide(F.col("_d"), F.col("_tn") - F.col("_fn")).alias("mean_cos"))
+    # a fold may hold no row of a class; its rows are still compared with that class
+    out = dots.join(n_tot, label).join(n_fold.withColumnRenamed("_fold", "_qf"), [label, "_qf"], "left")
+    return out.select(key, label, F.try_divide(F.col("_d"), F.col("_tn") - F.coalesce("_fn", F.lit(0))).alias("mean_cos"))
 
 
 def truncated_svd(spark, df: DataFrame, key: str, vec: str, k: int) -> DataFrame:

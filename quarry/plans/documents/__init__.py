@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import run_folder
 from quarry.sources.tables import read_table
 
 # Part terms and the values that may follow them, as listed in the term dictionary.
@@ -57,8 +58,9 @@ def sorted_distinct(c: Column) -> Column:
     return F.array_sort(F.array_distinct(F.coalesce(c, F.array().cast("array<string>"))))
 
 
-def inventory(files: DataFrame) -> DataFrame:
-    """PDF files with folder, triage status, cleaned text length and registry numbers."""
+def inventory(files: DataFrame, *carried: str) -> DataFrame:
+    """PDF files with folder, triage status, cleaned text length and registry numbers, and the columns
+    ``carried`` along."""
     pdf = files.where(F.lower(F.col("name")).endswith(".pdf"))
     text = decoded_text()
     cleaned = F.regexp_replace(text, "[^A-Za-z0-9-]+", " ")
@@ -68,20 +70,26 @@ def inventory(files: DataFrame) -> DataFrame:
         sorted_distinct(F.regexp_extract_all(cleaned, F.lit(REGISTRY_PATTERN), 0)))
     return pdf.select(
         "path", "name", F.element_at(F.split("path", "/"), -2).alias("folder"), status.alias("status"),
-        F.when(text.isNotNull(), n_chars).alias("n_chars"), refs.alias("refs"), "ext", cleaned.alias("text"))
+        F.when(text.isNotNull(), n_chars).alias("n_chars"), refs.alias("refs"), cleaned.alias("text"),
+        F.when(F.col("content").isNull(), "no text extracted").when(text.isNull(), "text is not UTF-8").alias("err"), *carried)
 
 
-def document_inventory(spark: SparkSession, root: str) -> DataFrame:
+def document_inventory(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """One row per PDF file: folder, Readable / ToCheck / Unreadable status, cleaned length and
-    registry numbers."""
-    return inventory(read_table(spark, root, "doc_files")).select(
+    registry numbers. The inventory and its counts by status are also written as CSV, to ``folder``
+    or a new folder of this run."""
+    inv = inventory(read_table(spark, root, "doc_files"))
+    base = folder or run_folder(spark, "document_inventory")
+    write_inventory(inv, f"{base}/inventory")
+    inventory_summary(inv).coalesce(1).write.mode("overwrite").option("header", True).csv(f"{base}/summary")
+    return inv.select(
         "path", "name", "folder", "status", "n_chars", "refs")
 
 
 def write_inventory(inv: DataFrame, path: str) -> None:
-    """Write the inventory as CSV with name, path, type, refs, err and text."""
-    inv.select("name", "path", F.col("ext").alias("type"), F.array_join("refs", LIST_SEPARATOR).alias("refs"),
-               F.col("status").alias("err"), "text").write.mode("overwrite").option("header", True).csv(path)
+    """Write the inventory as CSV with name, path, type (the status), refs, err (why a file is unreadable)
+    and text."""
+    inv.select("name", "path", F.col("status").alias("type"), F.array_join("refs", LIST_SEPARATOR).alias("refs"), "err", "text").write.mode("overwrite").option("header", True).csv(path)
 
 
 def inventory_summary(inv: DataFrame) -> DataFrame:
@@ -119,28 +127,30 @@ def document_term_spans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def term_report(files: DataFrame) -> DataFrame:
-    inv = inventory(files).where(F.col("status").isin("Readable", "ToCheck"))
+    """The report as one projection of the files."""
     text = decoded_text()
-    found = files.select(
-        "path",
-        sorted_distinct(F.regexp_extract_all(text, F.lit(dictionary_pattern()), 0)).alias("terms"),
-        sorted_distinct(F.regexp_extract_all(text, F.lit(MSN_PATTERN), 0)).alias("msn"))
-    pairs = term_value_matches(files).groupBy("path").agg(
-        F.array_sort(F.collect_set(F.concat_ws(":", "term", "value"))).alias("pairs"))
-    out = inv.join(found, "path").join(pairs, "path", "left")
-    return out.select("path", "status", "terms", "refs", "msn",
-                      F.coalesce("pairs", F.array().cast("array<string>")).alias("pairs"))
+    pattern = F.lit(term_value_pattern())
+    pairs = F.zip_with(F.regexp_extract_all(text, pattern, 1), F.regexp_extract_all(text, pattern, 2),
+                       lambda term, value: F.concat_ws(":", term, value))
+    found = files.withColumn("terms", sorted_distinct(F.regexp_extract_all(text, F.lit(dictionary_pattern()), 0))).withColumn(
+        "msn", sorted_distinct(F.regexp_extract_all(text, F.lit(MSN_PATTERN), 0))).withColumn("pairs", sorted_distinct(pairs))
+    kept = inventory(found, "terms", "msn", "pairs").where(F.col("status").isin("Readable", "ToCheck"))
+    return kept.select("path", "status", "terms", "refs", "msn", "pairs")
 
 
-def document_term_report(spark: SparkSession, root: str) -> DataFrame:
-    """One row per readable PDF: dictionary terms, registry numbers, serial numbers and
-    term-value pairs."""
-    return term_report(read_table(spark, root, "doc_files"))
+def document_term_report(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """One row per readable PDF: dictionary terms, registry numbers, serial numbers and term-value
+    pairs. Written as a table and as CSV, to ``folder`` or a new folder of this run, and read back."""
+    base = folder or run_folder(spark, "document_term_report")
+    report = term_report(read_table(spark, root, "doc_files"))
+    write_term_report(report, f"{base}/table", f"{base}/csv")
+    return spark.read.schema(report.schema).parquet(f"{base}/table")
 
 
 def write_term_report(report: DataFrame, table_path: str, csv_path: str) -> None:
     """Write the report as a Parquet table and as CSV with lists joined by ' , '."""
     report.write.mode("overwrite").parquet(table_path)
+    report = report.sparkSession.read.schema(report.schema).parquet(table_path)
     flat = report.select("path", "status", *[F.array_join(c, LIST_SEPARATOR).alias(c)
                                              for c in ("terms", "refs", "msn", "pairs")])
     flat.write.mode("overwrite").option("header", True).csv(csv_path)

@@ -248,11 +248,13 @@ def location_profile(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def location_feature_count_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of the distinct log features seen at each location."""
+def location_feature_count_approx(spark: SparkSession, root: str, log_entries: int = 13) -> DataFrame:
+    """Theta-sketch estimate of the distinct log features seen at each location: exact below
+    ``2 ** log_entries`` features, and within about 1% above."""
     inc = _t(spark, root, "incidents").select("id", "location")
     logs = _t(spark, root, "incident_logs").join(inc, "id")
-    return logs.groupBy("location").agg(F.approx_count_distinct("log_feature", rsd).cast("long").alias("approx_features"))
+    return logs.groupBy("location").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("log_feature", log_entries)).cast("long").alias("approx_features"))
 
 
 def top_features_per_location(spark: SparkSession, root: str, k: int = 3) -> DataFrame:

@@ -17,7 +17,7 @@ from quarry.operators.ordering import ordered_position, string_sort_key
 from quarry.operators.periods import added_items, change_flags, cohort_counts, exact_lags, period_table
 from quarry.sources.feature_store import read_periods, write_periods
 from quarry.sources.tables import PRODUCT_FLAGS, read_table
-from quarry.session import run_folder
+from quarry.session import path_exists, run_folder
 
 KEY = ["fecha_dato", "ncodpers"]
 TOP_K = 7
@@ -348,15 +348,10 @@ def snapshot_upsert(spark: SparkSession, root: str, base: str, stop_after: int |
     month in ``base/progress/v=<n>``; a rerun resumes after the last recorded month, so no month is
     applied twice or skipped. ``stop_after`` ends the run after that many months (a planned stop).
     """
-    import os
-    from urllib.parse import urlparse
-
     rows = panel_rows(spark, root, ["segmento", "renta", *PRODUCT_FLAGS])
     months = [r[0] for r in rows.select("fecha_dato").distinct().orderBy("fecha_dato").collect()]
     progress = f"{base}/progress"
-    local = urlparse(progress).scheme in ("", "file")
-    done = spark.read.parquet(progress).orderBy(F.col("v").desc()).first() if (
-        not local or os.path.exists(urlparse(progress).path)) else None
+    done = spark.read.parquet(progress).orderBy(F.col("v").desc()).first() if path_exists(spark, progress) else None
     if done is not None:
         version, last = int(done["v"]), done["last_month"]
         snapshot = spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{base}/snapshot/v={version}")
@@ -408,14 +403,18 @@ def holding_clusters(spark: SparkSession, root: str, k: int = 15, seed: int = 11
     return out
 
 
+# Months before the last one on which the recommender's candidates are compared.
+CHECKED_MONTHS = 3
+
+
 def addition_training(rows: DataFrame, adds: DataFrame, first: int, stop: int | None = None) -> DataFrame:
     """Customers present in a month from ``first`` up to ``stop`` (excluded; one month when
     ``stop`` is None) and in the month before, with their previous holdings, segment and the
     products they added. One join of each row with its previous-month row covers all months."""
     stop = first + 1 if stop is None else stop
-    prev = rows.select("ncodpers", (F.col("month_index") + 1).alias("month_index"), flag_array().alias("_held"))
+    prev = rows.select("ncodpers", (F.col("month_index") + 1).alias("month_index"), "segmento", flag_array().alias("_held"))
     now = rows.where((F.col("month_index") >= first) & (F.col("month_index") < stop)).select(
-        "ncodpers", "fecha_dato", "month_index", "segmento")
+        "ncodpers", "fecha_dato", "month_index")
     got = adds.groupBy("ncodpers", "fecha_dato").agg(F.collect_list("product_index").alias("actual"))
     return now.join(prev, ["ncodpers", "month_index"]).join(got, ["ncodpers", "fecha_dato"], "left")
 
@@ -448,7 +447,10 @@ def rank_by_rates(customers: DataFrame, rates: DataFrame, fallback: list[int]) -
                                       order_col.alias("_o"))
     ranked = scored.groupBy("ncodpers").agg(F.sort_array(F.collect_list(F.struct(
         (-F.col("rate")).alias("r"), F.col("_o"), F.col("product_index")))).alias("_c"))
-    return ranked.select("ncodpers", F.slice(F.transform("_c", lambda e: e["product_index"]), 1, TOP_K).alias("recs"))
+    recs = ranked.select("ncodpers", F.slice(F.transform("_c", lambda e: e["product_index"]), 1, TOP_K).alias("recs"))
+    # a customer who holds every product has none left to recommend
+    return customers.select("ncodpers").join(recs, "ncodpers", "left").select(
+        "ncodpers", F.coalesce("recs", F.array().cast("array<int>")).alias("recs"))
 
 
 def popularity_order(adds: DataFrame, before_index: int) -> list[int]:
@@ -472,10 +474,11 @@ def next_product_recommender(spark: SparkSession, root: str, smoothing: float =
                              folder: str | None = None) -> DataFrame:
     """Seven ranked product recommendations per customer of the last month T.
 
-    Two candidate rankers are compared on month T-1 with models fitted on earlier months: overall
-    addition popularity, and addition rates per segment among customers not yet holding a product
-    (shrunk towards the overall rate). The better one is refitted on all months before T and
-    applied to T; nothing from T is used. Written as CSV with a header.
+    Two candidate rankers are compared on each of the last months before T with models fitted on the
+    months before it: overall addition popularity, and addition rates per segment among customers
+    not yet holding a product (shrunk towards the overall rate). The rates are used only if they beat
+    popularity in every one of these months. From T itself only the list of customers is taken;
+    segments and holdings are those of T-1. Written as CSV with a header.
     """
     rows = indexed_rows(spark, root, ["segmento", *PRODUCT_FLAGS])
     adds = added_items(rows, "ncodpers", "fecha_dato", "month_index", PRODUCT_FLAGS).join(
@@ -486,16 +489,17 @@ def next_product_recommender(spark: SparkSession, root: str, smoothing: float =
         return addition_training(rows, adds, 1, upto).withColumn(
             "actual", F.coalesce("actual", F.array().cast("array<int>")))
 
-    use_rates = False
-    if t >= 3:
-        check = addition_training(rows, adds, t - 1)
+    def rates_win(month: int) -> bool:
+        check = addition_training(rows, adds, month)
         truth = check.where(F.col("actual").isNotNull())
-        past = history(t - 1)
-        pop = map_at_k(popularity_recs(check, popularity_order(adds, t - 1)), truth)
-        seg = map_at_k(rank_by_rates(check, segment_rates(past, adds, smoothing), popularity_order(adds, t - 1)), truth)
-        use_rates = seg > pop
-    now = rows.where(F.col("month_index") == t).select("ncodpers", "segmento")
-    prev = rows.where(F.col("month_index") == t - 1).select("ncodpers", flag_array().alias("_held"))
+        ranking = popularity_order(adds, month)
+        by_rates = rank_by_rates(check, segment_rates(history(month), adds, smoothing), ranking)
+        return map_at_k(by_rates, truth) > map_at_k(popularity_recs(check, ranking), truth)
+
+    tested = range(t - 1, max(1, t - 1 - CHECKED_MONTHS), -1)
+    use_rates = len(tested) > 0 and all(rates_win(month) for month in tested)
+    now = rows.where(F.col("month_index") == t).select("ncodpers")
+    prev = rows.where(F.col("month_index") == t - 1).select("ncodpers", "segmento", flag_array().alias("_held"))
     customers = now.join(prev, "ncodpers", "left").withColumn(
         "_held", F.coalesce("_held", F.array(*[F.lit(0) for _ in PRODUCT_FLAGS])))
     ranking = popularity_order(adds, t)

@@ -126,11 +126,14 @@ def word_ids(counts: DataFrame) -> DataFrame:
 def id_sequences(spark: SparkSession, root: str, n_words: int = N_WORDS, maxlen: int = MAX_LEN) -> DataFrame:
     """Unpadded word-id sequences of reviews with 1 to ``maxlen - 1`` tokens."""
     toks = review_clean_tokens(spark, root)
-    ids = word_ids(term_counts(toks, "tokens"))
+    # only the commonest words have ids of their own, so the table of ids is as small as n_words
+    totals = toks.select(F.explode("tokens").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    common = totals.orderBy(F.desc("n"), "term").limit(n_words - FIRST_ID)
+    ranked = common.agg(F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("n"), "term"))).alias("_words"))
+    ids = ranked.select(F.posexplode("_words").alias("_pos", "_w")).select("_w.term", (F.col("_pos") + FIRST_ID).alias("word_id"))
     kept = toks.where((F.col("n_tokens") > 0) & (F.col("n_tokens") < maxlen))
     pos = kept.select("id", F.posexplode("tokens").alias("p", "term"))
-    coded = pos.join(ids, "term").select(
-        "id", "p", F.when(F.col("word_id") >= n_words, F.lit(OOV)).otherwise(F.col("word_id")).cast("int").alias("w"))
+    coded = pos.join(F.broadcast(ids), "term", "left").select("id", "p", F.coalesce("word_id", F.lit(OOV)).cast("int").alias("w"))
     seqs = coded.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("p", "w"))).alias("_s"))
     return seqs.select("id", F.transform("_s", lambda e: e["w"]).alias("seq"))
 
@@ -187,6 +190,8 @@ def review_class_cosine(spark: SparkSession, root: str) -> DataFrame:
 # Models over review text
 
 POSITIVE = 1
+# Keeps every term that occurs in enough reviews; MLlib would otherwise drop all but the commonest.
+ALL_TERMS = 2 ** 31 - 1
 
 
 def text_features(min_df: int = MIN_DF):
@@ -196,7 +201,7 @@ def text_features(min_df: int = MIN_DF):
 
     bigrams = NGram(n=2, inputCol="tokens", outputCol="_bigrams")
     terms = SQLTransformer(statement="SELECT *, concat(tokens, _bigrams) AS _terms FROM __THIS__")
-    counts = CountVectorizer(inputCol="_terms", outputCol="_tf", minDF=float(min_df))
+    counts = CountVectorizer(inputCol="_terms", outputCol="_tf", minDF=float(min_df), vocabSize=ALL_TERMS)
     idf = IDF(inputCol="_tf", outputCol="_tfidf")
     norm = Normalizer(inputCol="_tfidf", outputCol="features", p=2.0)
     return [bigrams, terms, counts, idf, norm]
@@ -214,7 +219,8 @@ def count_features(min_df: int = MIN_DF):
 
     return [NGram(n=2, inputCol="tokens", outputCol="_bigrams"),
             SQLTransformer(statement="SELECT *, concat(tokens, _bigrams) AS _terms FROM __THIS__"),
-            CountVectorizer(inputCol="_terms", outputCol="features", minDF=float(min_df))]
+            CountVectorizer(inputCol="_terms", outputCol="features", minDF=float(min_df),
+                            vocabSize=ALL_TERMS)]
 
 
 # Candidate sentiment models: (learner, setting) pairs compared by cross-validated AUC.
@@ -291,8 +297,9 @@ def review_word_vectors(spark: SparkSession, root: str, dims: int = 300, window:
     from quarry.session import run_folder
 
     sentences = review_sentences(spark, root).select("tokens")
-    w2v = Word2Vec(vectorSize=dims, windowSize=window, minCount=min_count, seed=seed, inputCol="tokens",
-                   outputCol="_v", maxSentenceLength=10000, maxIter=iterations)
+    longest = sentences.agg(F.max(F.size("tokens"))).first()[0] or 1
+    w2v = Word2Vec(numPartitions=spark.sparkContext.defaultParallelism, vectorSize=dims, windowSize=window, minCount=min_count, seed=seed, inputCol="tokens",
+                   outputCol="_v", maxSentenceLength=longest, maxIter=iterations)
     model = w2v.fit(sentences)
     base = folder or run_folder(spark, "review_word_vectors")
     model.write().overwrite().save(f"{base}/model")

@@ -18,7 +18,7 @@ from quarry.operators.models import (class_probabilities, filled, fit_classifier
                                      probability_columns, row_log_loss, smooth, weighted_blend)
 from quarry.operators.neighbors import neighbor_label_stats, neighbor_labels
 from quarry.plans import incidents as inc
-from quarry.session import checkpoint_root, run_folder
+from quarry.session import checkpoint_root, path_exists, run_folder
 from quarry.sources.tables import read_table
 
 LABEL = "fault_severity"
@@ -328,15 +328,12 @@ def tune_severity(spark: SparkSession, data: DataFrame, cols: list[str], folder:
     """Cross-validated log loss of each setting in ``grid``; every finished trial is written to
     ``folder/trials/trial=<n>`` first, so a rerun after a stop skips the trials already done."""
     import json
-    import os
-    from urllib.parse import urlparse
 
     labelled = folded_labelled(data, k).cache()
     trials = f"{folder}/trials"
     for n, params in enumerate(grid):
         path = f"{trials}/n={n}"
-        local = urlparse(path).scheme in ("", "file")
-        if local and os.path.exists(os.path.join(urlparse(path).path, "_SUCCESS")):
+        if path_exists(spark, f"{path}/_SUCCESS"):
             continue
         losses = []
         for f in range(k):

@@ -57,6 +57,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/quarry-runs/{job}/{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark can reach."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def default_buckets(spark: SparkSession) -> int:
     """Number of range buckets for distributed ordering: the session's shuffle partition count."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))

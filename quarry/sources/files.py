@@ -23,29 +23,26 @@ def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def read_libsvm(spark: SparkSession, path: str, n_features: int, zero_based: bool = False) -> DataFrame:
     """``label index:value ...`` lines as (label, features) rows. One-based files use Spark's
-    LIBSVM source; zero-based ones are parsed with split and explode into (label, indices,
-    values) and assembled into sparse vectors."""
+    LIBSVM source; zero-based ones are split into labels, indices and values, and a line with only
+    a label gives an all-zero row."""
     if not zero_based:
         return spark.read.format("libsvm").option("numFeatures", n_features).load(path)
-    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.linalg import Vectors, VectorUDT
 
-    lines = spark.read.text(path).where(F.trim("value") != "").withColumn("_row", F.monotonically_increasing_id())
-    parts = lines.select("_row", F.split(F.trim("value"), r"\s+").alias("p"))
-    pairs = parts.select("_row", F.element_at("p", 1).cast("double").alias("label"),
-                         F.explode(F.slice("p", 2, 1 << 20)).alias("kv"))
-    kv = pairs.select("_row", "label", F.split("kv", ":").getItem(0).cast("int").alias("i"),
-                      F.split("kv", ":").getItem(1).cast("double").alias("v"))
-    dense = kv.groupBy("_row", "label").agg(F.map_from_entries(F.collect_list(F.struct("i", "v"))).alias("m"))
-    arr = F.transform(F.sequence(F.lit(0), F.lit(n_features - 1)), lambda j: F.coalesce(F.element_at("m", j), F.lit(0.0)))
-    return dense.select("label", array_to_vector(arr).alias("features"))
+    parts = spark.read.text(path).where(F.trim("value") != "").select(F.split(F.trim("value"), r"\s+").alias("p"))
+    pairs = F.transform(F.slice("p", F.lit(2), F.size("p")), lambda kv: F.split(kv, ":"))
+    sparse = F.udf(lambda i, v: Vectors.sparse(n_features, sorted(zip(i, v))), VectorUDT())
+    return parts.select(F.element_at("p", 1).cast("double").alias("label"), sparse(
+        F.transform(pairs, lambda kv: kv[0].cast("int")), F.transform(pairs, lambda kv: kv[1].cast("double"))).alias("features"))
 
 
 def scan_files(spark: SparkSession, root: str, extension: str) -> DataFrame:
     """Files under ``root`` (recursively) whose extension matches case-insensitively, with name,
     parent folder, path, size, modification time and bytes."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    any_case = "".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() else c for c in extension)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", f"*.{any_case}").load(root)
     name = F.element_at(F.split("path", "/"), -1)
-    return files.where(F.lower(name).endswith("." + extension.lower())).select(
+    return files.select(
         name.alias("name"), F.element_at(F.split("path", "/"), -2).alias("folder"), "path",
         F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified"), "content")
 

@@ -22,13 +22,13 @@ def _pair_auc(scores, labels):
 
 
 def test_approximate_feature_counts_close_to_exact(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
+    root = f"{data_dir}/sf0.1"
     got = {r.location: r.approx_features for r in incidents.location_feature_count_approx(spark, root).collect()}
     exact = duck(root, "SELECT i.location, count(DISTINCT l.log_feature) AS n FROM incident_logs l "
                        "JOIN incidents i ON i.id = l.id GROUP BY i.location")
     assert set(got) == set(exact.location)
     for loc, n in zip(exact.location, exact.n):
-        assert abs(got[loc] - n) <= max(1, 0.05 * n)
+        assert abs(got[loc] - n) <= 0.05 * n
 
 
 def test_split_stability_identities(spark, data_dir):

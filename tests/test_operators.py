@@ -52,8 +52,8 @@ def test_encoders_and_scalers(spark):
                                "c string, x double, y int")
     codes_ = encoders.label_encode(df, "c")
     got = {r.c: r.code for r in codes_.collect()}
-    assert got == {"a": 0, "b": 1, None: 2}
-    bits = {r.c: r.bits for r in encoders.binary_encode(codes_).collect()}
+    assert got == {"a": 0, "b": 1, None: -1}
+    bits = {r.c: r.bits for r in encoders.binary_encode(encoders.label_encode(df, "c", missing=None)).collect()}
     assert bits == {"a": "00", "b": "01", None: "10"}
     rates = encoders.target_rate_encode(df, df, "c", "y").collect()
     assert {r.c: r.rate for r in rates} == {"a": 0.0, "b": 1.0, None: 0.0}

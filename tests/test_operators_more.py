@@ -20,7 +20,7 @@ def test_more_relational(spark):
     # items 5 and 7 both occur twice overall, so both extremes fall to the lower item
     assert ext[1].rarest.item == 5 and ext[1].commonest.item == 5 and ext[3].rarest.item == 9
     wide = {r.id: r for r in relational.pivot_weighted(child, "id", "item", "w", [5, 7]).collect()}
-    assert (wide[1]["5"], wide[1]["7"], wide[2]["5"]) == (40, 20, 0) and 3 not in wide
+    assert (wide[1]["5"], wide[1]["7"], wide[2]["5"]) == (40, 20, 0) and (wide[3]["5"], wide[3]["7"]) == (0, 0)
     freq = {r.id: r for r in relational.pivot_frequent(child, "id", "item", "w", min_freq=1).collect()}
     assert freq[1]["5"] == 40 and freq[3].has_rare == 1 and freq[1].has_rare == 0
     entity = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "id int, loc string")
