@@ -72,11 +72,12 @@ class NeighbourVotes:
         rarity = 1 + np.log(len(weights) / (1 + sum((b > 0).sum(axis=0) for b in blocks())))
         rarity = rarity.astype(np.float32)
         mean = sum((b * rarity).sum(axis=0) for b in blocks()) / len(weights)
-        spread = np.zeros((len(rarity), len(rarity)), np.float32)
-        for b in blocks():
-            b = b * rarity - mean
-            spread += b.T @ b
-        axes = np.ascontiguousarray(np.linalg.eigh(spread)[1][:, ::-1][:, :dimensions])
+        # the leading right singular vectors by subspace iteration, which needs no terms x terms matrix
+        axes = np.random.default_rng(0).normal(size=(len(rarity), dimensions + 8)).astype(np.float32)
+        for _ in range(12):
+            axes = np.linalg.qr(axes)[0]
+            axes = sum((c := b * rarity - mean).T @ (c @ axes) for b in blocks())
+        axes = np.ascontiguousarray(np.linalg.qr(axes)[0][:, :dimensions])
         model = cls(rarity, mean, axes, np.zeros(0), labels.astype(np.float32), min(neighbours, len(labels)))
         model.vectors = np.concatenate([model.project(b) for b in blocks()])
         return model
@@ -119,8 +120,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
                   key=lambda r: (r[1], r[2]))[:max_labelled]
     if not rows:
         return None
+    known_labels = np.array([r[0] for r in rows])
     weights = np.frombuffer(b"".join(r[2] for r in rows), np.float16).reshape(len(rows), TERMS)
-    return NeighbourVotes.fit(weights, np.array([r[0] for r in rows]), dimensions, neighbours)
+    del rows
+    return NeighbourVotes.fit(weights, known_labels, dimensions, neighbours)
 
 
 def quality_scores(docs: DataFrame, model: NeighbourVotes | None, text_col: str = "text", name: str = "score") -> DataFrame:
