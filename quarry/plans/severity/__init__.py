@@ -4,13 +4,14 @@ cross-validated, blended and saved on top of it.
 The feature table joins per-incident blocks that are each one aggregate keyed by ``id`` (log
 statistics and volumes per frequent log feature, event and resource counts, time ranks, location
 context, neighbour labels and differences). Pivots take their vocabularies as fitted lists, so
-training and scoring see the same columns. Only the scored incident's own label is ever held out;
-labels of neighbouring incidents are features, as in the incident history they describe.
+training and scoring see the same columns. Labels of neighbouring incidents are features, as in the
+incident history they describe; an evaluation first hides the labels it holds out, so that none of
+them reaches the features of any row (:func:`hide_labels`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.codes import parse_code
@@ -45,6 +46,18 @@ def pivot_block(df: DataFrame, item: str, prefix: str, codes: list[int], name: s
     return wide.select("id", *[F.col(str(c)).cast("double").alias(f"{name}_{c}") for c in codes])
 
 
+def neighbour_label_blocks(positioned: DataFrame) -> list[DataFrame]:
+    """Labels of the incidents before and after each one at its location, and statistics of the known ones."""
+    offsets = [o for o in range(-NEIGHBOURS, NEIGHBOURS + 1) if o != 0]
+    labels = neighbor_labels(positioned, "id", "location", LABEL, NEIGHBOURS)
+    wide = labels.groupBy("id").pivot("offset", offsets).agg(F.first("label"))
+    wide = wide.select("id", *[F.col(str(o)).alias(f"{'prev' if o < 0 else 'next'}_label_{abs(o)}") for o in offsets])
+    stats = neighbor_label_stats(positioned, "id", "location", LABEL).where(F.col("k").isin(3, 5, 10))
+    return [wide, stats.groupBy("id").pivot("direction", ["prev", "next"]).agg(
+        *[F.max(F.when(F.col("k") == k, F.col("label_mean"))).alias(f"mean_{k}") for k in (3, 5, 10)],
+        *[F.max(F.when(F.col("k") == k, F.col("n_known"))).alias(f"known_{k}") for k in (3, 5, 10)])]
+
+
 def feature_table(spark: SparkSession, root: str, vocab: dict | None = None) -> tuple[DataFrame, dict]:
     """The wide feature table and the vocabularies it was built with."""
     logs = read_table(spark, root, "incident_logs")
@@ -68,18 +81,9 @@ def feature_table(spark: SparkSession, root: str, vocab: dict | None = None) ->
     positioned = inc.located_positions(spark, root, inc.incident_log_totals(spark, root)).checkpoint(eager=True)
     rank = inc.location_rank_columns(positioned).drop("location", "rank_frac2")
     profile = inc.location_profile(spark, root).drop("location_id")
-    labels = neighbor_labels(positioned, "id", "location", "fault_severity", NEIGHBOURS)
-    label_wide = labels.groupBy("id").pivot("offset", [o for o in range(-NEIGHBOURS, NEIGHBOURS + 1) if o != 0]) \
-        .agg(F.first("label"))
-    label_wide = label_wide.select("id", *[F.col(str(o)).alias(f"{'prev' if o < 0 else 'next'}_label_{abs(o)}")
-                                           for o in range(-NEIGHBOURS, NEIGHBOURS + 1) if o != 0])
-    stats = neighbor_label_stats(positioned, "id", "location", "fault_severity").where(F.col("k").isin(3, 5, 10))
-    stats_wide = stats.groupBy("id").pivot("direction", ["prev", "next"]).agg(
-        *[F.max(F.when(F.col("k") == k, F.col("label_mean"))).alias(f"mean_{k}") for k in (3, 5, 10)],
-        *[F.max(F.when(F.col("k") == k, F.col("n_known"))).alias(f"known_{k}") for k in (3, 5, 10)])
     diffs = inc.log_diff_columns(positioned).drop("n_logs", "vol")
-    blocks = [severity, log_stats, resources, categories, event_counts, time, rank, profile, label_wide,
-              stats_wide, diffs, pivot_block(events, "event_type", "event_type", vocab["event"], "event", None),
+    blocks = [severity, log_stats, resources, categories, event_counts, time, rank, profile,
+              *neighbour_label_blocks(positioned), diffs, pivot_block(events, "event_type", "event_type", vocab["event"], "event", None),
               pivot_block(logs, "log_feature", "feature", vocab["log"], "log", "volume")]
     table = base
     for block in blocks:
@@ -118,6 +122,22 @@ def model_input(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
     return spark.read.parquet(path), cols
 
 
+def hide_labels(data: DataFrame, held: Column) -> DataFrame:
+    """``data`` of :func:`model_input` with its neighbour features rebuilt as if the labels of the rows
+    where ``held`` holds were unknown. Those rows keep their own label, to be scored against."""
+    known = F.when(~F.coalesce(held, F.lit(False)), F.col(LABEL)).alias(LABEL)
+    timed = data.where(F.col("rank_asc") > 0)
+    positioned = timed.select("id", "location", (F.col("rank_asc") - 1).cast("long").alias("position"), known).dropDuplicates(["id"])
+    out = data
+    for block in neighbour_label_blocks(positioned):
+        names = [c for c in block.columns if c != "id"]
+        out = out.drop(*names).join(block, "id", "left")
+        out = filled(out, names)
+    path = run_folder(data.sparkSession, "incident_features")
+    out.select(*data.columns).write.parquet(path)
+    return data.sparkSession.read.parquet(path)
+
+
 def class_prior(train: DataFrame) -> list[float]:
     counts = {r[0]: r[1] for r in train.groupBy(LABEL).count().collect()}
     total = sum(counts.values()) or 1
@@ -138,12 +158,24 @@ def score(model, prior: list[float], df: DataFrame, keep: list[str] = ("id",)) -
 
 
 def holdout_parts(data: DataFrame) -> tuple[DataFrame, DataFrame]:
-    labelled = data.where(F.col(LABEL).isNotNull())
-    split = inc.exact_holdout(labelled.select("id"), "id")
-    parts = labelled.join(split, "id")
+    """Train and validation rows; no validation label is in the features of either."""
+    split = inc.exact_holdout(data.where(F.col(LABEL).isNotNull()).select("id"), "id")
+    parts = hide_labels(data.join(split, "id", "left"), F.col("split") == "valid")
     return parts.where(F.col("split") == "train").drop("split"), parts.where(F.col("split") == "valid").drop("split")
 
 
+def with_folds(data: DataFrame, k: int = 5) -> DataFrame:
+    """``data`` with the stratified ``fold`` of each labelled row, NULL for the others."""
+    folds = inc.stratified_folds(data.where(F.col(LABEL).isNotNull()).select("id", LABEL), "id", LABEL, k)
+    return data.join(folds.select("id", "fold"), "id", "left")
+
+
+def fold_parts(folded: DataFrame, fold: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Training, held-out and unlabelled rows of one fold, none of whose features know a held-out label."""
+    data = hide_labels(folded, F.col("fold") == fold)
+    return data.where(F.col("fold") != fold), data.where(F.col("fold") == fold), data.where(F.col(LABEL).isNull())
+
+
 def incident_severity_model(spark: SparkSession, root: str, kind: str = "forest", out: str | None = None) -> DataFrame:
     """Fit on all labelled incidents, save and reload the model, and return class probabilities for
     every unlabelled incident (also written as CSV with a header)."""
@@ -189,12 +221,12 @@ def incident_oof_predictions(spark: SparkSession, root: str, k: int = 5, seed: i
     from quarry.functions.codes import seeded_hash
 
     data, cols = model_input(spark, root)
-    labelled = data.where(F.col(LABEL).isNotNull()).withColumn("fold", (seeded_hash("id", seed) % k).cast("int"))
-    unlabelled = data.where(F.col(LABEL).isNull())
+    data = data.withColumn("fold", F.when(F.col(LABEL).isNotNull(), (seeded_hash("id", seed) % k).cast("int")))
     oof_parts, test_parts = [], []
     for f in range(k):
-        model, prior = fit_severity(labelled.where(F.col("fold") != f), cols)
-        oof_parts.append(score(model, prior, labelled.where(F.col("fold") == f), ["id", "fold"]))
+        train, held, unlabelled = fold_parts(data, f)
+        model, prior = fit_severity(train, cols)
+        oof_parts.append(score(model, prior, held, ["id", "fold"]))
         test_parts.append(score(model, prior, unlabelled, ["id"]))
     oof = oof_parts[0]
     for p in oof_parts[1:]:
@@ -212,12 +244,12 @@ def incident_oof_predictions(spark: SparkSession, root: str, k: int = 5, seed: i
 def incident_cv_report(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Per-fold and pooled multiclass log loss of the severity model over stratified folds."""
     data, cols = model_input(spark, root)
-    folds = inc.stratified_folds(data.where(F.col(LABEL).isNotNull()).select("id", LABEL), "id", LABEL, k)
-    labelled = data.join(folds.select("id", "fold"), "id")
+    folded = with_folds(data, k)
     scored = None
     for f in range(k):
-        model, prior = fit_severity(labelled.where(F.col("fold") != f), cols)
-        part = score(model, prior, labelled.where(F.col("fold") == f), ["id", "fold", LABEL])
+        train, held, _ = fold_parts(folded, f)
+        model, prior = fit_severity(train, cols)
+        part = score(model, prior, held, ["id", "fold", LABEL])
         scored = part if scored is None else scored.unionByName(part)
     per_fold = mean_log_loss(scored, "probs", LABEL, ["fold"]).cache()
     pooled = mean_log_loss(scored, "probs", LABEL)
@@ -231,23 +263,28 @@ def incident_cv_report(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 
 def incident_model_blend(spark: SparkSession, root: str, steps: int = 10) -> DataFrame:
-    """Blend a random forest and a multinomial logistic model fitted on the train split of the
-    holdout. The forest's weight is chosen from 0, 0.1, ..., 1 by validation log loss (all
-    candidates scored in one aggregate), so the blend is never worse than the better member."""
+    """Blend a random forest and a multinomial logistic model fitted on the train split of the holdout.
+
+    The forest's weight is chosen from 0, 0.1, ..., 1 by log loss on one fold of the train split, scored by
+    members fitted on its other folds (all candidates in one aggregate); the validation rows have no say."""
     data, cols = model_input(spark, root)
     train, valid = holdout_parts(data)
-    members = []
-    for kind in ("forest", "logistic"):
-        model, prior = fit_severity(train, cols, kind)
-        members.append(score(model, prior, valid, ["id", LABEL]).withColumnRenamed("probs", f"p_{kind}"))
-    joined = members[0].join(members[1].drop(LABEL), "id").cache()
+
+    def members(fit: DataFrame, target: DataFrame) -> DataFrame:
+        parts = []
+        for kind in ("forest", "logistic"):
+            model, prior = fit_severity(fit, cols, kind)
+            parts.append(score(model, prior, target, ["id", LABEL]).withColumnRenamed("probs", f"p_{kind}"))
+        return parts[0].join(parts[1].drop(LABEL), "id")
+
+    inner, chosen_on, _ = fold_parts(with_folds(train), 0)
     grid = [i / steps for i in range(steps + 1)]
-    losses = joined.agg(*[
+    losses = members(inner, chosen_on).agg(*[
         F.avg(row_log_loss(weighted_blend([F.col("p_forest"), F.col("p_logistic")], [w, 1.0 - w]), F.col(LABEL)))
         .alias(f"w{i}") for i, w in enumerate(grid)]).first()
-    best = min(range(len(grid)), key=lambda i: (losses[f"w{i}"], -grid[i]))
+    best = min(range(len(grid)), key=lambda i: (losses[f"w{i}"] is None, losses[f"w{i}"], -grid[i]))
     blended = weighted_blend([F.col("p_forest"), F.col("p_logistic")], [grid[best], 1.0 - grid[best]])
-    return joined.select("id", *probability_columns(blended, N_CLASSES))
+    return members(train, valid).select("id", *probability_columns(blended, N_CLASSES))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -263,25 +300,20 @@ def uniform_draw(c: str, seed):
     return seeded_hash(c, seed).cast("double") / F.lit(float(16 ** 15))
 
 
-def folded_labelled(data: DataFrame, k: int = 5) -> DataFrame:
-    folds = inc.stratified_folds(data.where(F.col(LABEL).isNotNull()).select("id", LABEL), "id", LABEL, k)
-    return data.join(folds.select("id", "fold"), "id")
-
-
 def incident_learning_curve(spark: SparkSession, root: str, k: int = 5, trees: int = 60) -> DataFrame:
     """Train and validation log loss over stratified folds as the training share grows. A row is
     in every sample whose size exceeds its seeded draw, so smaller samples nest in larger ones."""
     data, cols = model_input(spark, root)
-    labelled = folded_labelled(data, k).withColumn("_u", uniform_draw("id", "curve")).cache()
+    folded = with_folds(data, k).withColumn("_u", uniform_draw("id", "curve"))
+    folds = [fold_parts(folded, f)[:2] for f in range(k)]
     rows = []
     for size in CURVE_SIZES:
         train_losses, valid_losses = [], []
-        for f in range(k):
-            part = labelled.where((F.col("fold") != f) & (F.col("_u") < F.lit(size)))
+        for train, valid in folds:
+            part = train.where(F.col("_u") < F.lit(size))
             model, prior = fit_severity(part, cols, trees=trees)
             train_losses.append(mean_log_loss(score(model, prior, part, ["id", LABEL]), "probs", LABEL)
                                 .first()["log_loss"])
-            valid = labelled.where(F.col("fold") == f)
             valid_losses.append(mean_log_loss(score(model, prior, valid, ["id", LABEL]), "probs", LABEL)
                                 .first()["log_loss"])
         rows.append((size, *_mean_std(train_losses), *_mean_std(valid_losses)))
@@ -329,16 +361,18 @@ def tune_severity(spark: SparkSession, data: DataFrame, cols: list[str], folder:
     ``folder/trials/trial=<n>`` first, so a rerun after a stop skips the trials already done."""
     import json
 
-    labelled = folded_labelled(data, k).cache()
+    folded = with_folds(data, k)
+    folds = []
     trials = f"{folder}/trials"
     for n, params in enumerate(grid):
         path = f"{trials}/n={n}"
         if path_exists(spark, f"{path}/_SUCCESS"):
             continue
+        folds = folds or [fold_parts(folded, f)[:2] for f in range(k)]
         losses = []
-        for f in range(k):
-            model, prior = fit_severity(labelled.where(F.col("fold") != f), cols, **params)
-            s = score(model, prior, labelled.where(F.col("fold") == f), ["id", LABEL])
+        for train, held in folds:
+            model, prior = fit_severity(train, cols, **params)
+            s = score(model, prior, held, ["id", LABEL])
             losses.append(mean_log_loss(s, "probs", LABEL).first()["log_loss"])
         mean, std = _mean_std(losses)
         spark.createDataFrame([(n, json.dumps(params, sort_keys=True), mean, std)],
@@ -372,12 +406,12 @@ def severity_calibration(spark: SparkSession, root: str, k: int = 5) -> DataFram
     from pyspark.ml.regression import IsotonicRegression
 
     data, cols = model_input(spark, root)
-    labelled = folded_labelled(data, k)
-    unlabelled = data.where(F.col(LABEL).isNull())
+    folded = with_folds(data, k)
     parts = []
     for f in range(k):
-        model, prior = fit_severity(labelled.where(F.col("fold") != f), cols)
-        held = score(model, prior, labelled.where(F.col("fold") == f), ["id", LABEL])
+        train, held, unlabelled = fold_parts(folded, f)
+        model, prior = fit_severity(train, cols)
+        held = score(model, prior, held, ["id", LABEL])
         target = score(model, prior, unlabelled, ["id"])
         calibrated = target.select("id", *[F.element_at("probs", c + 1).alias(f"p{c}") for c in range(N_CLASSES)])
         for c in range(N_CLASSES):

@@ -40,7 +40,8 @@ def test_ordinal_combination_example(spark):
 
 def test_severity_model_beats_class_shares_on_holdout(spark, sev):
     root, data, cols = sev
-    labelled = data.where(F.col("fault_severity").isNotNull()).withColumn("_h", seeded_hash("id", 3) % 5)
+    drawn = severity.hide_labels(data.withColumn("_h", seeded_hash("id", 3) % 5), F.col("_h") == 0)
+    labelled = drawn.where(F.col("fault_severity").isNotNull())
     train, valid = labelled.where(F.col("_h") != 0), labelled.where(F.col("_h") == 0)
     model, prior = severity.fit_severity(train, cols)
     loss = severity.mean_log_loss(severity.score(model, prior, valid, ["id", "fault_severity"]), "probs",
