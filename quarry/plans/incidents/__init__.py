@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.codes import bucket_edges, parse_code, round_half_even, seeded_hash
+from quarry.functions.codes import bucket_edges, bucket_floor, parse_code, round_half_even, seeded_hash
 from quarry.operators.aggregates import capped_histogram, pivot_counts, share_within
 from quarry.operators.metrics import auc_from_counts, class_log_loss, roc_auc, score_counts
 from quarry.operators.neighbors import neighbor_diffs, neighbor_label_stats, neighbor_labels
@@ -164,6 +164,39 @@ def location_rank_columns(pos: DataFrame) -> DataFrame:
     )
 
 
+def incident_item_features(spark: SparkSession, root: str, min_freq: int = MIN_FREQ) -> DataFrame:
+    """Feature values per incident in long form: frequent items, flags for rare ones, and number buckets.
+
+    Items with more than ``min_freq`` rows in their table are frequent. Buckets hold neighbouring code
+    numbers, so rare codes still count there; location buckets come a second time, shifted by half a width.
+    """
+    known = _t(spark, root, "incidents").select("id", "location").distinct()
+
+    def flag(block, item):
+        return F.struct(block.alias("block"), item.cast("string").alias("item"), F.lit(1).cast("long").alias("value"))
+
+    def items(table: str, item: str, block: str, value) -> DataFrame:
+        rows = _t(spark, root, table).where(F.col(item).isNotNull())
+        frequent = rows.groupBy(item).agg((F.count(F.lit(1)) > min_freq).alias("frequent"))
+        totals = rows.groupBy("id", item).agg(value.cast("long").alias("value"))
+        return totals.join(known.select("id").distinct(), "id", "left_semi").join(frequent, item).select(
+            "id", F.col(item).alias("item"), "frequent", "value", F.lit(block).alias("kind"))
+
+    events = items("incident_events", "event_type", "event", F.max(F.lit(1)))
+    logs = items("incident_logs", "log_feature", "log", F.sum(F.coalesce("volume", F.lit(0))))
+    own = [F.when(F.col("frequent"), F.struct(F.col("kind").alias("block"), "item", "value")).otherwise(
+        flag(F.concat(F.lit("rare_"), "kind"), F.lit("rare")))]
+    log_bucket = F.struct(F.lit("log_bucket").alias("block"), bucket_floor(feature_no("item"), 5).cast("string").alias("item"), "value")
+    place = parse_code("location", "location")
+    long = events.select("id", F.explode(F.array(*own)).alias("e")).unionByName(
+        logs.select("id", F.explode(F.array(*own, log_bucket)).alias("e"))).unionByName(
+        known.select("id", F.explode(F.array(flag(F.lit("location_bucket"), bucket_floor(place, 4)),
+                                             flag(F.lit("location_bucket_shifted"), bucket_floor(place, 4, 2)))).alias("e")))
+    # only log buckets add up; every other value is the same on all rows of its item
+    value = F.when(F.col("block") == "log_bucket", F.sum("value")).otherwise(F.max("value"))
+    return long.select("id", "e.*").where("item is not null").groupBy("id", "block", "item").agg(value.alias("value"))
+
+
 def neighbor_severity_labels(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Severity labels of the ``k`` previous and next incidents at the same location."""
     pos = located_positions(spark, root)

@@ -55,6 +55,11 @@ SCHEMAS = {
         "image_id BIGINT, box_id BIGINT, parent_id BIGINT, x1 INT, y1 INT, x2 INT, y2 INT, "
         "guesses ARRAY<STRING>"
     ),
+    "rain_readings": (
+        "id BIGINT, minutes_past INT, radar_distance DOUBLE, ref DOUBLE, ref_10th DOUBLE, ref_50th DOUBLE, "
+        "ref_90th DOUBLE, expected DOUBLE"
+    ),
+    "pages": "page_id BIGINT, url STRING, html STRING",
 }
 
 

@@ -11,6 +11,7 @@ import pandas as pd
 TABLES = [
     "incidents", "incident_severity", "incident_events", "incident_resources", "incident_logs",
     "panel_months", "reviews", "search_pairs", "stores", "store_days", "doc_files", "char_boxes",
+    "rain_readings",
 ]
 
 

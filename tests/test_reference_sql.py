@@ -10,7 +10,7 @@ import pytest
 from quarry.plans import reference_sql, sql_jobs
 from tests.compare import assert_same, duck
 
-DOMAINS = ["incidents", "panel", "sales", "search", "reviews", "documents", "boxes"]
+DOMAINS = ["incidents", "panel", "sales", "search", "reviews", "documents", "boxes", "rain"]
 CASES = [(d, j) for d in DOMAINS for j in sql_jobs(d)]
 
 
