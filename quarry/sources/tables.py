@@ -59,6 +59,7 @@ SCHEMAS = {
         "id BIGINT, minutes_past INT, radar_distance DOUBLE, ref DOUBLE, ref_10th DOUBLE, ref_50th DOUBLE, "
         "ref_90th DOUBLE, expected DOUBLE"
     ),
+    "listings": "id BIGINT, category STRING, brand STRING, condition INT, description STRING, price DOUBLE",
     "pages": "page_id BIGINT, url STRING, html STRING",
 }
 
