@@ -8,6 +8,8 @@ is the previous panel month, and period lags are equi-joins that never bridge a
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from quarry.operators.ordering import ordered_position, string_sort_key
 from quarry.operators.periods import added_items, change_flags, cohort_counts, exact_lags, period_table
 from quarry.sources.feature_store import read_periods, write_periods
 from quarry.sources.tables import PRODUCT_FLAGS, read_table
-from quarry.session import path_exists, run_folder
+from quarry.session import path_exists, run_folder, ship_package
 
 KEY = ["fecha_dato", "ncodpers"]
 TOP_K = 7
@@ -513,3 +515,139 @@ def next_product_recommender(spark: SparkSession, root: str, smoothing: float =
     path = folder or run_folder(spark, "next_product_recommender")
     out.write.mode("overwrite").option("header", True).csv(path)
     return spark.read.schema("ncodpers bigint, added_products string").option("header", True).csv(path)
+
+
+# ---------------------------------------------------------------------------------------------
+# Probabilities of the next product, and similarity to earlier additions
+
+
+def fit_next_product(examples: DataFrame):
+    """Which product is added, from the holdings, segment and age band of the month before. ``examples`` has
+    ``held``, ``segmento``, ``age`` and ``product_index``. Returns the model and the products it knows."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+
+    learnt = sorted(r[0] for r in examples.select("product_index").distinct().collect())  # 24 at most
+    if len(learnt) < 2:
+        return None, learnt
+    code = F.array_position(F.array(*[F.lit(p) for p in learnt]), F.col("product_index")) - 1
+    data = holding_features(examples).withColumn("label", code.cast("double"))
+    model = Pipeline(stages=[LogisticRegression(family="multinomial", regParam=0.01, maxIter=60)]).fit(data)
+    return model, learnt
+
+
+def holding_features(customers: DataFrame) -> DataFrame:
+    from pyspark.ml.functions import array_to_vector
+
+    segment, age = F.coalesce(F.substring("segmento", 1, 2), F.lit("")), F.coalesce("age", F.lit(40))
+    values = F.concat(F.col("held").cast("array<double>"), F.array(
+        *[(segment == s).cast("double") for s in ("01", "02", "03")],
+        *[(age < a).cast("double") for a in (25, 35, 50, 65)]))
+    return customers.withColumn("features", array_to_vector(values))
+
+
+def next_product_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of each of the 24 products being the next one that a customer of the last month T adds.
+
+    Learnt from additions before T; of T only the list of customers is used. A product already held cannot
+    be added, so its share goes to the others, unless the customer holds all that were ever added.
+    Products never added before T have probability 0.
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    rows = indexed_rows(spark, root, ["segmento", "age", *PRODUCT_FLAGS])
+    adds = added_items(rows, "ncodpers", "fecha_dato", "month_index", PRODUCT_FLAGS)
+    last = rows.agg(F.max("month_index")).first()[0]
+    nothing = F.array(*[F.lit(0) for _ in PRODUCT_FLAGS])
+    before = rows.select("ncodpers", (F.col("month_index") + 1).alias("month_index"), "segmento", padded_int("age").alias("age"),
+                         flag_array().alias("held"))
+    known = rows.select("ncodpers", "fecha_dato", "month_index").join(before, ["ncodpers", "month_index"], "left").withColumn(
+        "held", F.coalesce("held", nothing))
+    examples = known.where(F.col("month_index") < last).join(adds, ["ncodpers", "fecha_dato"])
+    model, learnt = fit_next_product(examples)
+    customers = known.where(F.col("month_index") == last)
+    if model is None:
+        scored = customers.withColumn("p", F.array(*[F.lit(1.0) for _ in learnt]).cast("array<double>"))
+    else:
+        scored = model.transform(holding_features(customers)).withColumn("p", vector_to_array("probability"))
+    every = F.array(*[F.get("p", F.lit(learnt.index(i))) if i in learnt else F.lit(0.0) for i in range(len(PRODUCT_FLAGS))])
+    free = F.zip_with("every", "held", lambda p, h: F.when(h == 1, 0.0).otherwise(p))
+
+    def total(values: str) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda s, p: s + p)
+
+    scored = scored.select("ncodpers", "held", every.alias("every")).select("ncodpers", "every", free.alias("free"))
+    chosen = scored.select("ncodpers", F.when(total("free") > 0, F.col("free")).otherwise(F.col("every")).alias("p"))
+    whole = F.when(total("p") > 0, total("p")).otherwise(1.0)
+    return chosen.select("ncodpers", "p", whole.alias("whole")).select(
+        "ncodpers", F.transform("p", lambda p: p / F.col("whole")).alias("probabilities"))
+
+
+def least_cosines(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+    """Smallest cosine of each asked set of holdings to the known sets of every product, leaving out those
+    that only the asker's own fold has. Sets are numbers with a bit for each product held."""
+    if not len(asked) or not len(known):
+        return pd.DataFrame({"held": [], "fold": [], "compared_index": [], "least": []})
+    known = known.sort_values(["product_index", "only_fold"])
+    groups = known[["product_index", "only_fold"]].to_numpy()
+    starts = np.flatnonzero(np.r_[True, (groups[1:] != groups[:-1]).any(axis=1)])
+    sets, (product, only_fold) = known["held"].to_numpy(np.int64), groups[starts].T
+    sizes, parts = np.bitwise_count(sets).astype(float), []
+    for held, folds in asked.groupby("held")["fold"]:
+        cosine = np.bitwise_count(sets & held) / np.sqrt(np.maximum(sizes * int(held).bit_count(), 1))
+        least = np.minimum.reduceat(cosine, starts)
+        for fold in folds:
+            other = only_fold != fold
+            parts.append(pd.DataFrame({"held": held, "fold": fold, "compared_index": product[other], "least": least[other]}))
+    return pd.concat(parts).groupby(["held", "fold", "compared_index"], as_index=False).min()
+
+
+def added_product_similarity(spark: SparkSession, root: str, folds: int = 10, block: int = 4096, tile: int = 65536) -> DataFrame:
+    """Cosine similarity of each addition's holdings one month earlier to those of the additions of every
+    product, made by customers of other folds: the mean and the smallest.
+
+    The mean follows from one summed unit vector per product and fold. For the smallest, only different
+    sets of holdings matter, however many customers have them; blocks of these meet in tasks of their own.
+    """
+    n_products = len(PRODUCT_FLAGS)
+    additions = next_product_training_set(spark, root, lags=1)
+    bits = F.lit(0)
+    for i in range(n_products):
+        bits = bits + F.when(F.get("lag_1", F.lit(i)) == 1, F.lit(1 << i)).otherwise(F.lit(0))
+    path = run_folder(spark, "added_product_similarity")
+    additions.select("ncodpers", "fecha_dato", "product_index", bits.alias("held"), F.pmod(
+        seeded_hash("ncodpers", 42), F.lit(folds)).cast("int").alias("fold")).write.parquet(path)
+    additions = spark.read.parquet(path)
+
+    length = F.sqrt(F.greatest(F.bit_count("held"), F.lit(1)))
+    has = [F.col("held").bitwiseAND(F.lit(1 << i)) != 0 for i in range(n_products)]
+    sums = np.zeros((n_products, folds, n_products + 1))  # of unit vectors, and how many there are
+    for r in additions.groupBy("product_index", "fold").agg(
+            *[F.sum(F.when(h, 1 / length).otherwise(0.0)) for h in has], F.count(F.lit(1))).collect():
+        sums[r[0], r[1]] = r[2:]
+    others = sums.sum(axis=1, keepdims=True) - sums
+    compared = spark.createDataFrame(
+        [(fold, c, others[c, fold, :-1].tolist(), int(others[c, fold, -1])) for fold in range(folds) for c in range(n_products)],
+        "fold int, compared_index int, total array<double>, n long")
+
+    def dealt(rows: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
+        return rows.withColumn(own, F.pmod(F.xxhash64("held"), F.lit(parts)).cast("int")).withColumn(
+            other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))).groupBy("block", "tile")
+
+    sets = additions.groupBy("product_index", "held").agg(F.min("fold").alias("lo"), F.max("fold").alias("hi")).select(
+        "held", "product_index", F.when(F.col("lo") == F.col("hi"), F.col("lo")).otherwise(-1).alias("only_fold"))
+    asked = additions.select("held", "fold").distinct()
+    blocks, tiles = -(-asked.count() // block) or 1, -(-sets.count() // tile) or 1
+    ship_package(spark)
+    least = dealt(asked, "block", blocks, "tile", tiles).cogroup(dealt(sets, "tile", tiles, "block", blocks)).applyInPandas(
+        least_cosines, "held int, fold int, compared_index int, least double")
+    least = least.groupBy("held", "fold", "compared_index").agg(F.min("least").alias("least")).groupBy("held", "fold").agg(
+        F.map_from_entries(F.collect_list(F.struct("compared_index", "least"))).alias("least"))
+
+    dot = F.lit(0.0)
+    for i, h in enumerate(has):
+        dot = dot + F.when(h, F.get("total", F.lit(i))).otherwise(0.0)
+    lines = additions.join(least, ["held", "fold"], "left").join(F.broadcast(compared), "fold")
+    return lines.select("ncodpers", "fecha_dato", "product_index", "compared_index",
+                        F.when(F.col("n") > 0, dot / length / F.col("n")).alias("mean_cos"),
+                        F.try_element_at("least", F.col("compared_index")).alias("min_cos"))

@@ -319,3 +319,70 @@ def review_svd_projection(spark: SparkSession, root: str, k: int = 160) -> DataF
     toks = review_clean_tokens(spark, root)
     feats = Pipeline(stages=text_features()).fit(toks).transform(toks).select("id", "features")
     return randomized_projection(spark, feats, "id", "features", k)
+
+
+# ---------------------------------------------------------------------------------------------
+# Blend of two sentiment models
+
+BLEND_WEIGHTS = {"p_logistic": 0.9, "p_bayes": 0.1}
+
+
+def fit_selected(known: DataFrame, train: DataFrame, learner, top: int, weigh_terms: bool):
+    """``learner`` on the ``top`` terms of ``train`` that go most with its sentiment. ``known`` gives the
+    vocabulary, and how rare its terms are if ``weigh_terms``."""
+    from pyspark.ml import Pipeline, PipelineModel
+    from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, UnivariateFeatureSelector
+
+    label = train.withColumn("label", F.col("sentiment").cast("double"))
+    counts = Pipeline(stages=[CountVectorizer(inputCol="tokens", outputCol="_present", minDF=2.0, vocabSize=ALL_TERMS, binary=True)]).fit(known)
+    select = UnivariateFeatureSelector(featuresCol="_present", labelCol="label", outputCol="_selected" if weigh_terms else "features")
+    select = select.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(top).fit(counts.transform(label))
+    stages = [*counts.stages, select]
+    if weigh_terms:
+        rarity = IDF(inputCol="_selected", outputCol="_weighted").fit(PipelineModel(stages=stages).transform(known))
+        stages += [rarity, Normalizer(inputCol="_weighted", outputCol="features")]
+    return PipelineModel(stages=[*stages, learner.fit(PipelineModel(stages=stages).transform(label))])
+
+
+def review_model_blend(spark: SparkSession, root: str, top: int = 5000, folder: str | None = None) -> DataFrame:
+    """Positive probability of held-out and test reviews from a logistic model, a calibrated naive Bayes
+    model, and their blend.
+
+    A fifth of the labelled reviews is held out. Terms are selected on the others, and the Bayes model is
+    calibrated on a fifth of those that it does not learn from. Writes to ``folder`` (or a new folder of this
+    run) the held-out AUC of all three as ``report``, and the test reviews' sentiment as CSV.
+    """
+    from pyspark.ml.classification import LogisticRegression, NaiveBayes
+
+    from quarry.functions.codes import seeded_hash
+    from quarry.operators.evaluation import calibrate
+    from quarry.session import run_folder
+
+    base = folder or run_folder(spark, "review_model_blend")
+    labelled_reviews(spark, root).withColumn("_h", seeded_hash("id", 42)).write.mode("overwrite").parquet(f"{base}/tokens")
+    reviews = spark.read.parquet(f"{base}/tokens")
+    labelled = reviews.where((F.col("subset") == "train") & F.col("sentiment").isNotNull())
+    train, held = labelled.where("_h % 5 <> 0"), labelled.where("_h % 5 = 0")
+    target = held.unionByName(reviews.where("subset = 'test'").withColumn("sentiment", F.lit(None).cast("int")))
+
+    learnt, checked = train.where("_h % 25 >= 5"), train.where("_h % 25 < 5")
+    if min(part.select("sentiment").distinct().count() for part in (learnt, checked)) < 2:
+        share = train.agg(F.avg("sentiment")).first()[0]
+        scored = target.select("id", "sentiment", *[F.lit(0.5 if share is None else share).alias(p) for p in BLEND_WEIGHTS])
+    else:
+        logistic = fit_selected(reviews, train, LogisticRegression(regParam=0.01, maxIter=100), top, True)
+        bayes = fit_selected(reviews, learnt, NaiveBayes(modelType="multinomial"), top, False)
+        curve = calibrate(positive_probability(bayes, checked).join(checked.select("id", "sentiment"), "id"), "p_positive", "sentiment")
+        second = curve.transform(positive_probability(bayes, target)).select("id", F.col("p_positive_calibrated").alias("p_bayes"))
+        first = positive_probability(logistic, target).withColumnRenamed("p_positive", "p_logistic")
+        scored = target.select("id", "sentiment").join(first, "id").join(second, "id")
+    blend = sum((F.col(p) * w for p, w in BLEND_WEIGHTS.items()), F.lit(0.0))
+    scored.withColumn("p_blend", blend).write.mode("overwrite").parquet(f"{base}/scores")
+    scored = spark.read.parquet(f"{base}/scores")
+
+    models = F.explode(F.array(*[F.struct(F.lit(c).alias("model"), F.col(c).alias("p")) for c in (*BLEND_WEIGHTS, "p_blend")]))
+    report = roc_auc(scored.where("sentiment is not null").select("sentiment", models.alias("m")).select("sentiment", "m.*"), "sentiment", "p", ["model"])
+    report.write.mode("overwrite").option("header", True).csv(f"{base}/report")
+    scored.where("sentiment is null").select("id", F.col("p_blend").alias("sentiment")).write.mode(
+        "overwrite").option("header", True).option("quote", "").csv(f"{base}/submission")
+    return scored

@@ -205,15 +205,16 @@ LEVEL_KEYS = {"store_level": ["store"], "store_dow_level": ["store", "day_of_wee
               "store_promo_level": ["store", "promo"], "store_dow_promo_level": ["store", "day_of_week", "promo"]}
 
 
-def forecast_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Deduplicated store days of known stores with calendar parts, holiday codes and store fields."""
+def forecast_rows(spark: SparkSession, root: str, how: str = "inner") -> DataFrame:
+    """Deduplicated store days with calendar parts, holiday codes and store fields. Days of unknown stores
+    are left out, or kept with NULL indicators by ``how="left"``."""
     days = store_days(spark, root)
     stores = read_table(spark, root, "stores")
     holiday = F.coalesce(F.element_at(F.create_map(*[x for k, v in HOLIDAY_CODES.items()
                                                       for x in (F.lit(k), F.lit(v))]), F.col("state_holiday")), F.lit(0))
     fills = [F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in
              ("competition_distance", "competition_open_since_year", "promo2", "promo2_since_year")]
-    return days.join(stores, "store").select(
+    return days.join(stores, "store", how).select(
         "store", "sale_date", "row_id", "sales", "open", "day_of_week", "promo", "school_holiday",
         holiday.alias("holiday"), F.year("sale_date").alias("year"), F.month("sale_date").alias("month"),
         F.dayofmonth("sale_date").alias("day"), F.weekofyear("sale_date").alias("week"), *fills,
@@ -237,31 +238,36 @@ def with_levels(df: DataFrame, levels: dict[str, DataFrame]) -> DataFrame:
                       *[F.coalesce(F.col(n), base, F.lit(0.0)).alias(n) for n in LEVEL_KEYS])
 
 
-def fit_forecast(train: DataFrame, seed: int = 3, rounds: int = 40, depth: int = 5):
-    """Boosted trees on the residual of log1p(sales) over its (store, weekday, promo) mean, on
-    open days with positive sales; the mean levels are fitted on the same rows. Returns the
-    pipeline model and the level tables."""
+def fit_forecast(train: DataFrame, seed: int = 3):
+    """The pipeline model and the level tables, both fitted on open days with positive sales."""
+    rows = train.where((F.col("open") == 1) & (F.col("sales") > 0))
+    levels = level_tables(rows)
+    return fit_deviation(with_levels(rows, levels), seed), levels
+
+
+def fit_deviation(data: DataFrame, seed: int, rounds: int = 40, depth: int = 5):
+    """Boosted trees on the residual of log1p(sales) over its (store, weekday, promo) mean."""
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import GBTRegressor
 
-    rows = train.where((F.col("open") == 1) & (F.col("sales") > 0))
-    levels = level_tables(rows)
-    data = with_levels(rows, levels).withColumn(
-        "_y", F.log1p(F.col("sales").cast("double")) - F.col("store_dow_promo_level"))
+    data = data.withColumn("_y", F.log1p(F.col("sales").cast("double")) - F.col("store_dow_promo_level"))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features", handleInvalid="keep"),
         GBTRegressor(labelCol="_y", featuresCol="features", maxIter=rounds, maxDepth=depth, stepSize=0.1,
                      seed=seed, subsamplingRate=0.8, minInstancesPerNode=20)])
-    return pipeline.fit(data), levels
+    return pipeline.fit(data)
+
+
+def forecast_sales() -> Column:
+    """Sales from the forecast deviation: 0 on closed days."""
+    log_sales = F.col("store_dow_promo_level") + F.col("prediction")
+    return F.when(F.col("open") == 0, F.lit(0.0)).otherwise(F.greatest(F.expm1(log_sales) * F.lit(SCALE), F.lit(0.0)))
 
 
 def predict_sales(model, levels: dict[str, DataFrame], rows: DataFrame, keep: list[str]) -> DataFrame:
     """Forecast sales (0 on closed days), keeping ``keep`` columns."""
-    scored = model.transform(with_levels(rows, levels))
-    log_sales = F.col("store_dow_promo_level") + F.col("prediction")
-    sales = F.when(F.col("open") == 0, F.lit(0.0)).otherwise(F.greatest(F.expm1(log_sales) * F.lit(SCALE), F.lit(0.0)))
-    return scored.select(*keep, sales.cast("double").alias("prediction"))
+    return model.transform(with_levels(rows, levels)).select(*keep, forecast_sales().alias("prediction"))
 
 
 def save_forecaster(model, levels: dict[str, DataFrame], path: str) -> None:
@@ -309,3 +315,46 @@ def forecast_backtest(spark: SparkSession, root: str, eval_days: int = 42) -> Da
     ours = rmspe(scored, "sales", "prediction").withColumnRenamed("rmspe", "model_rmspe")
     base = rmspe(scored, "sales", "baseline").select(F.col("rmspe").alias("baseline_rmspe"))
     return ours.select("n_rows", "model_rmspe", F.lit(base.first()["baseline_rmspe"]).alias("baseline_rmspe"))
+
+
+SEEDS = (1, 2, 3, 4, 5)
+
+
+def sales_seed_average(spark: SparkSession, root: str, eval_days: int = 42, folder: str | None = None) -> DataFrame:
+    """Forecasts of one boosted model under several seeds, and their mean, for the open days among the last
+    ``eval_days`` training dates and for all test days.
+
+    The former come from fits on earlier dates only, the latter from fits on all. Writes to ``folder`` (or a
+    new folder of this run) the error of each seed and of the mean as ``report``, and the test forecasts as CSV.
+    """
+    from quarry.session import run_folder
+
+    base = folder or run_folder(spark, "sales_seed_average")
+    forecast_rows(spark, root, "left").fillna(0, [c for c in FORECAST_FEATURES if "level" not in c]).write.mode("overwrite").parquet(f"{base}/days")
+    days = spark.read.parquet(f"{base}/days")
+    known = days.where("sales is not null")
+    dates = known.select("sale_date").distinct().orderBy(F.desc("sale_date")).limit(eval_days)
+    recent = F.col("sale_date") >= F.lit(dates.agg(F.min("sale_date")).first()[0])
+
+    def forecasts(train: DataFrame, target: DataFrame, name: str) -> DataFrame:
+        train = train.where("open = 1 and sales > 0")
+        if train.isEmpty():
+            return target.select("store", "sale_date", "row_id", "sales", F.array(*[F.lit(0.0) for _ in SEEDS]).alias("forecasts"))
+        levels = level_tables(train)
+        with_levels(train, levels).write.mode("overwrite").parquet(f"{base}/{name}")
+        data, scored = spark.read.parquet(f"{base}/{name}"), with_levels(target, levels)
+        for seed in SEEDS:
+            scored = fit_deviation(data, seed, rounds=25).transform(scored).withColumn(f"_f{seed}", forecast_sales()).drop("features", "prediction")
+        return scored.select("store", "sale_date", "row_id", "sales", F.array(*[f"_f{seed}" for seed in SEEDS]).alias("forecasts"))
+
+    out = forecasts(known.where(~recent), known.where(recent & (F.col("open") == 1)), "earlier_days").unionByName(
+        forecasts(known, days.where("sales is null and row_id is not null"), "known_days"))
+    mean = F.aggregate("forecasts", F.lit(0.0), lambda a, b: a + b) / len(SEEDS)
+    out.withColumn("forecast", mean).write.mode("overwrite").parquet(f"{base}/forecasts")
+    out = spark.read.parquet(f"{base}/forecasts")
+    each = [F.struct(F.lit(f"seed {seed}").alias("model"), F.get("forecasts", F.lit(i)).alias("p")) for i, seed in enumerate(SEEDS)]
+    each = F.explode(F.array(*each, F.struct(F.lit("mean").alias("model"), F.col("forecast").alias("p"))))
+    rmspe(out.where("sales is not null").select("sales", each.alias("m")).select("sales", "m.*"), "sales", "p", ["model"]).write.mode(
+        "overwrite").option("header", True).csv(f"{base}/report")
+    out.where("sales is null").select("row_id", "forecast").write.mode("overwrite").option("header", True).csv(f"{base}/submission")
+    return out

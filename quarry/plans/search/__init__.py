@@ -128,3 +128,93 @@ def relevance_classifier(spark: SparkSession, root: str, folder: str | None = No
     out = predict_relevance(model, pairs.where(F.col("median_relevance").isNull()))
     out.write.mode("overwrite").option("header", True).csv(folder or run_folder(spark, "relevance_classifier"))
     return out
+
+
+# ---------------------------------------------------------------------------------------------
+# Blend of two text classifiers
+
+HASHED_TERMS = 1 << 17
+
+
+def pair_terms() -> Column:
+    """What a pair says, as strings: its words by field, the query's words that the title or the description
+    holds, the query itself, and how much of it is found."""
+    q, t, d = word_set("query"), word_set("product_title"), word_set(F.coalesce("product_description", F.lit("")))
+
+    def marked(name: str, words: Column) -> Column:
+        return F.transform(words, lambda w: F.concat(F.lit(f"{name}="), w))
+
+    found = [(name, F.size(F.array_intersect(q, field))) for name, field in (("title", t), ("description", d))]
+    counts = [F.concat(F.lit(f"{name} misses="), (F.size(q) - n).cast("string")) for name, n in found]
+    counts += [F.concat(F.lit(f"{name} finds="), n.cast("string")) for name, n in found]
+    return F.concat(marked("query", q), marked("title", t), marked("description", d), marked("shared", F.array_intersect(q, t)),
+                    F.array(F.concat(F.lit("search="), F.lower(F.trim("query"))), *counts))
+
+
+def fit_rating(judged: DataFrame, kind: str):
+    """``logistic`` or ``bayes`` on the terms of judged pairs; None without any."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression, NaiveBayes
+    from pyspark.ml.feature import HashingTF
+
+    if judged.isEmpty():
+        return None
+    learner = NaiveBayes(modelType="multinomial") if kind == "bayes" else LogisticRegression(
+        family="multinomial", regParam=0.003, standardization=False, maxIter=100)
+    rows = judged.select("terms", (F.col("median_relevance") - 1).cast("double").alias("label"))
+    return Pipeline(stages=[HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True), learner]).fit(rows)
+
+
+def expected_rating(model, pairs: DataFrame, name: str) -> DataFrame:
+    """``pairs`` with the mean of the ratings 1 to 4 under the model's probabilities."""
+    from pyspark.ml.functions import vector_to_array
+
+    if model is None:
+        return pairs.withColumn(name, F.lit(1.0))
+    mean = F.aggregate(F.transform(vector_to_array("probability"), lambda p, i: p * (i + 1)), F.lit(0.0), lambda a, b: a + b)
+    return model.transform(pairs).select(*pairs.columns, F.least(F.greatest(mean, F.lit(1.0)), F.lit(float(MAX_RATING))).alias(name))
+
+
+def rounded_rating(rating: Column) -> Column:
+    return F.floor(rating + 0.5).cast("int")
+
+
+def relevance_blend_kappa(spark: SparkSession, root: str, steps: int = 10, folder: str | None = None) -> DataFrame:
+    """Ratings of held-out and unjudged pairs from two text classifiers and their weighted mean.
+
+    A fifth of the judged pairs is held out. The weight is the one with the best kappa on a fifth of the
+    others, scored by classifiers that do not know it. Writes to ``folder`` (or a new folder of this run) the
+    held-out kappa of both classifiers and the blend as ``report``, and the unjudged pairs' ratings as CSV.
+    """
+    from quarry.functions.codes import seeded_hash
+    from quarry.session import run_folder
+
+    base = folder or run_folder(spark, "relevance_blend_kappa")
+    pairs = read_table(spark, root, "search_pairs").select("id", "median_relevance", pair_terms().alias("terms"), seeded_hash("id", 42).alias("_h"))
+    pairs.write.mode("overwrite").parquet(f"{base}/terms")
+    pairs = spark.read.parquet(f"{base}/terms")
+    train = pairs.where("median_relevance is not null and _h % 5 <> 0")
+
+    def scored(judged: DataFrame, target: DataFrame) -> DataFrame:
+        first = expected_rating(fit_rating(judged, "logistic"), target, "score_1")
+        return expected_rating(fit_rating(judged, "bayes"), first, "score_2")
+
+    def blended(weight: float) -> Column:
+        return F.col("score_1") * weight + F.col("score_2") * (1 - weight)
+
+    def kappas(rows: DataFrame, ratings: dict[str, Column]) -> DataFrame:
+        each = F.explode(F.array(*[F.struct(F.lit(k).alias("rating"), rounded_rating(r).alias("value")) for k, r in ratings.items()]))
+        return quadratic_kappa(rows.select("median_relevance", each.alias("r")).select("median_relevance", "r.*"), "median_relevance", "value", ["rating"])
+
+    weights = {str(i): i / steps for i in range(steps + 1)}
+    tried = kappas(scored(train.where("_h % 25 >= 5"), train.where("_h % 25 < 5")), {k: blended(w) for k, w in weights.items()}).collect()
+    best = max(((r["kappa"], weights[r["rating"]]) for r in tried if r["kappa"] is not None), default=(None, 0.5))[1]
+
+    out = scored(train, pairs.where("median_relevance is null or _h % 5 = 0")).withColumn("blend", blended(best))
+    out.select("id", "median_relevance", "score_1", "score_2", "blend", rounded_rating(F.col("blend")).alias("prediction")).write.mode(
+        "overwrite").parquet(f"{base}/scores")
+    out = spark.read.parquet(f"{base}/scores")
+    kappas(out.where("median_relevance is not null"), {c: F.col(c) for c in ("score_1", "score_2", "blend")}).write.mode(
+        "overwrite").option("header", True).csv(f"{base}/report")
+    out.where("median_relevance is null").select("id", "prediction").write.mode("overwrite").option("header", True).csv(f"{base}/ratings")
+    return out

@@ -157,10 +157,15 @@ def score(model, prior: list[float], df: DataFrame, keep: list[str] = ("id",)) -
     return raw.withColumn("probs", normalised(smooth(F.col("probs"), prior, PRIOR_WEIGHT)))
 
 
+def with_split(data: DataFrame) -> DataFrame:
+    """``data`` with ``split``: ``train``, ``valid``, or ``test`` for unlabelled rows."""
+    split = inc.exact_holdout(data.where(F.col(LABEL).isNotNull()).select("id"), "id").select("id", "split")
+    return data.join(split, "id", "left").withColumn("split", F.coalesce("split", F.lit("test")))
+
+
 def holdout_parts(data: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Train and validation rows; no validation label is in the features of either."""
-    split = inc.exact_holdout(data.where(F.col(LABEL).isNotNull()).select("id"), "id")
-    parts = hide_labels(data.join(split, "id", "left"), F.col("split") == "valid")
+    parts = hide_labels(with_split(data), F.col("split") == "valid")
     return parts.where(F.col("split") == "train").drop("split"), parts.where(F.col("split") == "valid").drop("split")
 
 
@@ -426,3 +431,99 @@ def severity_calibration(spark: SparkSession, root: str, k: int = 5) -> DataFram
     mean = both.groupBy("id").agg(*[F.avg(f"q{c}").alias(f"m{c}") for c in range(N_CLASSES)])
     probs = normalised(F.array(*[F.greatest(F.col(f"m{c}"), F.lit(1e-6)) for c in range(N_CLASSES)]))
     return mean.select("id", *probability_columns(probs, N_CLASSES))
+
+
+# ---------------------------------------------------------------------------------------------
+# Votes, margins and stacking
+
+MEMBERS = ("logistic", "forest", "bayes")
+
+
+def severity_majority_vote(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted severity of validation and unlabelled incidents: the class that most of three classifiers
+    find likeliest, the lowest one on ties."""
+    from quarry.operators.evaluation import majority_vote
+
+    data, cols = model_input(spark, root)
+    parts = hide_labels(with_split(data), F.col("split") == "valid")
+    train, scored = parts.where("split = 'train'"), parts.where("split <> 'train'").select("id", *cols)
+    for kind in MEMBERS:
+        model, _ = fit_severity(train, cols, kind)
+        scored = model.transform(scored).select("id", *cols, *[c for c in scored.columns if c.startswith("vote_")],
+                                                F.col("prediction").cast("int").alias(f"vote_{kind}"))
+    votes = [F.col(f"vote_{kind}") for kind in MEMBERS]
+    return scored.select("id", F.array(*votes).alias("votes"), majority_vote(votes).alias("prediction"))
+
+
+# What the polynomial classifier combines: the incident's own severity type and the severities around it.
+COMBINED = ["severity_type_no", "location_no", "vol_mean", "n_event_types", "prev_mean_3", "next_mean_3", "prev_mean_10", "next_mean_10"]
+
+
+def fit_margin(train: DataFrame, cols: list[str], degree: int = 1):
+    """One linear separator for each class against the rest, on features scaled to [0, 1] by their range in
+    ``train``, or on their polynomial terms up to ``degree``."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LinearSVC, OneVsRest
+    from pyspark.ml.feature import MinMaxScaler, PolynomialExpansion, VectorAssembler
+
+    stages = [VectorAssembler(inputCols=cols, outputCol="_raw"), MinMaxScaler(inputCol="_raw", outputCol="_scaled"),
+              PolynomialExpansion(inputCol="_scaled", outputCol="features", degree=degree),
+              OneVsRest(classifier=LinearSVC(regParam=0.001, maxIter=60), labelCol="_y", featuresCol="features")]
+    return Pipeline(stages=stages).fit(train.withColumn("_y", F.col(LABEL).cast("double")))
+
+
+def severity_margin_model(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Severity of validation incidents by two maximum-margin classifiers, one linear in all features and one
+    in polynomial terms of a few. Their error rates are written as CSV to ``folder``, or a new folder of this run."""
+    base = folder or run_folder(spark, "severity_margin_model")
+    data, cols = model_input(spark, root)
+    train, valid = holdout_parts(data)
+    scored = valid
+    for name, chosen, degree in (("plain", cols, 1), ("polynomial", [c for c in COMBINED if c in cols], 3)):
+        model = fit_margin(train, chosen, degree)
+        scored = model.transform(scored).withColumn(name, F.col("prediction").cast("int")).select(*scored.columns, name)
+    scored.select("id", LABEL, "plain", "polynomial").write.mode("overwrite").parquet(f"{base}/predictions")
+    out = spark.read.parquet(f"{base}/predictions")
+    wrong = [F.avg((F.col(c) != F.col(LABEL)).cast("double")).alias(c) for c in ("plain", "polynomial")]
+    out.agg(*wrong).write.mode("overwrite").option("header", True).csv(f"{base}/error_rates")
+    return out
+
+
+def incident_stacking_model(spark: SparkSession, root: str, k: int = 5, folder: str | None = None) -> DataFrame:
+    """Class probabilities of validation and unlabelled incidents from a logistic model on the probabilities
+    of three others.
+
+    Each first-level model is fitted once without each fold of the training incidents. A training incident is
+    scored by the fit that does not know it, the others by the mean of all fits. Writes to ``folder`` (or a
+    new folder of this run) these probabilities as ``first_level``, the validation log loss of every model as
+    ``report``, and the probabilities of unlabelled incidents as CSV.
+    """
+    from quarry.functions.codes import seeded_hash
+
+    base = folder or run_folder(spark, "incident_stacking_model")
+    data, cols = model_input(spark, root)
+    data = with_split(data).withColumn("fold", F.when(F.col("split") == "train", (seeded_hash("id", 42) % k).cast("int")))
+    scores = None
+    for fold in range(k):
+        parts = hide_labels(data, (F.col("split") == "valid") | (F.col("fold") == fold))
+        train = parts.where((F.col("split") == "train") & (F.col("fold") != fold))
+        target = parts.where((F.col("split") != "train") | (F.col("fold") == fold))
+        for kind in MEMBERS:
+            model, prior = fit_severity(train, cols, kind, **({"trees": 60} if kind == "forest" else {}))
+            part = score(model, prior, target, ["id", "split", LABEL]).withColumn("model", F.lit(kind))
+            scores = part if scores is None else scores.unionByName(part)
+    means = [F.avg(F.get("probs", F.lit(c))) for c in range(N_CLASSES)]
+    scores.groupBy("id", "split", LABEL, "model").agg(F.array(*means).alias("probs")).write.mode("overwrite").parquet(f"{base}/first_level")
+    first = spark.read.parquet(f"{base}/first_level")
+
+    wide = first.groupBy("id", "split", LABEL).pivot("model", list(MEMBERS)).agg(F.first("probs"))
+    inputs = [f"{kind}_{c}" for kind in MEMBERS for c in range(N_CLASSES)]
+    wide = wide.select("id", "split", LABEL, *[F.log(F.get(kind, F.lit(c))).alias(f"{kind}_{c}") for kind in MEMBERS for c in range(N_CLASSES)])
+    stack, prior = fit_severity(wide.where("split = 'train'"), inputs, "logistic")
+    score(stack, prior, wide.where("split <> 'train'"), ["id", "split", LABEL]).write.mode("overwrite").parquet(f"{base}/stacked")
+    stacked = spark.read.parquet(f"{base}/stacked")
+    both = first.unionByName(stacked.withColumn("model", F.lit("stack"))).where("split = 'valid'")
+    mean_log_loss(both, "probs", LABEL, ["model"]).write.mode("overwrite").option("header", True).csv(f"{base}/report")
+    out = stacked.select("id", "split", *probability_columns(F.col("probs"), N_CLASSES))
+    out.where("split = 'test'").drop("split").write.mode("overwrite").option("header", True).csv(f"{base}/predictions")
+    return out

@@ -28,3 +28,15 @@ def test_quantiles_within_rank_tolerance(spark, data_dir, folder):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks, f"{col} of store {store} is not one of its values"
             assert min(abs(r - target) for r in ranks) <= slack
+
+
+def test_seed_average(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.01"
+    out = sales.sales_seed_average(spark, root, folder=scratch)
+    error = {r["model"]: float(r["rmspe"]) for r in spark.read.option("header", True).csv(f"{scratch}/report").collect()}
+    mean = error.pop("mean")
+    assert len(error) == 5 and mean <= sum(error.values()) / 5 + 1e-9
+    assert mean <= 1.05 * sales.sales_rmspe_baseline(spark, root).first()["rmspe"]
+    tests = sales.store_days(spark, root).where("sales is null and row_id is not null").count()
+    assert out.where("sales is null").count() == tests == spark.read.option("header", True).csv(f"{scratch}/submission").count()
+    assert out.where("exists(forecasts, f -> f is null or f < 0)").isEmpty()
