@@ -1,7 +1,9 @@
-"""Removal of lines that repeat an earlier line of the corpus, exactly or but for one word.
+"""Removal of lines that repeat an earlier line of the corpus, exactly or but for a few words.
 
 A line is a sequence of words parted by single spaces; its distance to another is the number of
-words to insert, delete or replace. Lines within one word of each other share a *deletion variant*:
+words to insert, delete or replace. One such edit is allowed, and in long lines one for every 20 words.
+
+Lines within one word of each other share a *deletion variant*:
 the same sequence once one word is left out of either. Variants are compared as hashed keys, so
 near lines meet in an equi-join, and one aggregate per key finds the earliest of them without
 listing pairs.
@@ -9,6 +11,11 @@ listing pairs.
 Emitting a variant per word of every line would multiply the corpus. Two lines one word apart also
 agree on the whole of their first or last half, so lines whose halves occur in no other line are
 set aside first; that test loses nothing, and leaves a few lines in a hundred.
+
+Where ``k`` > 1 edits are allowed, lines meet by runs of three words. An edit breaks at most three runs, so
+of any ``3k + 1`` runs of a line one occurs in each near line, and if both lines take their first ``3k + 1``
+runs in a common order, they have one of these in common. The order puts runs of many letters first,
+which few lines share. Pairs that meet are compared in full.
 """
 
 from __future__ import annotations
@@ -34,6 +41,18 @@ def _half_keys(line: Column, words: Column) -> Column:
     return F.array_distinct(F.array(*keys))
 
 
+def _run_keys(words: Column, edits: Column) -> Column:
+    """Keys of the line's first ``3 * edits + 1`` different runs of three words, those with most letters first."""
+    def key(all_words: Column, i: Column) -> Column:
+        run = [F.get(all_words, i), F.get(all_words, i + 1), F.get(all_words, i + 2)]
+        letters = F.least(F.lit(127), sum((F.length(w) for w in run), F.lit(0)))
+        return F.shiftleft((127 - letters).cast("long"), 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(*run), 8))
+
+    # an array of one binds the words, which would otherwise be split anew for every run
+    runs = F.transform(F.array(words), lambda w: F.transform(F.sequence(F.lit(0), F.size(w) - 3), lambda i: key(w, i)))
+    return F.slice(F.sort_array(F.array_distinct(F.get(runs, F.lit(0)))), 1, 3 * edits + 1)
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """One row per line, with the document's key and the line's number. Blank lines are left out."""
     lines = docs.select("_id", "_text_key", F.posexplode(F.split("_text", "\n")).alias("_at", "_line"))
@@ -97,32 +116,85 @@ def near_repeats(candidates: DataFrame) -> DataFrame:
     return pairs.where(_within_one_word(F.col("words"), F.col("earlier_words"))).select("position").distinct()
 
 
-def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 5) -> DataFrame:
+def _word_codes(words: Column, seed: int) -> Column:
+    """A string with one character for each word, drawn from a million by the word's hash."""
+    codes = F.transform(words, lambda w: F.lpad(F.hex(F.xxhash64(F.lit(seed), w).bitwiseAND(F.lit(0xFFFFF)) + 0x10000), 8, "0"))
+    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
+
+
+def near_long_repeats(candidates: DataFrame, words_per_edit: int) -> DataFrame:
+    """Positions of the lines of ``(position, _line)``, all different and long enough for two edits, that
+    have an earlier one within an edit for every ``words_per_edit`` words of the shorter line."""
+    words = F.col("words")
+    # each edit flips at most two bits of the words' parities, which tells most other lines apart
+    parities = F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(w).bitwiseAND(F.lit(63)).cast("int"))))
+    lines = stored(candidates.select("position", F.split("_line", " ").alias("words")).select(
+        "position", F.size(words).alias("n"), parities.alias("bits"), _word_codes(words, 1).alias("codes"),
+        _word_codes(words, 2).alias("other_codes"),
+        _run_keys(words, F.floor(F.size(words) / words_per_edit).cast("int")).alias("keys")), "long_lines")
+    members = lines.select(F.struct("position", "n", "bits").alias("line"), F.explode("keys").alias("key"))
+
+    def edits(a: str, b: str) -> Column:
+        return F.floor(F.least(F.col(f"{a}n"), F.col(f"{b}n")) / words_per_edit).cast("int")
+
+    may_be_near = (F.col("earlier.position") < F.col("line.position")) & (
+        F.abs(F.col("line.n") - F.col("earlier.n")) <= edits("line.", "earlier.")) & (
+        F.bit_count(F.col("line.bits").bitwiseXOR(F.col("earlier.bits"))) <= 2 * edits("line.", "earlier."))
+
+    def near(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.where(may_be_near).select("line.position", F.col("earlier.position").alias("earlier")).distinct()
+        texts = lines.drop("bits", "keys")
+        met = pairs.join(texts, "position").join(texts.select(*[F.col(c).alias(f"earlier_{c}") for c in texts.columns]),
+                                                 F.col("earlier") == F.col("earlier_position"))
+        same = [F.call_function("levenshtein", F.col(c), F.col(f"earlier_{c}"), edits("", "earlier_")) >= 0
+                for c in ("codes", "other_codes")]
+        return met.where(same[0] & same[1]).select("position").distinct()
+
+    # most lines of a large group are near its first; only the others are compared with every member
+    first = members.groupBy("key").agg(F.min("line").alias("earlier"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    found = stored(near(members.join(first, "key")), "near_first")
+    rest = members.join(found, F.col("line.position") == found["position"], "left_anti")
+    return found.union(near(rest.join(members.withColumnRenamed("line", "earlier"), "key")))
+
+
+def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 5,
+                 words_per_edit: int = 20) -> DataFrame:
     """``docs`` with each line kept only where it occurs first, plus ``lines`` and ``lines_kept``.
 
     A line goes if an earlier one, by id and line number, equals it, or if it has at least
-    ``min_words`` words and an earlier one is within one word of it (whether or not that one stays).
+    ``min_words`` words and an earlier one is near it (whether or not that one stays): within one word,
+    or within one for every ``words_per_edit`` (5 at least) words of the shorter line if that is more.
     Blank lines always stay. Null texts stay null with zero lines. Rows that repeat both id and text
     keep the same lines; a null id sorts first.
     """
+    if words_per_edit < 5:
+        raise ValueError("words_per_edit must be 5 at least")
     own = [c for c in docs.columns if c != text_col]
     keyed = docs.select(F.struct(*own).alias("_row") if own else F.lit(0).alias("_row"), F.col(id_col).alias("_id"),
                         F.col(text_col).alias("_text"), F.xxhash64(text_col).alias("_text_key"))
     lines = _lines(keyed)
     position = F.struct("_id", "_text_key", "_at")
     n = _words(F.col("_line"))
+    long = 2 * words_per_edit
+    runs = F.transform(_run_keys(F.split("_line", " "), F.floor(n / words_per_edit).cast("int")),
+                       lambda key: F.struct(F.lit(None).cast("boolean").alias("first"), key.alias("key")))
+    halves = _half_keys(F.col("_line"), n)
+    keys = F.when(n > long, runs).when(n == long, F.concat(halves, runs)).otherwise(halves)
     hashed = lines.select(position.alias("position"), F.xxhash64("_line").alias("h1"), F.xxhash64(F.lit(1), "_line").alias("h2"),
-                          F.when(n >= min_words, _half_keys(F.col("_line"), n)).alias("halves"))
-    first = stored(hashed.groupBy("h1", "h2").agg(F.min("position").alias("position"), F.first("halves").alias("halves")),
+                          F.when(n >= min_words, keys).alias("keys"))
+    first = stored(hashed.groupBy("h1", "h2").agg(F.min("position").alias("position"), F.first("keys").alias("keys")),
                    "first_lines")
 
-    halves = first.select("position", F.inline("halves"))
-    shared = halves.groupBy("first", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    near = halves.join(shared, ["first", "key"]).groupBy("position").agg(
+    # "first" is null for runs of a long line
+    held = first.select("position", F.inline("keys")).withColumn("key", F.xxhash64("first", "key"))
+    shared = held.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    near = held.join(shared, "key").groupBy("position").agg(
         F.bool_or("first").alias("after"), F.bool_or(~F.col("first")).alias("before"))
     candidates = stored(lines.select(position.alias("position"), "_line").join(near, "position").dropDuplicates(["position"]),
                         "near_lines")
-    dropped = near_repeats(candidates)
+    dropped = near_repeats(candidates.where("after is not null")).union(
+        near_long_repeats(candidates.where(n >= long), words_per_edit))
 
     kept = first.select("position").join(dropped, "position", "left_anti")
     kept = kept.groupBy(F.col("position._id").alias("_id"), F.col("position._text_key").alias("_text_key")).agg(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from quarry.llm.line_dedup import dedupe_lines
 
 
@@ -49,6 +51,35 @@ def test_same_lines_go_as_by_comparing_all_pairs(spark):
     assert found == plain(docs)
 
 
+def distance(a: list[str], b: list[str]) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+@pytest.mark.parametrize("words_per_edit", [20, 5])
+def test_long_lines_may_differ_in_more_words(spark, words_per_edit):
+    rng = random.Random(11)
+    words = [f"w{i}" for i in range(30)]
+    bases = [[rng.choice(words[: rng.choice([2, 30])]) for _ in range(2 * words_per_edit + rng.randrange(-1, 60))] for _ in range(8)]
+    lines = []
+    for _ in range(120):
+        line = list(rng.choice(bases))
+        for _ in range(rng.randrange(2 * len(line) // words_per_edit)):
+            at = rng.randrange(len(line))
+            line[at: at + rng.choice([0, 1, 1])] = [rng.choice(words)] * rng.choice([0, 1, 1])
+        lines.append(line)
+    expected = {i for i, a in enumerate(lines) if not any(
+        distance(a, b) <= max(1, min(len(a), len(b)) // words_per_edit) for b in lines[:i])}
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    kept = {r.doc_id for r in dedupe_lines(docs, words_per_edit=words_per_edit).where("lines_kept = 1").collect()}
+    assert 8 < len(expected) < 110
+    assert kept == expected
+
+
 def test_other_columns_null_ids_repeats_and_long_lines(spark):
     long_line = " ".join(f"w{i}" for i in range(5000))
     changed = long_line.replace("w2500 ", "other ")
