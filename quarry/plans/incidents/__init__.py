@@ -10,7 +10,7 @@ incident.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.codes import bucket_edges, bucket_floor, parse_code, round_half_even, seeded_hash
@@ -597,31 +597,80 @@ def metric_stability(spark: SparkSession, root: str, draws: int = 100) -> DataFr
     return split_stability(row_scores(spark, root), "id", "score", draws)
 
 
-def incident_code_values(spark: SparkSession, root: str, top: int) -> tuple[DataFrame, list[str]]:
-    """Labelled incidents with one column per log feature (summed volume) and per event type
-    (row count) among the ``top`` of each by single-feature AUC, 0 when absent, and y = severe."""
+def incident_code_cells(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Labelled incidents ``(id, y)`` with y = severe, and the cells ``(id, f, v)`` of all incidents: the
+    summed volume of each log feature and the row count of each event type that the incident has."""
     lab = labelled_incidents(spark, root).select("id", (F.col("fault_severity") > 0).cast("int").alias("y"))
     logs = _t(spark, root, "incident_logs").select("id", F.concat(F.lit("log_"), feature_no()).alias("f"),
                                                   F.coalesce("volume", F.lit(0)).alias("v"))
     events = _t(spark, root, "incident_events").select("id", F.concat(F.lit("event_"), event_no()).alias("f"),
                                                       F.lit(1).alias("v"))
-    cells = logs.unionByName(events).where(F.col("f").isNotNull()).groupBy("id", "f").agg(F.sum("v").alias("v"))
-    cells = cells.join(lab, "id")
-    n_pos, n_all = lab.agg(F.sum("y"), F.count(F.lit(1))).first()
-    present = cells.groupBy("f", F.col("v").alias("s")).agg(
-        F.count(F.when(F.col("y") == 1, 1)).alias("pos"), F.count(F.when(F.col("y") == 0, 1)).alias("neg"))
+    return lab, logs.unionByName(events).where(F.col("f").isNotNull()).groupBy("id", "f").agg(F.sum("v").alias("v"))
+
+
+def _label_counts() -> list[Column]:
+    return [F.count(F.when(F.col("y") == 1, 1)).alias("pos"), F.count(F.when(F.col("y") == 0, 1)).alias("neg")]
+
+
+def code_aucs(lab: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per feature and value ``(f, s, pos, neg)`` the labelled incidents that have it, and per feature
+    the flipped AUC ``(f, a)`` of its value, 0 when absent."""
+    present = cells.join(lab, "id").groupBy("f", F.col("v").alias("s")).agg(*_label_counts())
     seen = present.groupBy("f").agg(F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
-    absent = seen.select("f", F.lit(0).cast("long").alias("s"), (F.lit(int(n_pos or 0)) - F.col("_p")).alias("pos"),
-                         (F.lit(int(n_all - (n_pos or 0))) - F.col("_n")).alias("neg"))
+    absent = seen.crossJoin(F.broadcast(lab.agg(*_label_counts()))).select(
+        "f", F.lit(0).cast("long").alias("s"), (F.col("pos") - F.col("_p")).alias("pos"), (F.col("neg") - F.col("_n")).alias("neg"))
     counts = present.unionByName(absent).groupBy("f", "s").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     auc = auc_from_counts(counts, "s", by=["f"]).where(F.col("auc").isNotNull())
-    best = [r["f"] for r in auc.select("f", F.greatest("auc", 1 - F.col("auc")).alias("a"))
-            .orderBy(F.col("a").desc(), "f").limit(top).collect()]
+    return present, auc.select("f", F.greatest("auc", 1 - F.col("auc")).alias("a"))
+
+
+def incident_code_values(spark: SparkSession, root: str, top: int, ranked_on: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
+    """Labelled incidents with one column per feature among the ``top`` by single-feature AUC, 0 when
+    absent, and y = severe. The AUC is taken over the ids of ``ranked_on`` if given."""
+    lab, cells = incident_code_cells(spark, root)
+    _, auc = code_aucs(lab if ranked_on is None else lab.join(ranked_on.select("id"), "id", "left_semi"), cells)
+    best = [r["f"] for r in auc.orderBy(F.col("a").desc(), "f").limit(top).collect()]
     wide = cells.where(F.col("f").isin(best)).groupBy("id").pivot("f", best).agg(F.first("v"))
     table = lab.join(wide, "id", "left").fillna(0, best)
     return table, best
 
 
+def pair_difference_auc(lab: DataFrame, cells: DataFrame) -> DataFrame:
+    """``(combination, size, auc, best_member_auc)`` of the difference of every two features.
+
+    Only incidents with both features need a join. The others follow from the totals of each feature:
+    an incident counts at its value of either feature, and one with both is moved from there to the difference.
+    """
+    cells = cells.join(lab.select("id").distinct(), "id", "left_semi").cache()
+    present, single = code_aucs(lab, cells)
+    present, single = present.cache(), single.cache()
+    a, b = (single.select(F.col("f").alias(f), F.col("a").alias(f"auc_{f}")) for f in "ab")
+    pairs = a.crossJoin(b).where("a < b").cache()
+
+    def change(s: str, sign: int) -> Column:
+        return F.struct(F.expr(s).cast("long").alias("s"),
+                        (F.col("pos") * sign).alias("pos"), (F.col("neg") * sign).alias("neg"))
+
+    def changes(rows: DataFrame, *which: Column) -> DataFrame:
+        return rows.select("a", "b", F.explode(F.array(*which)).alias("c")).select("a", "b", "c.*")
+
+    both = cells.select("id", F.col("f").alias("a"), F.col("v").alias("va")).join(
+        cells.select("id", F.col("f").alias("b"), F.col("v").alias("vb")), "id").where("a < b").join(lab, "id")
+    both = both.groupBy("a", "b", "va", "vb").agg(*_label_counts())
+    counts = changes(pairs.crossJoin(F.broadcast(lab.agg(*_label_counts()))), change("0", 1)).union(
+        changes(pairs.join(present.withColumnRenamed("f", "a"), "a"), change("s", 1), change("0", -1))).union(
+        changes(pairs.join(present.withColumnRenamed("f", "b"), "b"), change("-s", 1), change("0", -1))).union(
+        changes(both, change("va - vb", 1), change("va", -1), change("-vb", -1), change("0", 1)))
+    counts = counts.groupBy("a", "b", "s").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")).where("pos > 0 or neg > 0")
+    # there are many pairs with few values each, so a pair is ranked in one task
+    below = F.coalesce(F.sum("neg").over(Window.partitionBy("a", "b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    wins = counts.withColumn("wins", F.col("pos") * (below + F.col("neg") * 0.5)).groupBy("a", "b").agg(
+        F.try_divide(F.sum("wins"), F.sum("pos") * F.sum("neg")).alias("auc"))
+    auc = wins.join(pairs, ["a", "b"])
+    return auc.select(F.concat_ws(" - ", "a", "b").alias("combination"), F.lit(2).alias("size"),
+                      F.greatest("auc", 1 - F.col("auc")).alias("auc"), F.greatest("auc_a", "auc_b").alias("best_member_auc"))
+
+
 def combination_auc(table: DataFrame, combos: list[tuple[str, ...]], label: str = "y") -> DataFrame:
     """Exact AUC of the left-fold difference a - b - c of each column combination."""
     entries = []
@@ -634,42 +683,37 @@ def combination_auc(table: DataFrame, combos: list[tuple[str, ...]], label: str
     return auc_from_counts(score_counts(long, label, "s", ["combo"]), "s", by=["combo"])
 
 
-def feature_interaction_gain(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
-    """Pairs and triples of the ``top`` single features whose difference separates severe from
-    other incidents better (by flipped AUC) than each member alone."""
+def feature_interaction_gain(spark: SparkSession, root: str, top: int | None = None, triples_of: int = 10) -> DataFrame:
+    """Pairs of all features (of the ``top`` single ones if given), and triples of the best ``triples_of``,
+    whose difference separates severe from other incidents better (by flipped AUC) than each member alone."""
     from itertools import combinations
 
-    table, best = incident_code_values(spark, root, top)
-    table = table.cache()
+    table, best = incident_code_values(spark, root, min(top or triples_of, triples_of))
+    lab, cells = incident_code_cells(spark, root)
+    if top is not None:
+        pool = best if top <= triples_of else incident_code_values(spark, root, top)[1]
+        cells = cells.where(F.col("f").isin(pool))
     singles = [(c,) for c in best]
-    pairs = list(combinations(best, 2))
-    triples = [(a, b, c) for a in best for b, c in combinations([x for x in best if x != a], 2)]
-    combos = singles + pairs + triples
-    auc = {r["combo"]: r["auc"] for r in combination_auc(table, combos).collect()}
-    flipped = {i: max(a, 1 - a) for i, a in auc.items() if a is not None}
-    single = {combos[i][0]: flipped.get(i) for i in range(len(singles))}
-    rows = []
-    for i, combo in enumerate(combos[len(singles):], start=len(singles)):
-        if i not in flipped:
-            continue
-        base = max(single.get(c) or 0.5 for c in combo)
-        rows.append((" - ".join(combo), len(combo), float(flipped[i]), float(base), float(flipped[i] - base)))
-    rows = [r for r in rows if r[4] > 0]
-    rows.sort(key=lambda r: (-r[4], r[0]))
-    return spark.createDataFrame(rows, "combination string, size int, auc double, best_member_auc double, gain double")
+    combos = singles + [(a, b, c) for a in best for b, c in combinations([x for x in best if x != a], 2)]
+    auc = {r["combo"]: r["auc"] for r in combination_auc(table, combos).collect()} if best else {}
+    flipped = {combos[i]: max(a, 1 - a) for i, a in auc.items() if a is not None}
+    triples = [(" - ".join(c), 3, float(a), float(max(flipped.get((x,), 0.5) for x in c))) for c, a in flipped.items() if len(c) == 3]
+    triples = spark.createDataFrame(triples, "combination string, size int, auc double, best_member_auc double")
+    found = pair_difference_auc(lab, cells).union(triples).withColumn("gain", F.col("auc") - F.col("best_member_auc"))
+    return found.where("gain > 0").orderBy(F.col("gain").desc(), "combination")
 
 
 def feature_subset_search(spark: SparkSession, root: str, top: int = 30, subsets: int = 8, size: int = 10,
                           max_overlap: float = 0.5, seed: int = 5) -> DataFrame:
-    """Random subsets of the ``top`` single features, each fitted as a small boosted model for
+    """Random subsets of the ``top`` single features of the train part, each fitted as a small boosted model for
     severe incidents on the holdout's train part and scored by validation AUC; subsets are ranked,
     and one is kept only if it shares at most ``max_overlap`` (Jaccard) with every better kept one."""
     import random
 
     from quarry.operators.models import class_probabilities, fit_classifier
 
-    table, best = incident_code_values(spark, root, top)
-    split = exact_holdout(table.select("id"), "id")
+    split = exact_holdout(incident_code_cells(spark, root)[0].select("id"), "id")
+    table, best = incident_code_values(spark, root, top, ranked_on=split.where("split = 'train'"))
     data = table.join(split, "id").cache()
     train, valid = data.where(F.col("split") == "train"), data.where(F.col("split") == "valid")
     rng = random.Random(seed)

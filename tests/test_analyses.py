@@ -59,6 +59,33 @@ def test_interaction_gain_matches_brute_force(spark, data_dir):
         assert np.isclose(max(auc, 1 - auc), row.auc)
 
 
+def test_pair_of_features_that_say_nothing_alone(spark):
+    rows = [(i, *v) for i, v in enumerate([(5, 4, 1), (3, 2, 1), (1, 0, 1), (4, 5, 0), (2, 3, 0), (0, 1, 0), (3, 3, 0), (0, 0, 1)])]
+    lab = spark.createDataFrame([(i, y) for i, _, _, y in rows], "id long, y int")
+    cells = spark.createDataFrame([(i, f, v) for i, p, q, _ in rows for f, v in (("p", p), ("q", q)) if v], "id long, f string, v long")
+    found = incidents.pair_difference_auc(lab, cells).collect()
+    auc = _pair_auc([p - q for _, p, q, _ in rows], [y for *_, y in rows])
+    assert [(r.combination, r.size) for r in found] == [("p - q", 2)]
+    assert np.isclose(found[0].auc, max(auc, 1 - auc)) and found[0].auc > found[0].best_member_auc + 0.2
+
+
+def test_interaction_gain_covers_pairs_outside_the_best_features(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    best = set(incidents.incident_code_values(spark, root, 10)[1])
+    pairs = incidents.feature_interaction_gain(spark, root).where("size = 2").collect()
+    assert any(not best & set(r.combination.split(" - ")) for r in pairs)
+
+
+def test_features_are_ranked_on_the_given_rows_only(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    lab, cells = incidents.incident_code_cells(spark, root)
+    train = incidents.exact_holdout(lab.select("id"), "id").where("split = 'train'")
+    table, best = incidents.incident_code_values(spark, root, 5, ranked_on=train)
+    _, auc = incidents.code_aucs(lab.join(train, "id"), cells)
+    assert best == [r.f for r in auc.orderBy(F.col("a").desc(), "f").limit(5).collect()]
+    assert table.count() == lab.count()
+
+
 def test_tuning_resumes_without_redoing_trials(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     data, cols = severity.model_input(spark, root)
