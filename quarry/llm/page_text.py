@@ -31,12 +31,17 @@ _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i
               "small span strike strong sub sup time tt u var wbr".split())
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 _ARTICLE = {"article", "main"}
+_CONTAINERS = {"body", "main", "article", "section", "div", "td", "th"}
 _OTHER_PARTS = {"nav", "footer", "aside", "form", "button", "dialog", "head"}
 # Words in a class, id or role that name a part which is not the article.
 _OTHER_NAMES = set("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
                    "disqus footer masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo "
                    "promotion related share sharing sidebar social sponsor sponsored subscribe toolbar widget complementary "
                    "contentinfo".split())
+# Names of a part that is never the article, however long it is.
+_COMMENTS = {"comment", "comments", "disqus", "disqus_thread"}
+# Wrappers in one another; each costs another pass over the page.
+_MOST_WRAPPERS = 50
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 
@@ -53,18 +58,32 @@ def _is_other_part(tag: str, attributes: str, in_article: bool) -> bool:
         or bool(_HIDDEN.search(attributes))
 
 
-def _lines(page: str) -> list[tuple[str, int, bool]]:
+def _may_wrap_text(tag: str, attributes: str) -> bool:
+    """Whether only a word in its names tells the part from the article, as in ``content has-sidebar``."""
+    names = {n.lower() for found in _NAMES.findall(attributes) for n in "".join(found).split()}
+    return tag not in _OTHER_PARTS and tag != "header" and not _HIDDEN.search(attributes) and names.isdisjoint(_COMMENTS)
+
+
+def _lines(page: str, wrappers: frozenset[int] = frozenset()) -> list[tuple[str, int, bool]]:
     """The page's lines in order: text, characters outside links, and whether an article holds it.
-    Parts that are not the article leave empty lines."""
+    Parts that are not the article leave empty lines. Elements that start at ``wrappers`` are no such
+    parts; one that holds most of the page's text is added to them."""
     lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
     free = articles = links = skipped = at = 0
     skip = ""
+    total, part = 0, -1
+    held: dict[int, int] = {}
+    opened, last = [("", -1)], ("", -2)
 
     def end_line() -> None:
-        nonlocal free
+        nonlocal free, last
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
+            # text goes on behind a part that stands inside its container
+            while opened[-1] == last and not lines[-1][0]:
+                lines.pop()
+            last = opened[-1]
             lines.append((text, free, articles > 0))
         parts.clear()
         free = 0
@@ -73,6 +92,10 @@ def _lines(page: str) -> list[tuple[str, int, bool]]:
         if not skip and mark.start() > at:
             parts.append(page[at: mark.start()])
             free += 0 if links else mark.start() - at
+        size = len(page[at: mark.start()].strip())
+        total += size
+        if skip and part >= 0:
+            held[part] = held.get(part, 0) + size
         at = mark.end()
         closing, tag, attributes = mark[2], (mark[3] or "").lower(), mark[4] or ""
         if not tag:
@@ -88,7 +111,10 @@ def _lines(page: str) -> list[tuple[str, int, bool]]:
                 continue
             else:
                 continue
-        if tag in _INLINE and not (attributes and _is_other_part(tag, attributes, articles > 0)):
+        other = not closing and mark.start() not in wrappers and _is_other_part(tag, attributes, articles > 0)
+        if tag == "article" and not articles and not _HIDDEN.search(attributes):
+            other = False
+        if tag in _INLINE and not other:
             if tag == "a":
                 links = 0 if closing else 1
             elif tag == "br":
@@ -96,10 +122,16 @@ def _lines(page: str) -> list[tuple[str, int, bool]]:
             continue
         end_line()
         links = 0
+        if tag in _CONTAINERS and not other:
+            if not closing:
+                opened.append((tag, at))
+            elif opened[-1][0] == tag:
+                opened.pop()
         if closing:
             articles -= tag in _ARTICLE and articles > 0
-        elif _is_other_part(tag, attributes, articles > 0):
+        elif other:
             skip, skipped = tag, 1
+            part = mark.start() if _may_wrap_text(tag, attributes) else -1
             lines += [("", 0, articles > 0)] * WINDOW
         elif tag in _ARTICLE:
             articles += 1
@@ -107,7 +139,9 @@ def _lines(page: str) -> list[tuple[str, int, bool]]:
         parts.append(page[at:])
         free += len(page) - at
     end_line()
-    return lines
+    total += len(page[at:].strip())
+    found = {start for start, size in held.items() if 2 * size > total}
+    return _lines(page, wrappers | found) if found and len(wrappers) < _MOST_WRAPPERS else lines
 
 
 def main_text(page: str | None) -> str:

@@ -18,6 +18,10 @@ PAGES = [
      "<p title='a > b'>More</p><!-- <p>no</p> --></main>", "Text\n\nMore"),
     (f"<nav><ul><li>Menu<article><p>{LONG}</p></article>", LONG),
     ("<p>Tiny</p>", "Tiny"), ("1 < 2 and plain", "1 < 2 and plain"), ("", ""), (None, ""), ("<script>never closed <p>x</p>", ""),
+    (f"<article class='post comments-open'><p>{LONG}</p></article><div id=comments><article class=comment>{LONG}</article></div>", LONG),
+    (f"<div class='content has-sidebar'><p>{LONG}</p><p>{LONG}</p><div class=sidebar>{LONG}</div></div>", f"{LONG}\n\n{LONG}"),
+    (f"<div><p>{LONG}</p></div><div id=comments><p>{LONG}</p><p>{LONG}</p></div>", LONG),
+    (f"<div><p>{LONG}</p><aside>{LONG}</aside><p>Short end.</p></div><aside>x</aside><div><p>Imprint</p></div>", f"{LONG}\n\nShort end."),
     ("<article></article>", ""), ("<p>a &nbsp;b &#65;</p>", "a b A"),
 ]
 
