@@ -48,8 +48,10 @@ class WordIds(dict):
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
         for at in range(0, len(texts), 128):
-            # lower-cases A-Z and splits at ASCII white space; the tokenizer does the rest
-            words = [t.encode("utf-8", "surrogatepass").lower().split() for t in texts[at: at + 128]]
+            # lower-cases A-Z and splits at ASCII white space; the tokenizer does the rest. Special tokens
+            # count in their exact case only, so words that may hold one keep theirs
+            coded = [t.encode("utf-8", "surrogatepass") for t in texts[at: at + 128]]
+            words = [[w if b"<|" in w else w.lower() for w in t.split()] if b"<|" in t else t.lower().split() for t in coded]
             if len(self) > CACHED_WORDS:
                 self.clear()
             # punctuation behind a letter or digit is a piece of its own, so most new words have known parts

@@ -23,6 +23,13 @@ def test_word_by_word_ids_equal_those_of_whole_texts():
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_special_tokens_count_in_their_exact_case_only():
+    whole, words = Tokenizer.from_file(TOKENIZER), WordIds(TOKENIZER)
+    texts = ["No mark: <|EndOfText|> X<|STARTOFTEXT|>Y", "A mark: <|endoftext|>Z"]
+    for text, ids in zip(texts, words.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_plan_places_every_piece_within_capacity(seed):
     rng = random.Random(seed)
