@@ -40,9 +40,11 @@ def unique_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of a benchmark text."""
-    found = decontamination.benchmark_overlaps(docs, read(spark, sf_dir, "benchmark"))
-    leaked = stored(found.select(F.col("id").alias("doc_id")).distinct(), "leaked")
-    return docs.join(leaked, "doc_id", "left_anti").select(COLUMNS)
+    # never null, and different for documents without an id
+    docs = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    found = decontamination.benchmark_overlaps(docs, read(spark, sf_dir, "benchmark"), id_col="_key")
+    leaked = stored(found.select(F.col("id").alias("_key")).distinct(), "leaked")
+    return docs.join(leaked, "_key", "left_anti").select(COLUMNS)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

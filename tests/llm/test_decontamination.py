@@ -47,3 +47,14 @@ def test_same_documents_as_by_comparing_all_windows(spark):
     assert {(r.id, r.item) for r in benchmark_overlaps(frame, bench).collect()} == expected
     assert len(expected) > 20
     assert benchmark_overlaps(frame, bench.limit(0)).count() == 0
+
+
+def test_documents_without_an_id_go_only_if_they_hold_a_passage(spark, scratch):
+    from corpus_pipeline import clean_of_benchmarks
+
+    passage = " ".join(f"word{i}" for i in range(30))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, f"Before. {passage} After."), (None, "Nothing of it."), (3, passage), (4, "Nor here.")]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    assert {r.text for r in clean_of_benchmarks(spark, docs, scratch).collect()} == {"Nothing of it.", "Nor here."}
