@@ -291,16 +291,14 @@ def review_word_vectors(spark: SparkSession, root: str, dims: int = 300, window:
                         seed: int = 1, iterations: int = 5, folder: str | None = None) -> DataFrame:
     """Unit-length word vectors trained with MLlib's skip-gram word2vec on all review sentences;
     the model is saved and the vectors read back from the saved copy."""
-    from pyspark.ml.feature import Word2Vec, Word2VecModel
+    from pyspark.ml.feature import Word2VecModel
     from pyspark.ml.functions import vector_to_array
 
+    from quarry.operators.text import word_vectors
     from quarry.session import run_folder
 
     sentences = review_sentences(spark, root).select("tokens")
-    longest = sentences.agg(F.max(F.size("tokens"))).first()[0] or 1
-    w2v = Word2Vec(numPartitions=spark.sparkContext.defaultParallelism, vectorSize=dims, windowSize=window, minCount=min_count, seed=seed, inputCol="tokens",
-                   outputCol="_v", maxSentenceLength=longest, maxIter=iterations)
-    model = w2v.fit(sentences)
+    model = word_vectors(sentences, "tokens", dims, min_count, window, seed, iterations)
     base = folder or run_folder(spark, "review_word_vectors")
     model.write().overwrite().save(f"{base}/model")
     vectors = Word2VecModel.load(f"{base}/model").getVectors()

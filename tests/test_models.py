@@ -252,3 +252,11 @@ def test_validation_quarantine(spark, data_dir):
         kept = spark.read.parquet(f"{folder}/{table}").count()
         assert kept <= bad
         assert kept > 0 or bad == 0
+
+
+def test_word_vectors_train_on_all_cores_and_whole_sentences(spark):
+    from quarry.operators.text import word_vectors
+
+    model = word_vectors(spark.createDataFrame([(["a", "b"] * 600,), (["b", "c"],)], "tokens array<string>"), size=4, min_count=1)
+    assert model.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert model.getMaxSentenceLength() == 1200
