@@ -12,14 +12,18 @@ Emitting a variant per word of every line would multiply the corpus. Two lines o
 agree on the whole of their first or last half, so lines whose halves occur in no other line are
 set aside first; that test loses nothing, and leaves a few lines in a hundred.
 
-Where ``k`` > 1 edits are allowed, lines meet by runs of three words. An edit breaks at most three runs, so
-of any ``3k + 1`` runs of a line one occurs in each near line, and if both lines take their first ``3k + 1``
-runs in a common order, they have one of these in common. The order puts runs of many letters first,
-which few lines share. Pairs that meet are compared in full.
+Where ``k`` > 1 edits are allowed, lines meet by segments, which end behind each word of seven letters or more.
+An edit changes at most two segments, so of any ``2k + 1`` segments of a line one occurs in each near line, and
+if both lines take their first ``2k + 1`` in a common order, they have one of these in common. The order puts
+long segments first, which few lines share. A line with too few segments also meets others of its kind by
+runs of three words, of which an edit changes three. Pairs that meet and are of similar length are compared
+in full.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,6 +57,17 @@ def _run_keys(words: Column, edits: Column) -> Column:
     return F.slice(F.sort_array(F.array_distinct(F.get(runs, F.lit(0)))), 1, 3 * edits + 1)
 
 
+def _long_keys(line: Column, words_per_edit: int) -> Column:
+    """Keys by which a line meets those within its number of edits: its longest different segments, and runs
+    where these are too few."""
+    edits = F.floor(_words(line) / words_per_edit).cast("int")
+    segments = F.transform(F.split(line, " (?<=[^ ]{7} )"), lambda s: F.shiftleft(
+        (127 - F.least(F.lit(127), F.length(s))).cast("long"), 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(s), 8)))
+    # an array of one binds the segments, which would otherwise be made anew for each use
+    return F.get(F.transform(F.array(F.sort_array(F.array_distinct(segments))), lambda s: F.when(
+        F.size(s) > 2 * edits, F.slice(s, 1, 2 * edits + 1)).otherwise(F.concat(s, _run_keys(F.split(line, " "), edits)))), F.lit(0))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """One row per line, with the document's key and the line's number. Blank lines are left out."""
     lines = docs.select("_id", "_text_key", F.posexplode(F.split("_text", "\n")).alias("_at", "_line"))
@@ -129,11 +144,12 @@ def near_long_repeats(candidates: DataFrame, words_per_edit: int) -> DataFrame:
     # each edit flips at most two bits of the words' parities, which tells most other lines apart
     parities = F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
         F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(w).bitwiseAND(F.lit(63)).cast("int"))))
-    lines = stored(candidates.select("position", F.split("_line", " ").alias("words")).select(
+    lines = stored(candidates.select("position", F.split("_line", " ").alias("words"), _long_keys(F.col("_line"), words_per_edit).alias("keys")).select(
         "position", F.size(words).alias("n"), parities.alias("bits"), _word_codes(words, 1).alias("codes"),
-        _word_codes(words, 2).alias("other_codes"),
-        _run_keys(words, F.floor(F.size(words) / words_per_edit).cast("int")).alias("keys")), "long_lines")
-    members = lines.select(F.struct("position", "n", "bits").alias("line"), F.explode("keys").alias("key"))
+        _word_codes(words, 2).alias("other_codes"), "keys"), "long_lines")
+    # near lines are of the same or of neighbouring sizes
+    size = F.floor(F.log("n") / (1.001 * math.log1p(1 / words_per_edit))).cast("int")
+    members = lines.select(F.struct("position", "n", "bits").alias("line"), size.alias("size"), F.explode("keys").alias("key"))
 
     def edits(a: str, b: str) -> Column:
         return F.floor(F.least(F.col(f"{a}n"), F.col(f"{b}n")) / words_per_edit).cast("int")
@@ -152,10 +168,11 @@ def near_long_repeats(candidates: DataFrame, words_per_edit: int) -> DataFrame:
         return met.where(same[0] & same[1]).select("position").distinct()
 
     # most lines of a large group are near its first; only the others are compared with every member
-    first = members.groupBy("key").agg(F.min("line").alias("earlier"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    found = stored(near(members.join(first, "key")), "near_first")
-    rest = members.join(found, F.col("line.position") == found["position"], "left_anti")
-    return found.union(near(rest.join(members.withColumnRenamed("line", "earlier"), "key")))
+    first = members.groupBy("key", "size").agg(F.min("line").alias("earlier"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    found = stored(near(members.join(first, ["key", "size"])), "near_first")
+    rest = members.join(found, F.col("line.position") == found["position"], "left_anti").select(
+        "line", "key", F.explode(F.array(*[F.col("size") + i for i in (-1, 0, 1)])).alias("size"))
+    return found.union(near(rest.join(members.withColumnRenamed("line", "earlier"), ["key", "size"])))
 
 
 def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 5,
@@ -177,16 +194,16 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     position = F.struct("_id", "_text_key", "_at")
     n = _words(F.col("_line"))
     long = 2 * words_per_edit
-    runs = F.transform(_run_keys(F.split("_line", " "), F.floor(n / words_per_edit).cast("int")),
-                       lambda key: F.struct(F.lit(None).cast("boolean").alias("first"), key.alias("key")))
+    segments = F.transform(_long_keys(F.col("_line"), words_per_edit),
+                           lambda key: F.struct(F.lit(None).cast("boolean").alias("first"), key.alias("key")))
     halves = _half_keys(F.col("_line"), n)
-    keys = F.when(n > long, runs).when(n == long, F.concat(halves, runs)).otherwise(halves)
+    keys = F.when(n > long, segments).when(n == long, F.concat(halves, segments)).otherwise(halves)
     hashed = lines.select(position.alias("position"), F.xxhash64("_line").alias("h1"), F.xxhash64(F.lit(1), "_line").alias("h2"),
                           F.when(n >= min_words, keys).alias("keys"))
     first = stored(hashed.groupBy("h1", "h2").agg(F.min("position").alias("position"), F.first("keys").alias("keys")),
                    "first_lines")
 
-    # "first" is null for runs of a long line
+    # "first" is null for segments of a long line
     held = first.select("position", F.inline("keys")).withColumn("key", F.xxhash64("first", "key"))
     shared = held.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     near = held.join(shared, "key").groupBy("position").agg(

@@ -63,7 +63,7 @@ def distance(a: list[str], b: list[str]) -> int:
 @pytest.mark.parametrize("words_per_edit", [20, 5])
 def test_long_lines_may_differ_in_more_words(spark, words_per_edit):
     rng = random.Random(11)
-    words = [f"w{i}" for i in range(30)]
+    words = [f"word{i}" * (1 + i % 3 // 2) for i in range(30)]
     bases = [[rng.choice(words[: rng.choice([2, 30])]) for _ in range(2 * words_per_edit + rng.randrange(-1, 60))] for _ in range(8)]
     lines = []
     for _ in range(120):
