@@ -32,7 +32,7 @@ from quarry.llm.common import read, stored
 
 def _words(line: Column) -> Column:
     """Number of words: one more than the spaces."""
-    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
 def _half_keys(line: Column, words: Column) -> Column:
@@ -57,10 +57,9 @@ def _run_keys(words: Column, edits: Column) -> Column:
     return F.slice(F.sort_array(F.array_distinct(F.get(runs, F.lit(0)))), 1, 3 * edits + 1)
 
 
-def _long_keys(line: Column, words_per_edit: int) -> Column:
+def _long_keys(line: Column, edits: Column) -> Column:
     """Keys by which a line meets those within its number of edits: its longest different segments, and runs
     where these are too few."""
-    edits = F.floor(_words(line) / words_per_edit).cast("int")
     segments = F.transform(F.split(line, " (?<=[^ ]{7} )"), lambda s: F.shiftleft(
         (127 - F.least(F.lit(127), F.length(s))).cast("long"), 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(s), 8)))
     # an array of one binds the segments, which would otherwise be made anew for each use
@@ -131,22 +130,38 @@ def near_repeats(candidates: DataFrame) -> DataFrame:
     return pairs.where(_within_one_word(F.col("words"), F.col("earlier_words"))).select("position").distinct()
 
 
-def _word_codes(words: Column, seed: int) -> Column:
-    """A string with one character for each word, drawn from a million by the word's hash."""
-    codes = F.transform(words, lambda w: F.lpad(F.hex(F.xxhash64(F.lit(seed), w).bitwiseAND(F.lit(0xFFFFF)) + 0x10000), 8, "0"))
+def _word_codes(hashes: Column, shift: int) -> Column:
+    """A string with one character for each word, drawn from a million by 20 bits of the word's hash."""
+    codes = F.transform(hashes, lambda h: F.substring(F.hex(
+        F.shiftrightunsigned(h, shift).bitwiseAND(F.lit(0xFFFFF)) + 0x100010000), 2, 8))
     return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
 
 
+def _maybe_in(rows: DataFrame, wanted: DataFrame, *columns: str, bits: int = 27) -> DataFrame:
+    """``rows`` without most of those whose ``columns`` are not in ``wanted``; no row that is in it gets lost.
+
+    Spares the shuffle of a join most of its rows. One of ``2 ** bits`` bits is set for each wanted row, 16 MB in
+    all however many there are, and broadcast in pieces of 4 KB.
+    """
+    place = F.xxhash64(*columns).bitwiseAND(F.lit((1 << bits) - 1))
+    piece, bit = F.shiftright(place, 15).alias("_piece"), place.bitwiseAND(F.lit(32767))
+    marks = wanted.select(piece, bit.alias("_bit")).groupBy("_piece").agg(F.bitmap_construct_agg("_bit").alias("_marks"))
+    byte = F.conv(F.hex(F.substring("_marks", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, (bit % 8).cast("int")) == 1
+    return rows.withColumn("_piece", piece).join(F.broadcast(marks), "_piece").where(is_set).drop("_piece", "_marks")
+
+
 def near_long_repeats(candidates: DataFrame, words_per_edit: int) -> DataFrame:
-    """Positions of the lines of ``(position, _line)``, all different and long enough for two edits, that
-    have an earlier one within an edit for every ``words_per_edit`` words of the shorter line."""
+    """Positions of the lines of ``(position, _line, keys)``, all different and long enough for two edits, that
+    have an earlier one within an edit for every ``words_per_edit`` words of the shorter line. Lines that near
+    share one of their ``keys``."""
     words = F.col("words")
     # each edit flips at most two bits of the words' parities, which tells most other lines apart
-    parities = F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(w).bitwiseAND(F.lit(63)).cast("int"))))
-    lines = stored(candidates.select("position", F.split("_line", " ").alias("words"), _long_keys(F.col("_line"), words_per_edit).alias("keys")).select(
-        "position", F.size(words).alias("n"), parities.alias("bits"), _word_codes(words, 1).alias("codes"),
-        _word_codes(words, 2).alias("other_codes"), "keys"), "long_lines")
+    parities = F.aggregate(words, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(h, 58).cast("int"))))
+    lines = stored(candidates.select("position", "keys", F.transform(F.split("_line", " "), lambda w: F.xxhash64(w)).alias("words")).select(
+        "position", F.size(words).alias("n"), parities.alias("bits"), _word_codes(words, 0).alias("codes"),
+        _word_codes(words, 20).alias("other_codes"), "keys"), "long_lines")
     # near lines are of the same or of neighbouring sizes
     size = F.floor(F.log("n") / (1.001 * math.log1p(1 / words_per_edit))).cast("int")
     members = lines.select(F.struct("position", "n", "bits").alias("line"), size.alias("size"), F.explode("keys").alias("key"))
@@ -192,9 +207,9 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                         F.col(text_col).alias("_text"), F.xxhash64(text_col).alias("_text_key"))
     lines = _lines(keyed)
     position = F.struct("_id", "_text_key", "_at")
-    n = _words(F.col("_line"))
-    long = 2 * words_per_edit
-    segments = F.transform(_long_keys(F.col("_line"), words_per_edit),
+    lines = lines.withColumn("_n", _words(F.col("_line")))
+    n, long = F.col("_n"), 2 * words_per_edit
+    segments = F.transform(_long_keys(F.col("_line"), F.floor(n / words_per_edit).cast("int")),
                            lambda key: F.struct(F.lit(None).cast("boolean").alias("first"), key.alias("key")))
     halves = _half_keys(F.col("_line"), n)
     keys = F.when(n > long, segments).when(n == long, F.concat(halves, segments)).otherwise(halves)
@@ -206,12 +221,13 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # "first" is null for segments of a long line
     held = first.select("position", F.inline("keys")).withColumn("key", F.xxhash64("first", "key"))
     shared = held.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    near = held.join(shared, "key").groupBy("position").agg(
-        F.bool_or("first").alias("after"), F.bool_or(~F.col("first")).alias("before"))
-    candidates = stored(lines.select(position.alias("position"), "_line").join(near, "position").dropDuplicates(["position"]),
-                        "near_lines")
+    near = stored(held.join(shared, "key").groupBy("position").agg(
+        F.bool_or("first").alias("after"), F.bool_or(~F.col("first")).alias("before"),
+        F.collect_list(F.when(F.col("first").isNull(), F.col("key"))).alias("keys")), "near_positions")
+    texts = _maybe_in(lines.select(position.alias("position"), "_line", "_n"), near, "position")
+    candidates = stored(texts.join(near, "position").dropDuplicates(["position"]), "near_lines")
     dropped = near_repeats(candidates.where("after is not null")).union(
-        near_long_repeats(candidates.where(n >= long), words_per_edit))
+        near_long_repeats(candidates.where((n >= long) & (F.size("keys") > 0)), words_per_edit))
 
     kept = first.select("position").join(dropped, "position", "left_anti")
     kept = kept.groupBy(F.col("position._id").alias("_id"), F.col("position._text_key").alias("_text_key")).agg(
