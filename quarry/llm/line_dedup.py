@@ -173,21 +173,25 @@ def near_long_repeats(candidates: DataFrame, words_per_edit: int) -> DataFrame:
         F.abs(F.col("line.n") - F.col("earlier.n")) <= edits("line.", "earlier.")) & (
         F.bit_count(F.col("line.bits").bitwiseXOR(F.col("earlier.bits"))) <= 2 * edits("line.", "earlier."))
 
-    def near(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.where(may_be_near).select("line.position", F.col("earlier.position").alias("earlier")).distinct()
-        texts = lines.drop("bits", "keys")
-        met = pairs.join(texts, "position").join(texts.select(*[F.col(c).alias(f"earlier_{c}") for c in texts.columns]),
-                                                 F.col("earlier") == F.col("earlier_position"))
-        same = [F.call_function("levenshtein", F.col(c), F.col(f"earlier_{c}"), edits("", "earlier_")) >= 0
-                for c in ("codes", "other_codes")]
-        return met.where(same[0] & same[1]).select("position").distinct()
+    def met(pairs: DataFrame) -> DataFrame:
+        return pairs.where(may_be_near).select("line.position", F.col("earlier.position").alias("earlier")).distinct()
+
+    def near(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+        # both sides are the same table, so its rows are dealt once
+        both = pairs.alias("pair").join(texts.alias("a"), F.col("pair.position") == F.col("a.position")).join(
+            texts.alias("b"), F.col("pair.earlier") == F.col("b.position"))
+        same = [F.call_function("levenshtein", F.col(f"a.{c}"), F.col(f"b.{c}"), edits("a.", "b.")) >= 0 for c in ("codes", "other_codes")]
+        return both.where(same[0] & same[1]).select("pair.position").distinct()
 
     # most lines of a large group are near its first; only the others are compared with every member
+    texts = lines.select("position", "n", "codes", "other_codes")
     first = members.groupBy("key", "size").agg(F.min("line").alias("earlier"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    found = stored(near(members.join(first, ["key", "size"])), "near_first")
+    found = stored(near(met(members.join(first, ["key", "size"])), texts), "near_first")
     rest = members.join(found, F.col("line.position") == found["position"], "left_anti").select(
         "line", "key", F.explode(F.array(*[F.col("size") + i for i in (-1, 0, 1)])).alias("size"))
-    return found.union(near(rest.join(members.withColumnRenamed("line", "earlier"), ["key", "size"])))
+    pairs = stored(met(rest.join(members.withColumnRenamed("line", "earlier"), ["key", "size"])), "line_pairs")
+    ends = pairs.select("position").union(pairs.select("earlier"))
+    return found.union(near(pairs, _maybe_in(texts, ends, "position")))
 
 
 def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 5,
@@ -215,16 +219,19 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     keys = F.when(n > long, segments).when(n == long, F.concat(halves, segments)).otherwise(halves)
     hashed = lines.select(position.alias("position"), F.xxhash64("_line").alias("h1"), F.xxhash64(F.lit(1), "_line").alias("h2"),
                           F.when(n >= min_words, keys).alias("keys"))
-    first = stored(hashed.groupBy("h1", "h2").agg(F.min("position").alias("position"), F.first("keys").alias("keys")),
-                   "first_lines")
+    first = hashed.groupBy("h1", "h2").agg(F.min("position").alias("position"), F.first("keys").alias("keys"))
+    first = stored(first.select("position", "keys", F.monotonically_increasing_id().alias("row")), "first_lines")
 
     # "first" is null for segments of a long line
-    held = first.select("position", F.inline("keys")).withColumn("key", F.xxhash64("first", "key"))
+    held = first.select("row", F.inline("keys")).withColumn("key", F.xxhash64("first", "key"))
     shared = held.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    near = stored(held.join(shared, "key").groupBy("position").agg(
+    near = held.join(shared, "key").groupBy("row").agg(
         F.bool_or("first").alias("after"), F.bool_or(~F.col("first")).alias("before"),
-        F.collect_list(F.when(F.col("first").isNull(), F.col("key"))).alias("keys")), "near_positions")
-    texts = _maybe_in(lines.select(position.alias("position"), "_line", "_n"), near, "position")
+        F.collect_list(F.when(F.col("first").isNull(), F.col("key"))).alias("keys"))
+    near = stored(near.join(first.select("row", "position"), "row").drop("row"), "near_positions")
+    # of the same type, so that the join's partitions serve to drop repeated rows
+    texts = lines.select(position.cast(near.schema["position"].dataType).alias("position"), "_line", "_n")
+    texts = _maybe_in(texts, near, "position")
     candidates = stored(texts.join(near, "position").dropDuplicates(["position"]), "near_lines")
     dropped = near_repeats(candidates.where("after is not null")).union(
         near_long_repeats(candidates.where((n >= long) & (F.size("keys") > 0)), words_per_edit))
