@@ -35,13 +35,20 @@ def _words(line: Column) -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
+# What a key's lowest two bits say it is made from.
+_LAST_HALF, _FIRST_HALF, _SEGMENT = 0, 1, 2
+
+
+def _marked(key: Column, kind: int) -> Column:
+    return key.bitwiseAND(F.lit(-4)).bitwiseOR(F.lit(kind))
+
+
 def _half_keys(line: Column, words: Column) -> Column:
     """Hashes of the first and last half, for a partner as long or one word shorter or longer."""
     keys = []
     for half in (F.floor(words / 2).cast("int"), F.floor((words - 1) / 2).cast("int")):
-        keys += [F.struct(F.lit(first).alias("first"), F.xxhash64(
-            half, F.call_function("substring_index", line, F.lit(" "), count)).alias("key"))
-            for first, count in ((True, half), (False, -half))]
+        keys += [_marked(F.xxhash64(half, F.call_function("substring_index", line, F.lit(" "), count)), kind)
+                 for kind, count in ((_FIRST_HALF, half), (_LAST_HALF, -half))]
     return F.array_distinct(F.array(*keys))
 
 
@@ -63,8 +70,9 @@ def _long_keys(line: Column, edits: Column) -> Column:
     segments = F.transform(F.split(line, " (?<=[^ ]{7} )"), lambda s: F.shiftleft(
         (127 - F.least(F.lit(127), F.length(s))).cast("long"), 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(s), 8)))
     # an array of one binds the segments, which would otherwise be made anew for each use
-    return F.get(F.transform(F.array(F.sort_array(F.array_distinct(segments))), lambda s: F.when(
+    keys = F.get(F.transform(F.array(F.sort_array(segments)), lambda s: F.when(
         F.size(s) > 2 * edits, F.slice(s, 1, 2 * edits + 1)).otherwise(F.concat(s, _run_keys(F.split(line, " "), edits)))), F.lit(0))
+    return F.array_distinct(F.transform(keys, lambda key: _marked(key, _SEGMENT)))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -131,10 +139,10 @@ def near_repeats(candidates: DataFrame) -> DataFrame:
 
 
 def _word_codes(hashes: Column, shift: int) -> Column:
-    """A string with one character for each word, drawn from a million by 20 bits of the word's hash."""
-    codes = F.transform(hashes, lambda h: F.substring(F.hex(
-        F.shiftrightunsigned(h, shift).bitwiseAND(F.lit(0xFFFFF)) + 0x100010000), 2, 8))
-    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
+    """A string with one character for each word, one of 51,200 by the word's hash. Two such strings with different
+    ``shift`` tell words apart but for one pair in two thousand million."""
+    codes = F.transform(hashes, lambda h: F.hex(F.shiftrightunsigned(h, shift) % 0xC800 + 0x1000))
+    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
 
 def _maybe_in(rows: DataFrame, wanted: DataFrame, *columns: str, bits: int = 27) -> DataFrame:
@@ -160,8 +168,8 @@ def near_long_repeats(candidates: DataFrame, words_per_edit: int) -> DataFrame:
     parities = F.aggregate(words, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(
         F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(h, 58).cast("int"))))
     lines = stored(candidates.select("position", "keys", F.transform(F.split("_line", " "), lambda w: F.xxhash64(w)).alias("words")).select(
-        "position", F.size(words).alias("n"), parities.alias("bits"), _word_codes(words, 0).alias("codes"),
-        _word_codes(words, 20).alias("other_codes"), "keys"), "long_lines")
+        "position", F.size(words).alias("n"), parities.alias("bits"), _word_codes(words, 34).alias("codes"),
+        _word_codes(words, 3).alias("other_codes"), "keys"), "long_lines")
     # near lines are of the same or of neighbouring sizes
     size = F.floor(F.log("n") / (1.001 * math.log1p(1 / words_per_edit))).cast("int")
     members = lines.select(F.struct("position", "n", "bits").alias("line"), size.alias("size"), F.explode("keys").alias("key"))
@@ -213,8 +221,7 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     position = F.struct("_id", "_text_key", "_at")
     lines = lines.withColumn("_n", _words(F.col("_line")))
     n, long = F.col("_n"), 2 * words_per_edit
-    segments = F.transform(_long_keys(F.col("_line"), F.floor(n / words_per_edit).cast("int")),
-                           lambda key: F.struct(F.lit(None).cast("boolean").alias("first"), key.alias("key")))
+    segments = _long_keys(F.col("_line"), F.floor(n / words_per_edit).cast("int"))
     halves = _half_keys(F.col("_line"), n)
     keys = F.when(n > long, segments).when(n == long, F.concat(halves, segments)).otherwise(halves)
     hashed = lines.select(position.alias("position"), F.xxhash64("_line").alias("h1"), F.xxhash64(F.lit(1), "_line").alias("h2"),
@@ -222,18 +229,18 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     first = hashed.groupBy("h1", "h2").agg(F.min("position").alias("position"), F.first("keys").alias("keys"))
     first = stored(first.select("position", "keys", F.monotonically_increasing_id().alias("row")), "first_lines")
 
-    # "first" is null for segments of a long line
-    held = first.select("row", F.inline("keys")).withColumn("key", F.xxhash64("first", "key"))
-    shared = held.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    near = held.join(shared, "key").groupBy("row").agg(
-        F.bool_or("first").alias("after"), F.bool_or(~F.col("first")).alias("before"),
-        F.collect_list(F.when(F.col("first").isNull(), F.col("key"))).alias("keys"))
+    held = first.select("row", F.explode("keys").alias("key"))
+    shared = stored(held.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "shared_keys")
+    kind = F.col("key").bitwiseAND(F.lit(3))
+    near = _maybe_in(held, shared, "key").join(shared, "key").groupBy("row").agg(
+        F.bool_or(kind == _FIRST_HALF).alias("after"), F.bool_or(kind == _LAST_HALF).alias("before"),
+        F.collect_list(F.when(kind == _SEGMENT, F.col("key"))).alias("keys"))
     near = stored(near.join(first.select("row", "position"), "row").drop("row"), "near_positions")
     # of the same type, so that the join's partitions serve to drop repeated rows
     texts = lines.select(position.cast(near.schema["position"].dataType).alias("position"), "_line", "_n")
     texts = _maybe_in(texts, near, "position")
     candidates = stored(texts.join(near, "position").dropDuplicates(["position"]), "near_lines")
-    dropped = near_repeats(candidates.where("after is not null")).union(
+    dropped = near_repeats(candidates.where("after or before")).union(
         near_long_repeats(candidates.where((n >= long) & (F.size("keys") > 0)), words_per_edit))
 
     kept = first.select("position").join(dropped, "position", "left_anti")
