@@ -86,7 +86,8 @@ class SeedIndex:
 
     @staticmethod
     def _verify(doc: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int] | None:
-        """The stretch covered by windows with few enough replaced words, item word 0 lying at ``shift``."""
+        """The longest stretch covered by windows with few enough replaced words, item word 0 lying at ``shift``; the
+        first of equally long ones."""
         start, end = max(0, shift), min(len(doc), shift + len(item))
         window = min(WINDOW, len(item))
         if end - start < window:
@@ -97,7 +98,11 @@ class SeedIndex:
         good = np.flatnonzero(total[window:] - total[:-window] >= window - allowed)
         if not len(good):
             return None
-        first, last = good[0], good[-1] + window
+        # windows that neither overlap nor touch belong to different stretches
+        gaps = np.flatnonzero(np.diff(good) > window)
+        firsts, lasts = good[np.append(0, gaps + 1)], good[np.append(gaps, len(good) - 1)] + window
+        longest = np.argmax(lasts - firsts)
+        first, last = firsts[longest], lasts[longest]
         return int(start + first), int(last - first), int(total[last] - total[first])
 
 

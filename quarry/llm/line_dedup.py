@@ -204,7 +204,8 @@ def near_long_repeats(candidates: DataFrame, words_per_edit: int) -> DataFrame:
 
 def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 5,
                  words_per_edit: int = 20) -> DataFrame:
-    """``docs`` with each line kept only where it occurs first, plus ``lines`` and ``lines_kept``.
+    """``docs`` with each line kept only where it occurs first, plus the numbers ``lines`` and ``lines_kept``, in place of
+    any columns of these names.
 
     A line goes if an earlier one, by id and line number, equals it, or if it has at least
     ``min_words`` words and an earlier one is near it (whether or not that one stays): within one word,
@@ -252,7 +253,8 @@ def dedupe_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     blank = F.filter(F.transform("_lines", lambda x, i: F.when(F.trim(x) == "", i)), lambda i: i.isNotNull())
     stay = F.sort_array(F.concat(F.coalesce("_kept", F.array().cast("array<int>")), blank))
     text = F.array_join(F.transform(stay, lambda i: F.get(F.col("_lines"), i)), "\n")
-    columns = [text.alias(c) if c == text_col else F.col("_row").getField(c).alias(c) for c in docs.columns]
+    columns = [text.alias(c) if c == text_col else F.col("_row").getField(c).alias(c) for c in docs.columns
+               if c not in ("lines", "lines_kept")]
     return joined.select(*columns, F.coalesce(F.size("_lines"), F.lit(0)).alias("lines"),
                          F.coalesce(F.size(stay), F.lit(0)).alias("lines_kept"))
 

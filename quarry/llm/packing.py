@@ -187,12 +187,14 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[tuple[in
 
 
 def pack(pieces: DataFrame, capacity: int = 4096, spread: int = 64) -> DataFrame:
-    """``pieces`` with ``sequence_id`` and ``offset``; needs the columns ``id``, ``piece`` and ``length``.
+    """``pieces`` with ``sequence_id`` and ``offset``, in place of any columns of these names; needs the columns ``id``,
+    ``piece`` and ``length``.
 
     Pieces of one length are interchangeable. They are ranked in ``spread`` groups each, so that a
     very common length is no single task's work. ``pieces`` must give the same rows when read twice.
     """
     spark = pieces.sparkSession
+    pieces = pieces.drop("sequence_id", "offset")
     columns = pieces.columns
     pieces = pieces.withColumn("_group", F.pmod(F.xxhash64(*columns), F.lit(spread)).cast("int"))
     groups = pieces.groupBy("length", "_group").agg(F.count(F.lit(1)).alias("n"))

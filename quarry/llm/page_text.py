@@ -40,8 +40,9 @@ _OTHER_NAMES = set("ad ads advert advertisement advertising banner breadcrumb br
                    "contentinfo".split())
 # Names of a part that is never the article, however long it is.
 _COMMENTS = {"comment", "comments", "disqus", "disqus_thread"}
-# Wrappers in one another; each costs another pass over the page.
-_MOST_WRAPPERS = 50
+# Of these only adverts and hidden ones are no text, whatever else their names say.
+_PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+_ADVERTS = set("ad ads advert advertisement advertising sponsor sponsored promo promotion".split())
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 
@@ -54,7 +55,8 @@ def _is_other_part(tag: str, attributes: str, in_article: bool) -> bool:
     if not attributes:
         return False
     names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
-    return not _OTHER_NAMES.isdisjoint(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())) \
+    others = _ADVERTS if tag in _PARAGRAPHS else _OTHER_NAMES
+    return not others.isdisjoint(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())) \
         or bool(_HIDDEN.search(attributes))
 
 
@@ -64,16 +66,42 @@ def _may_wrap_text(tag: str, attributes: str) -> bool:
     return tag not in _OTHER_PARTS and tag != "header" and not _HIDDEN.search(attributes) and names.isdisjoint(_COMMENTS)
 
 
-def _lines(page: str, wrappers: frozenset[int] = frozenset()) -> list[tuple[str, int, bool]]:
+def _wrappers(page: str) -> set[int]:
+    """Where elements start that hold most of the page's text, though a word in their names speaks against them."""
+    total = at = 0
+    opened: list[tuple[str, int, int]] = []
+    waiting: dict[str, int] = {}
+    sizes: list[tuple[int, int]] = []
+    for mark in _MARKUP.finditer(page):
+        total += len(page[at: mark.start()].strip())
+        at = mark.end()
+        tag, attributes = (mark[3] or "").lower(), mark[4] or ""
+        if not tag or tag in _EMPTY or attributes.endswith("/"):
+            continue
+        if not mark[2]:
+            named = attributes and _is_other_part(tag, attributes, True) and _may_wrap_text(tag, attributes)
+            opened.append((tag, mark.start() if named else -1, total))
+            waiting[tag] = waiting.get(tag, 0) + 1
+        elif waiting.get(tag):
+            # elements inside that nobody closed end here, too
+            last = ""
+            while last != tag:
+                last, start, before = opened.pop()
+                waiting[last] -= 1
+                sizes.append((start, total - before))
+    total += len(page[at:].strip())
+    sizes += [(start, total - before) for _, start, before in opened]
+    return {start for start, size in sizes if start >= 0 and 2 * size > total}
+
+
+def _lines(page: str) -> list[tuple[str, int, bool]]:
     """The page's lines in order: text, characters outside links, and whether an article holds it.
-    Parts that are not the article leave empty lines. Elements that start at ``wrappers`` are no such
-    parts; one that holds most of the page's text is added to them."""
+    Parts that are not the article leave empty lines, unless they hold most of the page's text."""
+    wrappers = _wrappers(page)
     lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
     free = articles = links = skipped = at = 0
     skip = ""
-    total, part = 0, -1
-    held: dict[int, int] = {}
     opened, last = [("", -1)], ("", -2)
 
     def end_line() -> None:
@@ -92,10 +120,6 @@ def _lines(page: str, wrappers: frozenset[int] = frozenset()) -> list[tuple[str,
         if not skip and mark.start() > at:
             parts.append(page[at: mark.start()])
             free += 0 if links else mark.start() - at
-        size = len(page[at: mark.start()].strip())
-        total += size
-        if skip and part >= 0:
-            held[part] = held.get(part, 0) + size
         at = mark.end()
         closing, tag, attributes = mark[2], (mark[3] or "").lower(), mark[4] or ""
         if not tag:
@@ -131,7 +155,6 @@ def _lines(page: str, wrappers: frozenset[int] = frozenset()) -> list[tuple[str,
             articles -= tag in _ARTICLE and articles > 0
         elif other:
             skip, skipped = tag, 1
-            part = mark.start() if _may_wrap_text(tag, attributes) else -1
             lines += [("", 0, articles > 0)] * WINDOW
         elif tag in _ARTICLE:
             articles += 1
@@ -139,15 +162,14 @@ def _lines(page: str, wrappers: frozenset[int] = frozenset()) -> list[tuple[str,
         parts.append(page[at:])
         free += len(page) - at
     end_line()
-    total += len(page[at:].strip())
-    found = {start for start, size in held.items() if 2 * size > total}
-    return _lines(page, wrappers | found) if found and len(wrappers) < _MOST_WRAPPERS else lines
+    return lines
 
 
 def main_text(page: str | None) -> str:
     """The article's blocks, joined by an empty line; white space in a block becomes one space."""
     lines = _lines(page or "")
-    if any(inside and text for text, _, inside in lines):
+    marked = any(inside and text for text, _, inside in lines)
+    if marked:
         # the page says where its article is, so each of its lines is worth a surge
         weights = [SURGE if inside and text else 0 for text, _, inside in lines]
     else:
@@ -157,7 +179,8 @@ def main_text(page: str | None) -> str:
     kept, inside = [], False
     for (text, *_), weight, window in zip(lines, weights, windows):
         inside = window > 0 if inside else weight > 0 and window >= level
-        if inside and text and weight:
+        # links lower a line's weight, but do not remove it from the middle of a text
+        if inside and text and (weight or not marked):
             kept.append(text)
     return "\n\n".join(kept)
 

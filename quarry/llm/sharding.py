@@ -57,7 +57,8 @@ def rebalanced(shard_of: list[int], slot_bytes: dict[int, int], shards: int) ->
 
 def assign_shards(rows: DataFrame, key: list[str], size: str, shards: int, slots: int = SLOTS,
                   map_path: str | None = None) -> DataFrame:
-    """``rows`` with ``shard`` (from 0) and ``place``, the row's number within its shard, without gaps.
+    """``rows`` with ``shard`` (from 0) and ``place``, the row's number within its shard, without gaps, in place of any
+    columns of these names.
 
     ``key`` columns choose the slot, null or not, so rows that repeat them share one. The versions of
     the map are written to ``map_path`` (version, slot, shard), or else to the session's shared folder.
@@ -79,10 +80,11 @@ def assign_shards(rows: DataFrame, key: list[str], size: str, shards: int, slots
     for slot, shard in enumerate(second):
         begins.append((slot, shard, start[shard]))
         start[shard] += counts.get(slot, 0)
-    begins = spark.createDataFrame(begins, "_slot int, shard int, _begin long")
+    begins = spark.createDataFrame(begins, "_slot int, _shard int, _begin long")
     in_slot = F.row_number().over(Window.partitionBy("_slot").orderBy(*columns)) - 1
     placed = slotted.withColumn("_in_slot", in_slot).join(F.broadcast(begins), "_slot")
-    return placed.select(*columns, "shard", (F.col("_begin") + F.col("_in_slot")).alias("place"))
+    kept = [c for c in columns if c not in ("shard", "place")]
+    return placed.select(*kept, F.col("_shard").alias("shard"), (F.col("_begin") + F.col("_in_slot")).alias("place"))
 
 
 def document_shards(spark: SparkSession, root: str, shards: int = 40) -> DataFrame:

@@ -49,6 +49,34 @@ def test_same_documents_as_by_comparing_all_windows(spark):
     assert benchmark_overlaps(frame, bench.limit(0)).count() == 0
 
 
+def test_the_longest_stretch_is_reported():
+    rng = random.Random(6)
+    item = [f"b{i}" for i in range(60)]
+    for case in range(200):
+        # parts of the text in their places, with other words between
+        copy = [f"x{i}" for i in range(60)]
+        for _ in range(1 if case % 3 == 0 else 3):
+            a = rng.randrange(45)
+            b = a + rng.randrange(10, 30)
+            copy[a:b] = item[a:b]
+        copy = copy[:60]
+        same = [x == y for x, y in zip(copy, item)]
+        covered = [any(sum(same[w: w + WINDOW]) >= WINDOW - REPLACED for w in range(max(0, i - WINDOW + 1), min(i, 60 - WINDOW) + 1)) for i in range(60)]
+        stretches, start = [], None
+        for i, c in enumerate([*covered, False]):
+            if c and start is None:
+                start = i
+            elif not c and start is not None:
+                stretches.append((start - i, start))
+                start = None
+        found = SeedIndex([(9, " ".join(item))]).overlaps(" ".join(["y"] * 5 + copy))
+        if not stretches:
+            assert not found
+            continue
+        size, start = min(stretches)
+        assert found == [(9, 5 + start, -size, sum(same[start: start - size]))]
+
+
 def test_documents_without_an_id_go_only_if_they_hold_a_passage(spark, scratch):
     from corpus_pipeline import clean_of_benchmarks
 

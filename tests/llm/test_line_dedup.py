@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.llm.line_dedup import dedupe_lines
 
@@ -85,8 +86,8 @@ def test_other_columns_null_ids_repeats_and_long_lines(spark):
     changed = long_line.replace("w2500 ", "other ")
     rows = [("k", None, "first of all\nshared", 1), ("l", 1, f"shared\n{long_line}", 2), ("m", 2, f"{changed}\nown", 3),
             ("n", 3, "twice", 4), ("n", 3, "twice", 4)]
-    docs = spark.createDataFrame(rows, "lines string, doc_id long, text string, position int").withColumnRenamed("lines", "key")
-    out = dedupe_lines(docs)
+    docs = spark.createDataFrame(rows, "key string, doc_id long, text string, position int")
+    out = dedupe_lines(docs.withColumn("lines", F.lit("other")))
     assert out.columns == [*docs.columns, "lines", "lines_kept"]
     found = [(r.key, r.text, r.lines_kept) for r in out.orderBy("position").collect()]
     assert found == [("k", "first of all\nshared", 2), ("l", long_line, 1), ("m", "own", 1), ("n", "twice", 1), ("n", "twice", 1)]

@@ -22,6 +22,10 @@ PAGES = [
     (f"<div class='content has-sidebar'><p>{LONG}</p><p>{LONG}</p><div class=sidebar>{LONG}</div></div>", f"{LONG}\n\n{LONG}"),
     (f"<div><p>{LONG}</p></div><div id=comments><p>{LONG}</p><p>{LONG}</p></div>", LONG),
     (f"<div><p>{LONG}</p><aside>{LONG}</aside><p>Short end.</p></div><aside>x</aside><div><p>Imprint</p></div>", f"{LONG}\n\nShort end."),
+    (f"<div><p>{LONG}</p><p>See <a href=1>this whole other text</a> and <a href=2>that one</a>.</p><p>{LONG}</p></div><p><a href=3>Next</a></p>",
+     f"{LONG}\n\nSee this whole other text and that one.\n\n{LONG}"),
+    (f"<article><p class=social>{LONG}</p><h2 class='share-title'>Head</h2><p class=ad>Buy</p><div class=share>Share</div></article>", f"{LONG}\n\nHead"),
+    ("<div class='has-sidebar'>" * 80 + f"<p>{LONG}</p>" + "</div>" * 80, LONG),
     ("<article></article>", ""), ("<p>a &nbsp;b &#65;</p>", "a b A"),
 ]
 

@@ -36,9 +36,9 @@ def test_documents_lie_in_even_shards_without_gaps(spark, data_dir):
 
 
 def test_null_keys_repeats_and_no_rows(spark, tmp_path):
-    frame = spark.createDataFrame([(None, None), (1, 5), (1, 5), (2, 7)], "shard_key long, bytes long")
-    out = assign_shards(frame, ["shard_key"], "bytes", 3, slots=16, map_path=str(tmp_path / "map"))
+    frame = spark.createDataFrame([(None, None), (1, 5), (1, 5), (2, 7)], "shard long, bytes long")
+    out = assign_shards(frame, ["shard"], "bytes", 3, slots=16, map_path=str(tmp_path / "map"))
     assert len({(r.shard, r.place) for r in out.collect()}) == 4
     versions = spark.read.parquet(str(tmp_path / "map")).groupBy("version").count().collect()
     assert {(r.version, r["count"]) for r in versions} == {(1, 16), (2, 16)}
-    assert assign_shards(frame.limit(0), ["shard_key"], "bytes", 3).count() == 0
+    assert assign_shards(frame.limit(0), ["shard"], "bytes", 3).count() == 0
