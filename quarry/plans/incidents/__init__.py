@@ -10,6 +10,8 @@ incident.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -559,6 +561,24 @@ def incident_input_validation(spark: SparkSession, root: str) -> DataFrame:
 # Score stability and single-feature searches
 
 
+def incident_extreme_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per incident, the volumes of its log features with the lowest and the highest number, and the numbers and volumes
+    of its rarest and commonest ones by rows in the whole table (the lower number on ties).
+
+    A feature in several rows of an incident has the smallest volume that is known.
+    """
+    logs = _t(spark, root, "incident_logs").select("id", feature_no().cast("int").alias("no"), "volume").where("no is not null")
+    cells = logs.groupBy("id", "no").agg(F.min("volume").alias("v"), F.count(F.lit(1)).alias("n"))
+    rows = cells.groupBy("no").agg(F.sum("n").alias("freq"))
+    found = cells.join(rows, "no").groupBy("id").agg(
+        F.min(F.struct("no", "v")).alias("low"), F.max(F.struct("no", "v")).alias("high"),
+        F.min(F.struct("freq", "no", "v")).alias("rare"), F.min(F.struct(-F.col("freq"), "no", "v")).alias("common"))
+    return _t(spark, root, "incidents").select("id").join(found, "id", "left").select(
+        "id", F.col("low.v").alias("min_volume"), F.col("high.v").alias("max_volume"),
+        F.col("rare.no").alias("rarest_feature"), F.col("rare.v").alias("rarest_volume"),
+        F.col("common.no").alias("commonest_feature"), F.col("common.v").alias("commonest_volume"))
+
+
 def row_scores(spark: SparkSession, root: str) -> DataFrame:
     """Per labelled incident, the log loss of forecasting every class by its overall share."""
     lab = labelled_incidents(spark, root)
@@ -567,34 +587,40 @@ def row_scores(spark: SparkSession, root: str) -> DataFrame:
         "id", class_log_loss(F.col("share")).alias("score"))
 
 
-def split_stability(scores: DataFrame, key: str, score: str, draws: int = 100, share: float = 0.3,
-                    seed: int = 7) -> DataFrame:
-    """Mean score of a drawn ``share`` of rows and of the rest, for ``draws`` seeded draws.
+def bootstrap_draws(scores: DataFrame, key: str, score: str, draws: int = 200, share: float = 0.3, seed: int = 7) -> DataFrame:
+    """``(draw, n_drawn, n_rest, drawn, rest)``: the mean score of ``share`` of the rows drawn with replacement, and that
+    of the rows not drawn, for each of ``draws`` draws.
 
-    Each draw assigns a row by a hash of (seed, draw, key), so all draws are computed in one scan
-    with two conditional sums per draw and no copy of the rows.
+    How often a draw takes a row is a Poisson number read off a hash of seed, draw and key, so all draws come from one
+    scan, without an order or a count of the rows, and are the same in every run.
     """
-    aggs = []
-    for d in range(draws):
-        u = F.pmod(F.xxhash64(F.lit(seed), F.lit(d), F.col(key)), F.lit(1_000_000)) / F.lit(1_000_000.0)
-        drawn = u < F.lit(share)
-        aggs += [F.count(F.when(drawn, 1)).alias(f"n{d}"), F.sum(F.when(drawn, F.col(score))).alias(f"s{d}"),
-                 F.sum(F.when(~drawn, F.col(score))).alias(f"r{d}")]
-    totals = scores.agg(F.count(F.lit(1)).alias("n"), *aggs)
-    entries = [F.struct(F.lit(d).alias("draw"), F.col(f"n{d}").alias("n_drawn"),
-                        (F.col("n") - F.col(f"n{d}")).alias("n_rest"),
-                        (F.col(f"s{d}") / F.col(f"n{d}")).alias("drawn_score"),
-                        (F.col(f"r{d}") / (F.col("n") - F.col(f"n{d}"))).alias("rest_score"))
-               for d in range(draws)]
-    long = totals.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-    return long.select(F.col("draw").cast("int"), F.col("n_drawn").cast("long"), F.col("n_rest").cast("long"),
-                       "drawn_score", "rest_score", (F.col("drawn_score") - F.col("rest_score")).alias("difference"))
-
-
-def metric_stability(spark: SparkSession, root: str, draws: int = 100) -> DataFrame:
-    """How far the class-share log loss of a random 30% of labelled incidents strays from that of
-    the other 70%, over seeded draws (the spread of a public against a private score)."""
-    return split_stability(row_scores(spark, root), "id", "score", draws)
+    below, probability, times = 0.0, math.exp(-share), F.lit(0)
+    u = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "draw", key), 11) / float(1 << 53)
+    for k in range(1, 40):
+        below += probability
+        probability *= share / k
+        times = times + (u >= F.lit(below)).cast("int")
+    rows = scores.select(key, score, F.explode(F.sequence(F.lit(1), F.lit(draws))).alias("draw")).withColumn("times", times)
+    rest = F.when(F.col("times") == 0, F.col(score))
+    return rows.groupBy("draw").agg(
+        F.sum("times").alias("n_drawn"), F.count(F.when(F.col("times") == 0, 1)).alias("n_rest"),
+        F.try_divide(F.sum(F.col("times") * F.col(score)), F.sum("times")).alias("drawn"), F.avg(rest).alias("rest"))
+
+
+def stability_report(drawn: DataFrame) -> DataFrame:
+    """``(part, draws, mean, deviation, low, high)`` over the draws, for the ``drawn`` rows, the ``rest`` and the ``gap``
+    between their scores; 90% of the draws lie between low and high."""
+    parts = [F.struct(F.lit(name).alias("part"), value.alias("value")) for name, value in (
+        ("drawn", F.col("drawn")), ("rest", F.col("rest")), ("gap", F.abs(F.col("drawn") - F.col("rest"))))]
+    return drawn.select(F.inline(F.array(*parts))).groupBy("part").agg(
+        F.count("value").alias("draws"), F.avg("value").alias("mean"), F.stddev_pop("value").alias("deviation"),
+        F.percentile("value", F.lit(0.05)).alias("low"), F.percentile("value", F.lit(0.95)).alias("high"))
+
+
+def metric_stability(spark: SparkSession, root: str, draws: int = 200) -> DataFrame:
+    """How far the class-share log loss of a drawn 30% of labelled incidents strays from that of the rest (the spread of
+    a public against a private score), by bootstrap."""
+    return stability_report(bootstrap_draws(row_scores(spark, root), "id", "score", draws))
 
 
 def incident_code_cells(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -703,34 +729,72 @@ def feature_interaction_gain(spark: SparkSession, root: str, top: int | None = N
     return found.where("gain > 0").orderBy(F.col("gain").desc(), "combination")
 
 
-def feature_subset_search(spark: SparkSession, root: str, top: int = 30, subsets: int = 8, size: int = 10,
-                          max_overlap: float = 0.5, seed: int = 5) -> DataFrame:
-    """Random subsets of the ``top`` single features of the train part, each fitted as a small boosted model for
-    severe incidents on the holdout's train part and scored by validation AUC; subsets are ranked,
-    and one is kept only if it shares at most ``max_overlap`` (Jaccard) with every better kept one."""
-    import random
-
-    from quarry.operators.models import class_probabilities, fit_classifier
-
-    split = exact_holdout(incident_code_cells(spark, root)[0].select("id"), "id")
-    table, best = incident_code_values(spark, root, top, ranked_on=split.where("split = 'train'"))
-    data = table.join(split, "id").cache()
-    train, valid = data.where(F.col("split") == "train"), data.where(F.col("split") == "valid")
-    rng = random.Random(seed)
-    rows = []
-    for n in range(subsets):
-        cols = sorted(rng.sample(best, min(size, len(best))))
-        model = fit_classifier(train.withColumn("_y", F.col("y").cast("double")), cols, "_y", "boosted", 2,
-                               rounds=20, depth=3)
-        scored = class_probabilities(model, valid, ["y"], "_p").select("y", F.element_at("_p", 2).alias("p"))
-        rows.append((n, cols, roc_auc(scored, "y", "p").first()["auc"]))
-    rows.sort(key=lambda r: (-(r[2] or 0.0), r[0]))
-    kept = []
-    out = []
-    for rank, (n, cols, auc) in enumerate(rows, start=1):
-        s = set(cols)
-        keep = all(len(s & k) / len(s | k) <= max_overlap for k in kept)
-        if keep:
-            kept.append(s)
-        out.append((n, cols, auc, rank, keep))
+def value_weights(lab: DataFrame, cells: DataFrame) -> DataFrame:
+    """``(f, bin, weight)``: how much a feature's value speaks for a severe incident, as the log ratio of the value's
+    shares among severe and other incidents of ``lab``. Values are binned by powers of two; bin -1 means that an incident
+    lacks the feature. One is added to every count."""
+    seen = cells.join(lab, "id").groupBy("f", value_bin().alias("bin")).agg(*_label_counts())
+    total = lab.agg(F.sum("y").alias("all_pos"), F.sum(1 - F.col("y")).alias("all_neg"))
+    held = seen.groupBy("f").agg(F.sum("pos").alias("_p"), F.sum("neg").alias("_n"), F.count(F.lit(1)).alias("_bins"))
+    held = held.crossJoin(F.broadcast(total))
+    absent = held.select("f", F.lit(-1).alias("bin"), (F.col("all_pos") - F.col("_p")).alias("pos"), (F.col("all_neg") - F.col("_n")).alias("neg"))
+    bins = F.col("_bins") + 1
+    return seen.unionByName(absent).join(held, "f").select("f", "bin", (
+        F.log((F.col("pos") + 1) / (F.col("all_pos") + bins)) - F.log((F.col("neg") + 1) / (F.col("all_neg") + bins))).alias("weight"))
+
+
+def value_bin() -> Column:
+    return F.floor(F.log2(F.greatest("v", F.lit(0)) + 1)).cast("int")
+
+
+def subset_scores(rows: DataFrame, cells: DataFrame, weights: DataFrame, members: DataFrame) -> DataFrame:
+    """``(subset, id, score)`` of every subset's naive Bayes model for every id of ``rows``.
+
+    A feature's weight is the same in every subset, so no model is fitted twice: a row starts with the weights of all the
+    subset's features as if absent, and each feature that it has replaces one of them.
+    """
+    absent = weights.where("bin = -1").select("f", F.col("weight").alias("without"))
+    start = members.join(absent, "f").groupBy("subset").agg(F.sum("without").alias("start"))
+    own = cells.join(rows.select("id"), "id", "left_semi").select("id", "f", value_bin().alias("bin"))
+    # a value never seen in training says nothing
+    own = own.join(F.broadcast(absent), "f").join(F.broadcast(weights), ["f", "bin"], "left").select(
+        "id", "f", (F.coalesce("weight", F.lit(0.0)) - F.col("without")).alias("change"))
+    changed = own.join(F.broadcast(members), "f").groupBy("subset", "id").agg(F.sum("change").alias("change"))
+    return rows.select("id").crossJoin(F.broadcast(start)).join(changed, ["subset", "id"], "left").select(
+        "subset", "id", (F.col("start") + F.coalesce("change", F.lit(0.0))).alias("score"))
+
+
+def feature_subset_search(spark: SparkSession, root: str, top: int = 300, subsets: int = 500, size: int = 250,
+                          max_overlap: float = 0.7, seed: int = 5) -> DataFrame:
+    """``(subset, features, auc, rank, kept)``: random subsets of the ``top`` single features, each a naive Bayes model for
+    severe incidents, ranked by the AUC of its scores on the holdout.
+
+    Features are ranked and models fitted on the holdout's train part alone. A subset is kept if it shares at most
+    ``max_overlap`` (Jaccard) with every better kept one. With fewer than ``size`` features every subset holds them all.
+    """
+    lab, cells = incident_code_cells(spark, root)
+    split = exact_holdout(lab.select("id"), "id")
+    path = run_folder(spark, "feature_subset_search")
+    for name, table in (("cells", cells), ("rows", lab.join(split, "id").select("id", "y", "split"))):
+        table.write.parquet(f"{path}/{name}")
+    cells, rows = spark.read.parquet(f"{path}/cells"), spark.read.parquet(f"{path}/rows")
+    train, valid = (rows.where(F.col("split") == part).drop("split") for part in ("train", "valid"))
+    best = code_aucs(train, cells)[1].orderBy(F.col("a").desc(), "f").limit(top).select("f")
+    cells = cells.join(F.broadcast(best), "f", "left_semi")
+    drawn = Window.partitionBy("subset").orderBy(F.xxhash64(F.lit(seed), "subset", "f"), "f")
+    members = best.crossJoin(spark.range(subsets).select(F.col("id").cast("int").alias("subset"))).withColumn(
+        "_n", F.row_number().over(drawn)).where(F.col("_n") <= size).select("subset", "f")
+    members.write.parquet(f"{path}/members")
+    members = spark.read.parquet(f"{path}/members")
+    scored = subset_scores(valid, cells, value_weights(train, cells), members).join(valid, "id")
+    auc = auc_from_counts(score_counts(scored, "y", "score", ["subset"]), "score", by=["subset"])
+    found = members.groupBy("subset").agg(F.sort_array(F.collect_list("f")).alias("features")).join(auc.select("subset", "auc"), "subset", "left")
+    # one row per subset
+    ranked = sorted(found.collect(), key=lambda r: (-(r["auc"] or 0.0), r["subset"]))
+    kept, out = [], []
+    for rank, row in enumerate(ranked, 1):
+        own = set(row["features"])
+        keep = all(len(own & k) <= max_overlap * len(own | k) for k in kept)
+        kept += [own] if keep else []
+        out.append((row["subset"], row["features"], row["auc"], rank, keep))
     return spark.createDataFrame(out, "subset int, features array<string>, auc double, rank int, kept boolean")

@@ -74,6 +74,11 @@ def indexed_rows(spark: SparkSession, root: str, cols: list[str]) -> DataFrame:
     return rows.join(F.broadcast(months), "fecha_dato")
 
 
+def calendar_month(period: str = "fecha_dato") -> Column:
+    """A number that grows by one a month, also over months without any row."""
+    return F.year(period) * 12 + F.month(period)
+
+
 def panel_clean_attributes(spark: SparkSession, root: str) -> DataFrame:
     """Parsed attributes per (month, customer): integers from padded text with sentinels as NULL,
     the relation code as a number, income, and held and missing product counts."""
@@ -94,8 +99,8 @@ def added_products(spark: SparkSession, root: str) -> DataFrame:
 
 def panel_period_lags(spark: SparkSession, root: str) -> DataFrame:
     """Each customer's product count exactly one, two and three months earlier (0 if absent)."""
-    rows = indexed_rows(spark, root, PRODUCT_FLAGS).select("fecha_dato", "ncodpers", "month_index",
-                                                            product_count().alias("n_products"))
+    rows = panel_rows(spark, root, PRODUCT_FLAGS).select("fecha_dato", "ncodpers", calendar_month().alias("month_index"),
+                                                          product_count().alias("n_products"))
     out = exact_lags(rows, "ncodpers", "month_index", "n_products", [1, 2, 3], fill=0, prefix="prod_lag")
     return out.select("fecha_dato", "ncodpers", "n_products",
                       *[F.col(f"prod_lag{k}").cast("int") for k in (1, 2, 3)])
@@ -229,7 +234,7 @@ def next_product_training_set(spark: SparkSession, root: str, first: str = "2015
     rows = indexed_rows(spark, root, ["age", "antiguedad", "renta", "segmento", *PRODUCT_FLAGS])
     adds = added_items(rows, "ncodpers", "fecha_dato", "month_index", PRODUCT_FLAGS).where(
         F.col("fecha_dato") >= F.lit(first).cast("date"))
-    held = rows.select("ncodpers", "fecha_dato", "month_index", padded_int("age").alias("age"),
+    held = rows.select("ncodpers", "fecha_dato", calendar_month().alias("month_index"), padded_int("age").alias("age"),
                        padded_int("antiguedad").alias("seniority"), F.col("renta").alias("income"), "segmento",
                        flag_array().alias("_flags"))
     zeros = F.array(*[F.lit(0) for _ in PRODUCT_FLAGS])

@@ -15,12 +15,19 @@ from quarry.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(master="local[8]", shuffle_partitions=8)
+    session = build_session(master="local[8]", shuffle_partitions=8, extra={"spark.driver.memory": "8g"})
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-test-"))
     yield session
 
 
+@pytest.fixture(scope="module", autouse=True)
+def fresh_cache(spark):
+    """Tables that one module's jobs cached do not fill the memory of the next."""
+    yield
+    spark.catalog.clearCache()
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]

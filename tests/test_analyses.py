@@ -31,16 +31,50 @@ def test_approximate_feature_counts_close_to_exact(spark, data_dir):
         assert abs(got[loc] - n) <= 0.05 * n
 
 
-def test_split_stability_identities(spark, data_dir):
-    root = f"{data_dir}/odd"
-    scores = incidents.row_scores(spark, root)
-    n, total = scores.agg(F.count(F.lit(1)), F.sum("score")).first()
-    draws = incidents.metric_stability(spark, root, draws=20).toPandas()
-    assert len(draws) == 20
-    assert (draws.n_drawn + draws.n_rest == n).all()
-    recombined = draws.drawn_score * draws.n_drawn + draws.rest_score * draws.n_rest
-    assert np.allclose(recombined, total)
-    assert 0.2 < draws.n_drawn.mean() / n < 0.4
+def test_bootstrap_agrees_with_explicit_resampling(spark, data_dir):
+    rng = np.random.default_rng(5)
+    values = rng.gamma(2.0, 1.0, 2000)
+    scores = spark.createDataFrame([(i, float(v)) for i, v in enumerate(values)], "id long, score double")
+    draws = incidents.bootstrap_draws(scores, "id", "score", draws=300)
+    found = {r["part"]: r for r in incidents.stability_report(draws).collect()}
+    plain = {"drawn": [], "rest": [], "gap": []}
+    for _ in range(3000):
+        taken = rng.integers(0, 2000, 600)
+        rest = np.delete(values, taken)
+        plain["drawn"].append(values[taken].mean()), plain["rest"].append(rest.mean())
+        plain["gap"].append(abs(values[taken].mean() - rest.mean()))
+    for part, means in plain.items():
+        assert found[part]["draws"] == 300
+        assert abs(found[part]["mean"] - np.mean(means)) < 0.3 * np.std(means)
+        assert 0.8 < found[part]["deviation"] / np.std(means) < 1.2
+        assert abs(found[part]["high"] - np.quantile(means, 0.95)) < 0.6 * np.std(means)
+    sizes = draws.select("n_drawn", "n_rest").toPandas()
+    assert abs(sizes.n_drawn.mean() - 600) < 10 and abs(sizes.n_rest.mean() - 2000 * np.exp(-0.3)) < 10
+    assert {r["part"] for r in incidents.metric_stability(spark, f"{data_dir}/odd", draws=20).collect()} == set(plain)
+
+
+def test_subset_scores_equal_models_fitted_one_by_one(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    lab, cells = incidents.incident_code_cells(spark, root)
+    found = incidents.feature_subset_search(spark, root, top=20, subsets=6, size=8).collect()
+    assert [r["rank"] for r in found] == list(range(1, 7)) and all(len(set(r["features"])) == 8 for r in found)
+    y = {r.id: r.y for r in lab.collect()}
+    value = {(r.id, r.f): int(np.floor(np.log2(r.v + 1))) for r in cells.collect()}
+    split = {r.id: r.split for r in incidents.exact_holdout(lab.select("id"), "id").collect()}
+    train, valid = ([i for i in y if split[i] == part] for part in ("train", "valid"))
+    for row in found:
+        score = dict.fromkeys(valid, 0.0)
+        for f in row["features"]:
+            bins = {value.get((i, f), -1) for i in train} | {-1}
+            share = {(b, c): (sum(value.get((i, f), -1) == b for i in train if y[i] == c) + 1) / (sum(y[i] == c for i in train) + len(bins))
+                     for b in bins for c in (0, 1)}
+            for i in valid:
+                b = value.get((i, f), -1)
+                score[i] += np.log(share[b, 1] / share[b, 0]) if b in bins else 0.0
+        rounded = [round(score[i], 9) for i in valid]
+        assert abs(row["auc"] - _pair_auc(rounded, [y[i] for i in valid])) < 0.01
+    kept = [set(r["features"]) for r in found if r["kept"]]
+    assert all(len(a & b) <= 0.7 * len(a | b) for i, a in enumerate(kept) for b in kept[:i])
 
 
 def test_interaction_gain_matches_brute_force(spark, data_dir):

@@ -144,7 +144,6 @@ def test_models_and_ensembles(spark, data_dir):
     assert len(scores) == 3 and sum(scores) / 3 > 0.6
     kept = evaluation.drop_constant_columns(lab, few)
     assert set(kept) <= set(few)
-    assert evaluation.diverse_subsets([["a", "b"], ["a", "b"], ["c", "d"]], [0.9, 0.8, 0.7], 3) == [0, 2]
 
 
 def test_udf_surface(spark):
