@@ -154,8 +154,11 @@ def _maybe_in(rows: DataFrame, wanted: DataFrame, *columns: str, bits: int = 27)
     place = F.xxhash64(*columns).bitwiseAND(F.lit((1 << bits) - 1))
     piece, bit = F.shiftright(place, 15).alias("_piece"), place.bitwiseAND(F.lit(32767))
     marks = wanted.select(piece, bit.alias("_bit")).groupBy("_piece").agg(F.bitmap_construct_agg("_bit").alias("_marks"))
-    byte = F.conv(F.hex(F.substring("_marks", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    is_set = F.getbit(byte, (bit % 8).cast("int")) == 1
+    # as 512 numbers of 64 bits, the first byte of each on top
+    numbers = F.transform(F.sequence(F.lit(0), F.lit(511)), lambda i: F.conv(F.hex(F.substring("_marks", i * 8 + 1, F.lit(8))), 16, -10).cast("long"))
+    marks = marks.select("_piece", numbers.alias("_marks"))
+    place_in = (56 - F.shiftright(bit, 3) % 8 * 8 + bit % 8).cast("int")
+    is_set = F.getbit(F.get("_marks", F.shiftright(bit, 6).cast("int")), place_in) == 1
     return rows.withColumn("_piece", piece).join(F.broadcast(marks), "_piece").where(is_set).drop("_piece", "_marks")
 
 
