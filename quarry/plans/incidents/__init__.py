@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from quarry.operators.aggregates import capped_histogram, pivot_counts, share_wi
 from quarry.operators.metrics import auc_from_counts, class_log_loss, roc_auc, score_counts
 from quarry.operators.neighbors import neighbor_diffs, neighbor_label_stats, neighbor_labels
 from quarry.operators.ordering import first_appearance_codes, ordered_position, run_switches
-from quarry.session import checkpoint_root, run_folder
+from quarry.session import checkpoint_root, default_buckets, run_folder, ship_package
 from quarry.sources.tables import read_table
 
 MIN_FREQ = 20
@@ -661,17 +663,29 @@ def incident_code_values(spark: SparkSession, root: str, top: int, ranked_on: Da
     return table, best
 
 
-def pair_difference_auc(lab: DataFrame, cells: DataFrame) -> DataFrame:
-    """``(combination, size, auc, best_member_auc)`` of the difference of every two features.
+def difference_counts(lab: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every two features ``(a, b, auc_a, auc_b, both_pos, both_neg)``, a before b by name, with their single AUCs
+    and the severe and other incidents that have both, and ``(a, b, s, pos, neg)``: how many severe and other incidents have the difference s = a - b.
 
     Only incidents with both features need a join. The others follow from the totals of each feature:
     an incident counts at its value of either feature, and one with both is moved from there to the difference.
+    Both tables are written to the shared run folder, since several steps read them.
     """
-    cells = cells.join(lab.select("id").distinct(), "id", "left_semi").cache()
+    spark = lab.sparkSession
+    path = run_folder(spark, "difference_counts")
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
     present, single = code_aucs(lab, cells)
-    present, single = present.cache(), single.cache()
+    present, single = stored(present, "present"), stored(single, "single")
     a, b = (single.select(F.col("f").alias(f), F.col("a").alias(f"auc_{f}")) for f in "ab")
-    pairs = a.crossJoin(b).where("a < b").cache()
+    both = cells.select("id", F.col("f").alias("a"), F.col("v").alias("va")).join(
+        cells.select("id", F.col("f").alias("b"), F.col("v").alias("vb")), "id").where("a < b").join(lab, "id")
+    both = stored(both.groupBy("a", "b", "va", "vb").agg(*_label_counts()), "both")
+    met = both.groupBy("a", "b").agg(F.sum("pos").alias("both_pos"), F.sum("neg").alias("both_neg"))
+    pairs = stored(a.crossJoin(b).where("a < b").join(met, ["a", "b"], "left").fillna(0, ["both_pos", "both_neg"]), "pairs")
 
     def change(s: str, sign: int) -> Column:
         return F.struct(F.expr(s).cast("long").alias("s"),
@@ -680,53 +694,155 @@ def pair_difference_auc(lab: DataFrame, cells: DataFrame) -> DataFrame:
     def changes(rows: DataFrame, *which: Column) -> DataFrame:
         return rows.select("a", "b", F.explode(F.array(*which)).alias("c")).select("a", "b", "c.*")
 
-    both = cells.select("id", F.col("f").alias("a"), F.col("v").alias("va")).join(
-        cells.select("id", F.col("f").alias("b"), F.col("v").alias("vb")), "id").where("a < b").join(lab, "id")
-    both = both.groupBy("a", "b", "va", "vb").agg(*_label_counts())
-    counts = changes(pairs.crossJoin(F.broadcast(lab.agg(*_label_counts()))), change("0", 1)).union(
+    counts = changes(pairs.select("a", "b").crossJoin(F.broadcast(lab.agg(*_label_counts()))), change("0", 1)).union(
         changes(pairs.join(present.withColumnRenamed("f", "a"), "a"), change("s", 1), change("0", -1))).union(
         changes(pairs.join(present.withColumnRenamed("f", "b"), "b"), change("-s", 1), change("0", -1))).union(
         changes(both, change("va - vb", 1), change("va", -1), change("-vb", -1), change("0", 1)))
-    counts = counts.groupBy("a", "b", "s").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")).where("pos > 0 or neg > 0")
-    # there are many pairs with few values each, so a pair is ranked in one task
-    below = F.coalesce(F.sum("neg").over(Window.partitionBy("a", "b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    wins = counts.withColumn("wins", F.col("pos") * (below + F.col("neg") * 0.5)).groupBy("a", "b").agg(
-        F.try_divide(F.sum("wins"), F.sum("pos") * F.sum("neg")).alias("auc"))
-    auc = wins.join(pairs, ["a", "b"])
-    return auc.select(F.concat_ws(" - ", "a", "b").alias("combination"), F.lit(2).alias("size"),
-                      F.greatest("auc", 1 - F.col("auc")).alias("auc"), F.greatest("auc_a", "auc_b").alias("best_member_auc"))
-
-
-def combination_auc(table: DataFrame, combos: list[tuple[str, ...]], label: str = "y") -> DataFrame:
-    """Exact AUC of the left-fold difference a - b - c of each column combination."""
-    entries = []
-    for i, combo in enumerate(combos):
-        value = F.col(combo[0]).cast("double")
-        for c in combo[1:]:
-            value = value - F.col(c).cast("double")
-        entries.append(F.struct(F.lit(i).alias("combo"), value.alias("s")))
-    long = table.select(label, F.explode(F.array(*entries)).alias("e")).select(label, "e.combo", "e.s")
-    return auc_from_counts(score_counts(long, label, "s", ["combo"]), "s", by=["combo"])
-
-
-def feature_interaction_gain(spark: SparkSession, root: str, top: int | None = None, triples_of: int = 10) -> DataFrame:
-    """Pairs of all features (of the ``top`` single ones if given), and triples of the best ``triples_of``,
-    whose difference separates severe from other incidents better (by flipped AUC) than each member alone."""
-    from itertools import combinations
-
-    table, best = incident_code_values(spark, root, min(top or triples_of, triples_of))
+    return pairs, stored(summed_changes(counts, "a", "b"), "counts")
+
+
+def summed_changes(changes: DataFrame, *features: str) -> DataFrame:
+    """Changes of the counts of each difference s added up, without those that cancel out."""
+    return changes.groupBy(*features, "s").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")).where("pos != 0 or neg != 0")
+
+
+def counted_auc(counts: DataFrame, *features: str) -> DataFrame:
+    """``(*features, auc)`` from the counts of each difference s. There are many combinations with few
+    values each, so a combination is ranked in one task."""
+    before = Window.partitionBy(*features).orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+    wins = F.col("pos") * (F.coalesce(F.sum("neg").over(before), F.lit(0)) + F.col("neg") * 0.5)
+    return counts.withColumn("wins", wins).groupBy(*features).agg(F.try_divide(F.sum("wins"), F.sum("pos") * F.sum("neg")).alias("auc"))
+
+
+def flipped(auc: Column) -> Column:
+    return F.greatest(auc, 1 - auc)
+
+
+def pair_difference_auc(lab: DataFrame, cells: DataFrame) -> DataFrame:
+    """``(combination, size, auc, best_member_auc)`` of the difference of every two features."""
+    pairs, counts = difference_counts(lab, cells)
+    return pairs.join(counted_auc(counts, "a", "b"), ["a", "b"]).select(
+        F.concat_ws(" - ", "a", "b").alias("combination"), F.lit(2).alias("size"),
+        flipped(F.col("auc")).alias("auc"), F.greatest("auc_a", "auc_b").alias("best_member_auc"))
+
+
+def pair_facts(lab: DataFrame, pairs: DataFrame, counts: DataFrame) -> DataFrame:
+    """``pairs`` with the AUC of a - b and, as shares of the severe (``p_``) and the other (``q_``) incidents,
+    those with a difference of zero, below zero, and with both features."""
+    total = {side: F.sum(side) for side in ("pos", "neg")}
+    shares = [F.try_divide(F.sum(F.when(F.expr(test), F.col(side)).otherwise(0)), total[side]).alias(f"{sign}_{name}")
+              for side, sign in (("pos", "p"), ("neg", "q")) for test, name in (("s = 0", "zero"), ("s < 0", "below"))]
+    known = counted_auc(counts, "a", "b").join(counts.groupBy("a", "b").agg(*shares), ["a", "b"])
+    all_rows = lab.agg(*[count.alias(name) for count, name in zip(_label_counts(), ("_pos", "_neg"))])
+    return pairs.join(known, ["a", "b"]).crossJoin(F.broadcast(all_rows)).select(
+        *pairs.drop("both_pos", "both_neg").columns, "auc", "p_zero", "p_below", "q_zero", "q_below",
+        F.try_divide("both_pos", "_pos").alias("p_both"), F.try_divide("both_neg", "_neg").alias("q_both"))
+
+
+def promising_triples(lab: DataFrame, cells: DataFrame, pairs: DataFrame, min_gain: float) -> DataFrame:
+    """``(a, b, c, best)``: every triple whose difference a - b - c may gain more than ``min_gain`` over its
+    best member, by bounds from ``pairs`` (see :func:`pair_facts`). Feature values must not be negative.
+
+    Taking c off a difference moves down only the incidents that have c. Another incident without a stood at
+    zero or below, so it gains at most the severe ones that did not stand above zero; one with a gains at most all.
+    Severe incidents with c alone leave those at zero behind, which is certain to cost half a win each. The lower
+    bound mirrors this. It holds for c taken off a - b and for b taken off a - c, and both must allow the gain.
+    """
+    own = cells.join(lab, "id").where("v > 0").groupBy("f").agg(*_label_counts()).crossJoin(F.broadcast(
+        lab.agg(*[count.alias(name) for count, name in zip(_label_counts(), ("_pos", "_neg"))]))).select(
+        F.col("f").alias("b"), (F.col("pos") + F.col("neg")).alias("n"),
+        F.try_divide("pos", "_pos").alias("p_own"), F.try_divide("neg", "_neg").alias("q_own"))
+    turned = pairs.selectExpr("b as a", "a as b", "auc_b as auc_a", "auc_a as auc_b", "1 - auc as auc", "p_zero", "1 - p_zero - p_below as p_below",
+                              "q_zero", "1 - q_zero - q_below as q_below", "p_both", "q_both")
+    # the tables are small and the work on them is not, so they are dealt to all tasks by hand
+    tasks = default_buckets(lab.sparkSession)
+    ways = pairs.unionByName(turned).join(F.broadcast(own), "b").repartition(tasks, "a", "b")
+    second = ways.select("a", *[F.col(c).alias("c" if c == "b" else f"{c}_2") for c in ways.columns if c not in ("a", "auc_a")])
+    across = ways.select(F.col("a").alias("b"), F.col("b").alias("c"), F.col("p_both").alias("p_across"), F.col("q_both").alias("q_across"))
+
+    def reach(start: str, added: str, gains: str, loses: str) -> Column:
+        """The most that one class can win when the feature ``added`` comes off the difference ``start``."""
+        return F.expr(f"""least({gains}_own{added}, {gains}_both{added})
+            + ({gains}_own{added} - least({gains}_own{added}, {gains}_both{added})) * ({loses}_below{start} + {loses}_zero{start} / 2)
+            - greatest(0, {loses}_own{added} - {loses}_both{added} - {loses}_across) * greatest(0, {gains}_zero{start} - {gains}_own{added}) / 2""")
+
+    highest = F.least(F.col("auc") + reach("", "_2", "q", "p"), F.col("auc_2") + reach("_2", "", "q", "p"))
+    lowest = F.greatest(F.col("auc") - reach("", "_2", "p", "q"), F.col("auc_2") - reach("_2", "", "p", "q"))
+    best = F.greatest("auc_a", "auc_b", "auc_b_2")
+    # b and c can change places; the rarer one comes last, so that fewer incidents move
+    return ways.join(second, "a").where(F.struct("n", "b") > F.struct("n_2", "c")).join(across, ["b", "c"]).where(
+        F.greatest(highest, 1 - lowest) - best > min_gain - 1e-9).select("a", "b", "c", best.alias("best"))
+
+
+def moved_auc(moves: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
+    """``(a, b, c, auc)`` of the differences a - b - c of one a. ``counts`` holds the incidents per difference
+    a - b, and ``moves`` what c adds to or takes from each count; the wins of both parts and between them add up."""
+    start = dict(list(counts.sort_values("s").groupby("b")))
+    out = []
+    for b, moved in moves.sort_values(["b", "c", "s"]).groupby("b"):
+        s, pos, neg = (start[b][name].to_numpy() for name in ("s", "pos", "neg"))
+        neg_sum, pos_sum = (np.concatenate([[0], np.cumsum(side)]) for side in (neg, pos))
+        low, high = (np.searchsorted(s, moved["s"], side) for side in ("left", "right"))
+        more_pos, more_neg = moved["pos"].to_numpy(), moved["neg"].to_numpy()
+        c, first, place = np.unique(moved["c"], return_index=True, return_inverse=True)
+        before = np.cumsum(more_neg) - more_neg
+        own_below = before - before[first][place] + more_neg / 2
+        wins = more_pos * ((neg_sum[low] + neg_sum[high]) / 2 + own_below) + more_neg * (pos_sum[-1] - (pos_sum[low] + pos_sum[high]) / 2)
+        total = (pos * (neg_sum[:-1] + neg / 2)).sum() + np.bincount(place, wins)
+        out.append(pd.DataFrame({"a": moved["a"].iloc[0], "b": b, "c": c, "auc": total / (pos_sum[-1] * neg_sum[-1])}))
+    return pd.concat(out) if out else pd.DataFrame({"a": [], "b": [], "c": [], "auc": []})
+
+
+def triple_difference_auc(lab: DataFrame, cells: DataFrame, pairs: DataFrame, counts: DataFrame, min_gain: float) -> DataFrame:
+    """``(a, b, c, auc, best)`` of every triple of features, given by number, whose difference a - b - c gains more than
+    ``min_gain`` over its best member. The counts of a - b are known, so only incidents with c are read."""
+    spark = lab.sparkSession
+    ship_package(spark)
+    path = f"{run_folder(spark, 'feature_triples')}/triples"
+    promising_triples(lab, cells, pairs, min_gain).write.parquet(path)
+    triples = spark.read.parquet(path)
+    own = cells.join(lab, "id").where("v > 0").repartition(default_buckets(spark), "id", "f")
+    values = own.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("f", "v"))).alias("values"))
+    held = own.select("id", "y", F.col("f").alias("c"), "v").join(values, "id").join(triples, "c")
+    value = {f: F.coalesce(F.try_element_at("values", F.col(f)), F.lit(0)) for f in "ab"}
+    held = held.select("a", "b", "c", (value["a"] - value["b"]).alias("old"), "v", "y")
+    moves = held.select("a", "b", "c", F.explode(F.array(
+        F.struct(F.col("old").alias("s"), (-F.col("y")).alias("pos"), (F.col("y") - 1).alias("neg")),
+        F.struct((F.col("old") - F.col("v")).alias("s"), F.col("y").alias("pos"), (1 - F.col("y")).alias("neg")))).alias("m"))
+    moves = summed_changes(moves.select("a", "b", "c", "m.*"), "a", "b", "c")
+    both_ways = counts.select("a", "b", "s", "pos", "neg").union(counts.select("b", "a", -F.col("s"), "pos", "neg"))
+    auc = moves.groupBy("a").cogroup(both_ways.groupBy("a")).applyInPandas(moved_auc, "a int, b int, c int, auc double")
+    return auc.join(triples, ["a", "b", "c"]).select("a", "b", "c", flipped(F.col("auc")).alias("auc"), "best").where(
+        F.col("auc") - F.col("best") > min_gain)
+
+
+def feature_interaction_gain(spark: SparkSession, root: str, top: int | None = None, min_triple_gain: float = 0.05) -> DataFrame:
+    """Pairs and triples of all features (of the ``top`` single ones if given) whose difference separates severe
+    from other incidents better (by flipped AUC) than each member alone; triples by more than ``min_triple_gain``."""
     lab, cells = incident_code_cells(spark, root)
     if top is not None:
-        pool = best if top <= triples_of else incident_code_values(spark, root, top)[1]
-        cells = cells.where(F.col("f").isin(pool))
-    singles = [(c,) for c in best]
-    combos = singles + [(a, b, c) for a in best for b, c in combinations([x for x in best if x != a], 2)]
-    auc = {r["combo"]: r["auc"] for r in combination_auc(table, combos).collect()} if best else {}
-    flipped = {combos[i]: max(a, 1 - a) for i, a in auc.items() if a is not None}
-    triples = [(" - ".join(c), 3, float(a), float(max(flipped.get((x,), 0.5) for x in c))) for c, a in flipped.items() if len(c) == 3]
-    triples = spark.createDataFrame(triples, "combination string, size int, auc double, best_member_auc double")
-    found = pair_difference_auc(lab, cells).union(triples).withColumn("gain", F.col("auc") - F.col("best_member_auc"))
-    return found.where("gain > 0").orderBy(F.col("gain").desc(), "combination")
+        cells = cells.where(F.col("f").isin(incident_code_values(spark, root, top)[1]))
+    path = run_folder(spark, "feature_interaction_gain")
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    lab = stored(lab, "incidents")
+    cells = stored(cells.join(lab.select("id").distinct(), "id", "left_semi"), "named_cells")
+    # one row per feature code
+    names = stored(cells.select("f").distinct().select(F.row_number().over(Window.orderBy("f")).alias("number"), F.col("f").alias("name")), "names")
+    cells = stored(cells.join(F.broadcast(names), F.col("f") == F.col("name")).select("id", F.col("number").alias("f"), "v"), "cells")
+    pairs, counts = difference_counts(lab, cells)
+    pairs = stored(pair_facts(lab, pairs, counts), "pairs")
+    found = pairs.select("a", "b", F.lit(None).cast("int").alias("c"), flipped(F.col("auc")).alias("auc"), F.greatest("auc_a", "auc_b").alias("best"))
+    triples = stored(triple_difference_auc(lab, cells, pairs, counts, min_triple_gain), "triples")
+    found = found.union(triples.select("a", F.least("b", "c"), F.greatest("b", "c"), "auc", "best")).where("auc > best")
+    for member in "abc":
+        found = found.join(F.broadcast(names.select(F.col("number").alias(member), F.col("name").alias(f"name_{member}"))), member, "left")
+    return found.select(
+        F.concat_ws(" - ", "name_a", "name_b", "name_c").alias("combination"), F.when(F.col("c").isNull(), 2).otherwise(3).alias("size"),
+        "auc", F.col("best").alias("best_member_auc"), (F.col("auc") - F.col("best")).alias("gain")).orderBy(F.col("gain").desc(), "combination")
 
 
 def value_weights(lab: DataFrame, cells: DataFrame) -> DataFrame:

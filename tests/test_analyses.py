@@ -8,6 +8,7 @@ import os
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import incidents, severity
@@ -103,6 +104,36 @@ def test_pair_of_features_that_say_nothing_alone(spark):
     assert np.isclose(found[0].auc, max(auc, 1 - auc)) and found[0].auc > found[0].best_member_auc + 0.2
 
 
+@pytest.mark.parametrize("min_gain", [0.001, 0.02, 0.05])
+def test_triples_equal_all_differences(spark, tmp_path, min_gain):
+    """Made-up incidents: ten features of different frequency, some of which speak only together."""
+    from itertools import combinations
+
+    rng = np.random.default_rng(3)
+    logs = (rng.random((240, 10)) < np.linspace(0.04, 0.7, 10)) * rng.integers(1, 5, (240, 10))
+    severe = logs[:, 9] - logs[:, 8] - logs[:, 6] + rng.normal(0, 1.5, 240) > 0
+    spark.createDataFrame([(i, "location 1", int(y)) for i, y in enumerate(severe)], "id long, location string, fault_severity int") \
+        .write.parquet(f"{tmp_path}/incidents.parquet")
+    spark.createDataFrame([(i, f"feature {f}", int(logs[i, f])) for i, f in np.argwhere(logs).tolist()], "id long, log_feature string, volume int") \
+        .write.parquet(f"{tmp_path}/incident_logs.parquet")
+    spark.createDataFrame([], "id long, event_type string").write.parquet(f"{tmp_path}/incident_events.parquet")
+
+    def auc(value):
+        won = value[severe][:, None] - value[~severe][None]
+        return max(share := ((won > 0) + 0.5 * (won == 0)).mean(), 1 - share)
+
+    alone = [auc(logs[:, f]) for f in range(10)]
+    expected = {}
+    for a in range(10):
+        for b, c in combinations([f for f in range(10) if f != a], 2):
+            found = auc(logs[:, a] - logs[:, b] - logs[:, c])
+            if found - max(alone[a], alone[b], alone[c]) > min_gain + 1e-12:
+                expected[f"log_{a} - log_{b} - log_{c}"] = found
+    out = incidents.feature_interaction_gain(spark, str(tmp_path), min_triple_gain=min_gain).where("size = 3").collect()
+    assert expected and {r.combination for r in out} == set(expected)
+    assert all(np.isclose(r.auc, expected[r.combination]) for r in out)
+
+
 def test_interaction_gain_covers_pairs_outside_the_best_features(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     best = set(incidents.incident_code_values(spark, root, 10)[1])
