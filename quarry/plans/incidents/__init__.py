@@ -26,6 +26,7 @@ from quarry.session import checkpoint_root, default_buckets, run_folder, ship_pa
 from quarry.sources.tables import read_table
 
 MIN_FREQ = 20
+MOVED_BLOCK = 4096  # incidents whose features one task holds as a dense table
 LOG_BIN_EDGES = list(range(-10, 401, 10))
 
 
@@ -774,6 +775,27 @@ def promising_triples(lab: DataFrame, cells: DataFrame, pairs: DataFrame, min_ga
         F.greatest(highest, 1 - lowest) - best > min_gain - 1e-9).select("a", "b", "c", best.alias("best"))
 
 
+def moved_counts(held: pd.DataFrame, triples: pd.DataFrame) -> pd.DataFrame:
+    """``(a, b, c, s, pos, neg)``: what a block of incidents with feature c takes from the counts of each difference
+    a - b, and adds at a - b - c."""
+    if held.empty or triples.empty:
+        return pd.DataFrame({name: [] for name in ("a", "b", "c", "s", "pos", "neg")})
+    width = max(triples["a"].max(), triples["b"].max(), max(f.max() for f in held["features"])) + 1
+    table = np.zeros((width, len(held)), dtype=np.int64)
+    for row, (features, values) in enumerate(zip(held["features"], held["held"])):
+        table[features, row] = values
+    v, y = held["v"].to_numpy(), held["y"].to_numpy()
+    sides = np.concatenate([-y, y]), np.concatenate([y - 1, 1 - y])
+    out = []
+    for a, b in zip(triples["a"].to_numpy(), triples["b"].to_numpy()):
+        old = table[a] - table[b]
+        s, place = np.unique(np.concatenate([old, old - v]), return_inverse=True)
+        pos, neg = (np.bincount(place, side).astype(np.int64) for side in sides)
+        out.append((np.full(len(s), a), np.full(len(s), b), s, pos, neg))
+    a, b, s, pos, neg = (np.concatenate(column) for column in zip(*out))
+    return pd.DataFrame({"a": a, "b": b, "c": held["c"].iloc[0], "s": s, "pos": pos, "neg": neg})
+
+
 def moved_auc(moves: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
     """``(a, b, c, auc)`` of the differences a - b - c of one a. ``counts`` holds the incidents per difference
     a - b, and ``moves`` what c adds to or takes from each count; the wins of both parts and between them add up."""
@@ -801,15 +823,17 @@ def triple_difference_auc(lab: DataFrame, cells: DataFrame, pairs: DataFrame, co
     path = f"{run_folder(spark, 'feature_triples')}/triples"
     promising_triples(lab, cells, pairs, min_gain).write.parquet(path)
     triples = spark.read.parquet(path)
-    own = cells.join(lab, "id").where("v > 0").repartition(default_buckets(spark), "id", "f")
-    values = own.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("f", "v"))).alias("values"))
-    held = own.select("id", "y", F.col("f").alias("c"), "v").join(values, "id").join(triples, "c")
-    value = {f: F.coalesce(F.try_element_at("values", F.col(f)), F.lit(0)) for f in "ab"}
-    held = held.select("a", "b", "c", (value["a"] - value["b"]).alias("old"), "v", "y")
-    moves = held.select("a", "b", "c", F.explode(F.array(
-        F.struct(F.col("old").alias("s"), (-F.col("y")).alias("pos"), (F.col("y") - 1).alias("neg")),
-        F.struct((F.col("old") - F.col("v")).alias("s"), F.col("y").alias("pos"), (1 - F.col("y")).alias("neg")))).alias("m"))
-    moves = summed_changes(moves.select("a", "b", "c", "m.*"), "a", "b", "c")
+    own = cells.join(lab, "id").where("v > 0")
+    values = own.groupBy("id").agg(F.collect_list("f").alias("features"), F.collect_list("v").alias("held"))
+    # incidents with a frequent feature are dealt to blocks, each of which meets all triples of the feature
+    size = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("f")) / MOVED_BLOCK)
+    own = own.withColumn("block", F.pmod(F.xxhash64("id"), size)).join(values, "id").withColumnRenamed("f", "c")
+    moved = f"{run_folder(spark, 'feature_triples')}/moved"
+    own.write.parquet(moved)
+    blocks = spark.read.parquet(moved).select("c", "block").distinct()
+    moves = spark.read.parquet(moved).groupBy("c", "block").cogroup(triples.join(blocks, "c").groupBy("c", "block")).applyInPandas(
+        moved_counts, "a int, b int, c int, s long, pos long, neg long")
+    moves = summed_changes(moves, "a", "b", "c")
     both_ways = counts.select("a", "b", "s", "pos", "neg").union(counts.select("b", "a", -F.col("s"), "pos", "neg"))
     auc = moves.groupBy("a").cogroup(both_ways.groupBy("a")).applyInPandas(moved_auc, "a int, b int, c int, auc double")
     return auc.join(triples, ["a", "b", "c"]).select("a", "b", "c", flipped(F.col("auc")).alias("auc"), "best").where(
