@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.sources.tables import growing
+
 
 def period_index(df: DataFrame, period: str, name: str = "period_index") -> DataFrame:
     """Add the zero-based rank of ``period`` among the distinct periods present.
@@ -58,7 +60,7 @@ def added_items(rows: DataFrame, entity: str, period: str, index: str, flags: Se
     prev = rows.select(entity, (F.col(index) + 1).alias(index), F.lit(1).alias("_seen"),
                        *[F.col(f).alias(f"_p{i}") for i, f in enumerate(flags)])
     cur = rows.where(F.col(index) > 0).select(entity, period, index, *flags)
-    joined = cur.join(prev, [entity, index], "left")
+    joined = cur.join(growing(prev), [entity, index], "left")
     entries = [
         F.when((F.col(f) == 1) & (F.col("_seen").isNull() | (F.col(f"_p{i}") == 0)),
                F.struct(F.lit(f).alias("product"), F.lit(i).alias("product_index")))

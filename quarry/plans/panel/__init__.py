@@ -18,7 +18,7 @@ from quarry.operators.metrics import average_precision_at_k
 from quarry.operators.ordering import ordered_position, string_sort_key
 from quarry.operators.periods import added_items, change_flags, cohort_counts, exact_lags, period_table
 from quarry.sources.feature_store import read_periods, write_periods
-from quarry.sources.tables import PRODUCT_FLAGS, read_table
+from quarry.sources.tables import PRODUCT_FLAGS, growing, read_table
 from quarry.session import path_exists, run_folder, ship_package
 
 KEY = ["fecha_dato", "ncodpers"]
@@ -240,7 +240,7 @@ def next_product_training_set(spark: SparkSession, root: str, first: str = "2015
     zeros = F.array(*[F.lit(0) for _ in PRODUCT_FLAGS])
     lagged = exact_lags(held, "ncodpers", "month_index", "_flags", list(range(1, lags + 1)), fill=zeros,
                         prefix="lag_")
-    out = adds.join(lagged.where(F.col("fecha_dato") >= F.lit(first).cast("date")), ["ncodpers", "fecha_dato"])
+    out = adds.join(growing(lagged.where(F.col("fecha_dato") >= F.lit(first).cast("date"))), ["ncodpers", "fecha_dato"])
     return out.select("ncodpers", "fecha_dato", "product_index", "age", "seniority", "income", "segmento",
                       *[F.col(f"lag_{k}") for k in range(1, lags + 1)])
 
