@@ -423,7 +423,7 @@ def addition_training(rows: DataFrame, adds: DataFrame, first: int, stop: int |
     now = rows.where((F.col("month_index") >= first) & (F.col("month_index") < stop)).select(
         "ncodpers", "fecha_dato", "month_index")
     got = adds.groupBy("ncodpers", "fecha_dato").agg(F.collect_list("product_index").alias("actual"))
-    return now.join(prev, ["ncodpers", "month_index"]).join(got, ["ncodpers", "fecha_dato"], "left")
+    return now.join(growing(prev), ["ncodpers", "month_index"]).join(growing(got), ["ncodpers", "fecha_dato"], "left")
 
 
 def segment_rates(train_rows: DataFrame, adds: DataFrame, smoothing: float) -> DataFrame:
@@ -456,7 +456,7 @@ def rank_by_rates(customers: DataFrame, rates: DataFrame, fallback: list[int]) -
         (-F.col("rate")).alias("r"), F.col("_o"), F.col("product_index")))).alias("_c"))
     recs = ranked.select("ncodpers", F.slice(F.transform("_c", lambda e: e["product_index"]), 1, TOP_K).alias("recs"))
     # a customer who holds every product has none left to recommend
-    return customers.select("ncodpers").join(recs, "ncodpers", "left").select(
+    return customers.select("ncodpers").join(growing(recs), "ncodpers", "left").select(
         "ncodpers", F.coalesce("recs", F.array().cast("array<int>")).alias("recs"))
 
 
@@ -473,7 +473,7 @@ def popularity_recs(customers: DataFrame, ranking: list[int]) -> DataFrame:
 
 
 def map_at_k(recs: DataFrame, truth: DataFrame) -> float:
-    scored = recs.join(truth.select("ncodpers", "actual"), "ncodpers")
+    scored = recs.join(growing(truth.select("ncodpers", "actual")), "ncodpers")
     return scored.agg(F.avg(average_precision_at_k(F.col("actual"), F.col("recs"), TOP_K))).first()[0] or 0.0
 
 
@@ -487,9 +487,14 @@ def next_product_recommender(spark: SparkSession, root: str, smoothing: float =
     popularity in every one of these months. From T itself only the list of customers is taken;
     segments and holdings are those of T-1. Written as CSV with a header.
     """
-    rows = indexed_rows(spark, root, ["segmento", *PRODUCT_FLAGS])
-    adds = added_items(rows, "ncodpers", "fecha_dato", "month_index", PRODUCT_FLAGS).join(
-        rows.select("ncodpers", "fecha_dato", "month_index"), ["ncodpers", "fecha_dato"])
+    path = folder or run_folder(spark, "next_product_recommender")
+    # every month checked reads the panel and its additions, so both are worked out once and written
+    parts = run_folder(spark, "next_product_recommender_inputs")
+    indexed_rows(spark, root, ["segmento", *PRODUCT_FLAGS]).write.parquet(f"{parts}/rows")
+    rows = spark.read.parquet(f"{parts}/rows")
+    added_items(rows, "ncodpers", "fecha_dato", "month_index", PRODUCT_FLAGS).join(
+        growing(rows.select("ncodpers", "fecha_dato", "month_index")), ["ncodpers", "fecha_dato"]).write.parquet(f"{parts}/additions")
+    adds = spark.read.parquet(f"{parts}/additions")
     t = rows.agg(F.max("month_index")).first()[0]
 
     def history(upto: int) -> DataFrame:
@@ -507,7 +512,7 @@ def next_product_recommender(spark: SparkSession, root: str, smoothing: float =
     use_rates = len(tested) > 0 and all(rates_win(month) for month in tested)
     now = rows.where(F.col("month_index") == t).select("ncodpers")
     prev = rows.where(F.col("month_index") == t - 1).select("ncodpers", "segmento", flag_array().alias("_held"))
-    customers = now.join(prev, "ncodpers", "left").withColumn(
+    customers = now.join(growing(prev), "ncodpers", "left").withColumn(
         "_held", F.coalesce("_held", F.array(*[F.lit(0) for _ in PRODUCT_FLAGS])))
     ranking = popularity_order(adds, t)
     if use_rates and t >= 2:
@@ -517,7 +522,6 @@ def next_product_recommender(spark: SparkSession, root: str, smoothing: float =
     names = F.array(*[F.lit(f) for f in PRODUCT_FLAGS])
     out = recs.select("ncodpers", F.array_join(F.transform("recs", lambda p: F.element_at(names, p + 1)), " ")
                       .alias("added_products"))
-    path = folder or run_folder(spark, "next_product_recommender")
     out.write.mode("overwrite").option("header", True).csv(path)
     return spark.read.schema("ncodpers bigint, added_products string").option("header", True).csv(path)
 

@@ -27,3 +27,11 @@ def test_training_rows_of_next_products(spark, scratch):
     found = panel.next_product_training_set(spark, small_panel(spark, scratch))
     assert broadcast_keys(found) == {"[fecha_dato]"}  # the few months
     assert found.count() == 20 * 24 * 3 // 5
+
+
+def test_months_the_recommender_learns_from(spark, scratch):
+    rows = panel.indexed_rows(spark, small_panel(spark, scratch), ["segmento", *PRODUCT_FLAGS])
+    adds = panel.added_items(rows, "ncodpers", "fecha_dato", "month_index", PRODUCT_FLAGS)
+    months = panel.addition_training(rows, adds, 1, 4)
+    assert broadcast_keys(months) == {"[fecha_dato]"}
+    assert months.count() == 3 * 20
