@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.sources.tables import growing
+
 MISSING = -9999
 
 
@@ -27,7 +29,7 @@ def neighbor_values(positioned: DataFrame, key: str, group: str, values: Sequenc
     targets = positioned.select(
         group, F.col(position).alias("_target"), *[F.col(v).alias(f"n_{v}") for v in values]
     )
-    return probes.join(targets, [group, "_target"]).drop("_target")
+    return probes.join(growing(targets), [group, "_target"]).drop("_target")
 
 
 def neighbor_labels(positioned: DataFrame, key: str, group: str, label: str, k: int = 10,
@@ -39,7 +41,7 @@ def neighbor_labels(positioned: DataFrame, key: str, group: str, label: str, k:
     offsets = [o for o in range(-k, k + 1) if o != 0]
     found = neighbor_values(positioned, key, group, [label], offsets, position).withColumn("_hit", F.lit(1))
     grid = positioned.select(key, F.explode(F.array(*[F.lit(o) for o in offsets])).alias("offset"))
-    joined = grid.join(found.drop(group), [key, "offset"], "left")
+    joined = grid.join(growing(found.drop(group)), [key, "offset"], "left")
     value = (
         F.when(F.col("_hit").isNull(), F.lit(MISSING))
         .when(F.col(f"n_{label}").isNull(), F.lit(-1))
@@ -67,7 +69,7 @@ def neighbor_label_stats(positioned: DataFrame, key: str, group: str, label: str
             aggs.append(F.count(F.when(cond, 1)).alias(f"c_{direction}_{k}"))
             aggs.append(F.sum(F.when(cond, lab)).alias(f"s_{direction}_{k}"))
     wide = found.groupBy(key).agg(*aggs)
-    ids = positioned.select(key).join(wide, key, "left")
+    ids = positioned.select(key).join(growing(wide), key, "left")
     entries = [
         F.struct(F.lit(d).alias("direction"), F.lit(k).alias("k"),
                  F.coalesce(F.col(f"c_{d}_{k}"), F.lit(0)).alias("n_known"),
@@ -92,7 +94,7 @@ def neighbor_diffs(positioned: DataFrame, key: str, group: str, values: Sequence
         aggs.append(F.max(F.when(F.col("offset") == -shift, F.col(f"n_{v}"))).alias(f"_p_{v}"))
         aggs.append(F.max(F.when(F.col("offset") == shift, F.col(f"n_{v}"))).alias(f"_n_{v}"))
     wide = found.groupBy(key).agg(*aggs)
-    out = positioned.select(key, *values).join(wide, key, "left")
+    out = positioned.select(key, *values).join(growing(wide), key, "left")
     cols = [key, *values]
     for v in values:
         cols.append(F.coalesce(F.col(v) - F.col(f"_p_{v}"), F.lit(MISSING)).alias(f"diff_prev_{v}"))

@@ -20,7 +20,7 @@ from quarry.operators.models import (class_probabilities, filled, fit_classifier
 from quarry.operators.neighbors import neighbor_label_stats, neighbor_labels
 from quarry.plans import incidents as inc
 from quarry.session import checkpoint_root, path_exists, run_folder
-from quarry.sources.tables import read_table
+from quarry.sources.tables import growing, read_table
 
 LABEL = "fault_severity"
 N_CLASSES = 3
@@ -46,16 +46,24 @@ def pivot_block(df: DataFrame, item: str, prefix: str, codes: list[int], name: s
     return wide.select("id", *[F.col(str(c)).cast("double").alias(f"{name}_{c}") for c in codes])
 
 
-def neighbour_label_blocks(positioned: DataFrame) -> list[DataFrame]:
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` as read back from a new folder of this run, so that its many readers don't each work it out."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def neighbour_label_block(positioned: DataFrame) -> DataFrame:
     """Labels of the incidents before and after each one at its location, and statistics of the known ones."""
     offsets = [o for o in range(-NEIGHBOURS, NEIGHBOURS + 1) if o != 0]
     labels = neighbor_labels(positioned, "id", "location", LABEL, NEIGHBOURS)
     wide = labels.groupBy("id").pivot("offset", offsets).agg(F.first("label"))
     wide = wide.select("id", *[F.col(str(o)).alias(f"{'prev' if o < 0 else 'next'}_label_{abs(o)}") for o in offsets])
     stats = neighbor_label_stats(positioned, "id", "location", LABEL).where(F.col("k").isin(3, 5, 10))
-    return [wide, stats.groupBy("id").pivot("direction", ["prev", "next"]).agg(
+    stats = stats.groupBy("id").pivot("direction", ["prev", "next"]).agg(
         *[F.max(F.when(F.col("k") == k, F.col("label_mean"))).alias(f"mean_{k}") for k in (3, 5, 10)],
-        *[F.max(F.when(F.col("k") == k, F.col("n_known"))).alias(f"known_{k}") for k in (3, 5, 10)])]
+        *[F.max(F.when(F.col("k") == k, F.col("n_known"))).alias(f"known_{k}") for k in (3, 5, 10)])
+    return growing(written(wide.join(growing(stats), "id", "left"), "neighbour_labels"))
 
 
 def feature_table(spark: SparkSession, root: str, vocab: dict | None = None) -> tuple[DataFrame, dict]:
@@ -83,7 +91,7 @@ def feature_table(spark: SparkSession, root: str, vocab: dict | None = None) ->
     profile = inc.location_profile(spark, root).drop("location_id")
     diffs = inc.log_diff_columns(positioned).drop("n_logs", "vol")
     blocks = [severity, log_stats, resources, categories, event_counts, time, rank, profile,
-              *neighbour_label_blocks(positioned), diffs, pivot_block(events, "event_type", "event_type", vocab["event"], "event", None),
+              neighbour_label_block(positioned), diffs, pivot_block(events, "event_type", "event_type", vocab["event"], "event", None),
               pivot_block(logs, "log_feature", "feature", vocab["log"], "log", "volume")]
     table = base
     for block in blocks:
@@ -128,11 +136,9 @@ def hide_labels(data: DataFrame, held: Column) -> DataFrame:
     known = F.when(~F.coalesce(held, F.lit(False)), F.col(LABEL)).alias(LABEL)
     timed = data.where(F.col("rank_asc") > 0)
     positioned = timed.select("id", "location", (F.col("rank_asc") - 1).cast("long").alias("position"), known).dropDuplicates(["id"])
-    out = data
-    for block in neighbour_label_blocks(positioned):
-        names = [c for c in block.columns if c != "id"]
-        out = out.drop(*names).join(block, "id", "left")
-        out = filled(out, names)
+    block = neighbour_label_block(written(positioned, "incident_positions"))
+    names = [c for c in block.columns if c != "id"]
+    out = filled(data.drop(*names).join(block, "id", "left"), names)
     path = run_folder(data.sparkSession, "incident_features")
     out.select(*data.columns).write.parquet(path)
     return data.sparkSession.read.parquet(path)
@@ -160,7 +166,7 @@ def score(model, prior: list[float], df: DataFrame, keep: list[str] = ("id",)) -
 def with_split(data: DataFrame) -> DataFrame:
     """``data`` with ``split``: ``train``, ``valid``, or ``test`` for unlabelled rows."""
     split = inc.exact_holdout(data.where(F.col(LABEL).isNotNull()).select("id"), "id").select("id", "split")
-    return data.join(split, "id", "left").withColumn("split", F.coalesce("split", F.lit("test")))
+    return data.join(growing(written(split, "incident_split")), "id", "left").withColumn("split", F.coalesce("split", F.lit("test")))
 
 
 def holdout_parts(data: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -172,7 +178,7 @@ def holdout_parts(data: DataFrame) -> tuple[DataFrame, DataFrame]:
 def with_folds(data: DataFrame, k: int = 5) -> DataFrame:
     """``data`` with the stratified ``fold`` of each labelled row, NULL for the others."""
     folds = inc.stratified_folds(data.where(F.col(LABEL).isNotNull()).select("id", LABEL), "id", LABEL, k)
-    return data.join(folds.select("id", "fold"), "id", "left")
+    return data.join(growing(written(folds.select("id", "fold"), "incident_folds")), "id", "left")
 
 
 def fold_parts(folded: DataFrame, fold: int) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -214,7 +220,7 @@ def ordinal_scores(train: DataFrame, target: DataFrame, cols: list[str]) -> Data
         p = class_probabilities(model, target, ["id"], "_p").select(
             "id", (F.lit(1.0 - PRIOR_WEIGHT) * F.element_at("_p", 2) + F.lit(PRIOR_WEIGHT * rate)).alias(f"_p{cut}"))
         parts.append(p)
-    joined = parts[0].join(parts[1], "id")
+    joined = parts[0].join(growing(parts[1]), "id")
     a, b = F.col("_p0"), F.col("_p1")
     raw = F.array(F.lit(1.0) - a, a * (F.lit(1.0) - b), b)
     return joined.select("id", *probability_columns(normalised(raw), N_CLASSES))

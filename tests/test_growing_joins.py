@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime
 import re
 
-from quarry.plans import panel
+from pyspark.sql import functions as F
+
+from quarry.plans import panel, severity
 from quarry.sources.tables import PRODUCT_FLAGS, SCHEMAS
 
 
@@ -35,3 +37,20 @@ def test_months_the_recommender_learns_from(spark, scratch):
     months = panel.addition_training(rows, adds, 1, 4)
     assert broadcast_keys(months) == {"[fecha_dato]"}
     assert months.count() == 3 * 20
+
+
+def test_incidents_with_hidden_labels(spark):
+    features = ["rank_asc", *[f"{way}_label_{k}" for way in ("prev", "next") for k in range(1, 11)],
+                *[f"{way}_{kind}_{k}" for way in ("prev", "next") for kind in ("mean", "known") for k in (3, 5, 10)]]
+    rows = [(i, f"location {i % 3}", i % 2 if i % 5 else None, *[i // 3 + 1.0 if c == "rank_asc" else 0.0 for c in features])
+            for i in range(60)]
+    data = spark.createDataFrame(rows, f"id long, location string, fault_severity int, {', '.join(f'{c} double' for c in features)}")
+    split, folded = severity.with_split(data), severity.with_folds(data)
+    assert not broadcast_keys(split) and not broadcast_keys(folded)
+    hidden = severity.hide_labels(split, F.col("split") == "valid")
+    assert hidden.columns == split.columns and hidden.count() == 60
+    by_id = {r["id"]: r for r in hidden.collect()}
+    for i in range(3, 60):
+        before = by_id[i - 3]
+        known = before["fault_severity"] is not None and before["split"] != "valid"
+        assert by_id[i]["prev_label_1"] == (before["fault_severity"] if known else -1)
