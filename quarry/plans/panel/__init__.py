@@ -564,15 +564,19 @@ def next_product_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """
     from pyspark.ml.functions import vector_to_array
 
-    rows = indexed_rows(spark, root, ["segmento", "age", *PRODUCT_FLAGS])
+    path = run_folder(spark, "next_product_probabilities")
+    indexed_rows(spark, root, ["segmento", "age", *PRODUCT_FLAGS]).write.parquet(f"{path}/rows")
+    rows = spark.read.parquet(f"{path}/rows")
     adds = added_items(rows, "ncodpers", "fecha_dato", "month_index", PRODUCT_FLAGS)
     last = rows.agg(F.max("month_index")).first()[0]
     nothing = F.array(*[F.lit(0) for _ in PRODUCT_FLAGS])
     before = rows.select("ncodpers", (F.col("month_index") + 1).alias("month_index"), "segmento", padded_int("age").alias("age"),
                          flag_array().alias("held"))
-    known = rows.select("ncodpers", "fecha_dato", "month_index").join(before, ["ncodpers", "month_index"], "left").withColumn(
+    known = rows.select("ncodpers", "fecha_dato", "month_index").join(growing(before), ["ncodpers", "month_index"], "left").withColumn(
         "held", F.coalesce("held", nothing))
-    examples = known.where(F.col("month_index") < last).join(adds, ["ncodpers", "fecha_dato"])
+    # the fit reads its examples more than once
+    known.where(F.col("month_index") < last).join(growing(adds), ["ncodpers", "fecha_dato"]).write.parquet(f"{path}/examples")
+    examples = spark.read.parquet(f"{path}/examples")
     model, learnt = fit_next_product(examples)
     customers = known.where(F.col("month_index") == last)
     if model is None:

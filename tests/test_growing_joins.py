@@ -54,3 +54,9 @@ def test_incidents_with_hidden_labels(spark):
         before = by_id[i - 3]
         known = before["fault_severity"] is not None and before["split"] != "valid"
         assert by_id[i]["prev_label_1"] == (before["fault_severity"] if known else -1)
+
+
+def test_customers_with_their_next_products(spark, scratch):
+    found = panel.next_product_probabilities(spark, small_panel(spark, scratch))
+    assert not broadcast_keys(found)
+    assert found.count() == 20
