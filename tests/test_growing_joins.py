@@ -39,12 +39,13 @@ def test_months_the_recommender_learns_from(spark, scratch):
     assert months.count() == 3 * 20
 
 
-def test_incidents_with_hidden_labels(spark):
+def test_incidents_with_hidden_labels(spark, scratch):
     features = ["rank_asc", *[f"{way}_label_{k}" for way in ("prev", "next") for k in range(1, 11)],
                 *[f"{way}_{kind}_{k}" for way in ("prev", "next") for kind in ("mean", "known") for k in (3, 5, 10)]]
     rows = [(i, f"location {i % 3}", i % 2 if i % 5 else None, *[i // 3 + 1.0 if c == "rank_asc" else 0.0 for c in features])
             for i in range(60)]
-    data = spark.createDataFrame(rows, f"id long, location string, fault_severity int, {', '.join(f'{c} double' for c in features)}")
+    spark.createDataFrame(rows, f"id long, location string, fault_severity int, {', '.join(f'{c} double' for c in features)}").write.parquet(f"{scratch}/data")
+    data = spark.read.parquet(f"{scratch}/data")
     split, folded = severity.with_split(data), severity.with_folds(data)
     assert not broadcast_keys(split) and not broadcast_keys(folded)
     hidden = severity.hide_labels(split, F.col("split") == "valid")
