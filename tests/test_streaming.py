@@ -3,13 +3,16 @@ equals the batch result stated in SQL."""
 
 from __future__ import annotations
 
+import datetime
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
 
 from quarry.plans import package_sql
 from quarry.sources.streams import read_table_stream
+from quarry.sources.tables import PRODUCT_FLAGS, SCHEMAS
 from quarry.streaming import panel_additions, store_months
 from tests.compare import assert_same, duck
 
@@ -66,3 +69,25 @@ def test_panel_stream_batches_late_rows_and_restart(spark, data_dir):
     panel_additions.run_additions_stream(read_table_stream(spark, incoming, "panel_months", "*.parquet", 1), out, ckpt)
     assert_same(panel_additions.latest_additions(spark, out),
                 duck(root, package_sql("quarry.streaming", "panel_stream_added_products")))
+
+
+def test_panel_stream_keeps_the_last_row_of_a_month_without_python(spark, scratch):
+    os.makedirs(f"{scratch}/incoming")
+
+    def arrive(name: str, *rows: tuple) -> None:
+        full = [{"ncodpers": c, "fecha_dato": datetime.date(2015, m, 28), **dict.fromkeys(PRODUCT_FLAGS, 0), PRODUCT_FLAGS[3]: flag}
+                for c, m, flag in rows]
+        spark.createDataFrame(full, SCHEMAS["panel_months"]).coalesce(1).write.parquet(f"{scratch}/{name}")
+        part = next(f for f in os.listdir(f"{scratch}/{name}") if f.endswith(".parquet"))
+        shutil.copy(f"{scratch}/{name}/{part}", f"{scratch}/incoming/{name}.parquet")
+        stream = read_table_stream(spark, f"{scratch}/incoming", "panel_months", "*.parquet", 1)
+        assert "Pandas" not in panel_additions.additions_stream(stream)._jdf.queryExecution().analyzed().toString()
+        panel_additions.run_additions_stream(stream, f"{scratch}/versions", f"{scratch}/checkpoint")
+
+    def found() -> set:
+        return {(r["ncodpers"], r["fecha_dato"].month, r["product_index"]) for r in panel_additions.latest_additions(spark, f"{scratch}/versions").collect()}
+
+    arrive("a", (1, 1, 0), (1, 2, 1), (1, 4, 1), (2, 2, None), (2, 3, 1))
+    assert found() == {(1, 2, 3), (1, 4, 3)}
+    arrive("b", (1, 2, 0), (1, 3, 0), (2, 2, 0))  # corrects two rows and fills a gap
+    assert found() == {(1, 4, 3), (2, 3, 3)}
