@@ -8,7 +8,9 @@ and per-review work is bounded by the length of one review.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import centred_windows, letter_tokens, ngrams, review_tokens, strip_html
@@ -32,21 +34,28 @@ def review_clean_tokens(spark: SparkSession, root: str) -> DataFrame:
         "n_tokens", F.size("tokens").cast("int"))
 
 
-def term_counts(docs: DataFrame, terms) -> DataFrame:
-    """(id, term, tf) from an array of terms per document (a column name or expression).
+def term_counts(docs: DataFrame, terms: Callable[[Column], Column] = lambda tokens: tokens) -> DataFrame:
+    """(id, term, tf) of the ``terms`` made of each document's tokens.
 
-    An expression is exploded directly: projecting a long review's n-gram array into a column
-    first and exploding that column was several times slower.
+    Only tokens move between tasks, to bring rows of one id together. A document's terms are then sorted and
+    counted where they are, since they are several times larger than its text.
     """
-    return docs.select("id", F.explode(terms).alias("term")).groupBy("id", "term").agg(
-        F.count(F.lit(1)).cast("int").alias("tf"))
+    texts = docs.groupBy("id").agg(F.collect_list("tokens").alias("texts"))
+    ordered = texts.select("id", F.sort_array(F.flatten(F.transform("texts", terms))).alias("terms"))
+    size = F.size("terms")
+    pairs = F.arrays_zip(F.col("terms").alias("term"), F.concat(F.array(F.lit(None).cast("string")), F.slice("terms", F.lit(1), F.greatest(size - 1, F.lit(0)))).alias("before"))
+    firsts = F.filter(F.transform(pairs, lambda e, i: F.struct(F.when(~e["term"].eqNullSafe(e["before"]), e["term"]).alias("term"), i.alias("at"))),
+                      lambda e: e["term"].isNotNull())
+    starts = ordered.where(size > 0).select("id", size.alias("size"), firsts.alias("firsts"))
+    ends = F.concat(F.slice(F.col("firsts")["at"], F.lit(2), F.size("firsts")), F.array("size"))
+    runs = F.arrays_zip(F.col("firsts").alias("first"), ends.alias("end"))
+    return starts.select("id", F.explode(runs).alias("run")).select(
+        "id", "run.first.term", (F.col("run.end") - F.col("run.first.at")).cast("int").alias("tf"))
 
 
 def review_ngram_frequency(spark: SparkSession, root: str, max_n: int = 3, min_df: int = MIN_DF) -> DataFrame:
     """Document and collection frequency of word 1- to ``max_n``-grams with df >= ``min_df``."""
-    toks = review_clean_tokens(spark, root)
-    grams = F.flatten(F.array(*[ngrams(F.col("tokens"), n) for n in range(1, max_n + 1)]))
-    counts = term_counts(toks, grams)
+    counts = term_counts(review_clean_tokens(spark, root), lambda tokens: F.flatten(F.array(*[ngrams(tokens, n) for n in range(1, max_n + 1)])))
     per = counts.groupBy("term").agg(F.count(F.lit(1)).cast("long").alias("df"), F.sum("tf").cast("long").alias("cf"))
     return per.where(F.col("df") >= min_df).select(
         "term", (F.size(F.split("term", " "))).cast("int").alias("n"), "df", "cf")
@@ -54,7 +63,7 @@ def review_ngram_frequency(spark: SparkSession, root: str, max_n: int = 3, min_d
 
 def review_bag_of_words(spark: SparkSession, root: str, size: int = VOCAB_SIZE) -> DataFrame:
     """Counts of each review's tokens among the ``size`` most frequent corpus tokens."""
-    counts = term_counts(review_clean_tokens(spark, root), "tokens")
+    counts = term_counts(review_clean_tokens(spark, root))
     totals = counts.groupBy("term").agg(F.sum("tf").alias("_total"))
     vocab = totals.orderBy(F.col("_total").desc(), F.col("term")).limit(size).select("term")
     return counts.join(F.broadcast(vocab), "term").select("id", "term", F.col("tf").cast("int").alias("count"))
@@ -64,8 +73,7 @@ def tfidf_weights(spark: SparkSession, root: str, min_df: int = MIN_DF) -> DataF
     """L2-normalised sublinear TF-IDF weights of unigrams and bigrams, fitted on all reviews."""
     toks = review_clean_tokens(spark, root)
     n_docs = toks.count()
-    terms = F.concat(F.col("tokens"), ngrams(F.col("tokens"), 2))
-    counts = term_counts(toks, terms)
+    counts = term_counts(toks, lambda tokens: F.concat(tokens, ngrams(tokens, 2)))
     df = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") >= min_df)
     idf = F.lit(1.0) + F.log((F.lit(1.0) + F.lit(n_docs)) / (F.lit(1.0) + F.col("df")))
     raw = counts.join(df, "term").select("id", "term", ((F.lit(1.0) + F.log("tf")) * idf).alias("raw"))
