@@ -1,4 +1,4 @@
-"""Terms of reviews: counted where the review is, and compared through sums of their class."""
+"""Terms of reviews: counted where the review is, and turned into features once for all candidate models."""
 
 from __future__ import annotations
 
@@ -34,6 +34,15 @@ def small_reviews(spark, folder: str) -> str:
     return folder
 
 
+def test_features_are_fitted_once_for_each_kind_of_model(spark, scratch, monkeypatch):
+    fitted = []
+    fit = reviews.sentiment_features
+    monkeypatch.setattr(reviews, "sentiment_features", lambda texts, kind: fitted.append(kind) or fit(texts, kind))
+    out = {r["id"]: r["p_positive"] for r in reviews.review_sentiment_classifier(spark, small_reviews(spark, scratch)).collect()}
+    assert len(out) == 20 and all((p > 0.5) == (int(i.split("_")[0]) % 2 == 1) for i, p in out.items())
+    assert sorted(fitted[:-1]) == ["bayes", "logistic"]  # the last fit is the chosen model's
+
+
 def test_similarity_to_classes(spark, scratch):
     root = small_reviews(spark, scratch)
     found = reviews.review_class_cosine(spark, root)
