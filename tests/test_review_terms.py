@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,3 +57,8 @@ def test_similarity_to_classes(spark, scratch):
         others = [vectors[f"{i}_1"] for i in range(40) if i % 2 == r["sentiment"]]
         mean = sum(w * o.get(t, 0.0) for o in others for t, w in vectors[r["id"]].items()) / len(others)
         assert r["mean_cos"] == pytest.approx(mean)
+
+
+def test_weights_of_terms_are_counted_in_place(spark, scratch):
+    plan = reviews.review_tfidf(spark, small_reviews(spark, scratch))._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(id#\d+, term#", plan)
