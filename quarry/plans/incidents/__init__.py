@@ -69,9 +69,10 @@ def located_positions(spark: SparkSession, root: str, extra: DataFrame | None =
 def log_volume_stats(logs: DataFrame) -> DataFrame:
     """Row count, distinct features and volume statistics per incident id."""
     v = F.col("volume")
-    return logs.groupBy("id").agg(
+    # the few rows of an incident are smaller than half-made medians and sets of them, so the rows move
+    return logs.select("id", "log_feature", "volume").repartition("id").groupBy("id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("log_feature").alias("n_features"),
+        F.size(F.collect_set("log_feature")).cast("long").alias("n_features"),
         F.sum(v).cast("long").alias("volume_sum"),
         F.avg(v).alias("volume_mean"),
         F.min(v).alias("volume_min"),
@@ -272,7 +273,7 @@ def location_profile(spark: SparkSession, root: str) -> DataFrame:
     loc_logs = logs.groupBy("location_id").agg(
         F.count(F.lit(1)).alias("loc_log_rows"), F.sum("volume").cast("long").alias("loc_volume_sum"),
         F.median("volume").cast("double").alias("loc_volume_median"),
-        F.count_distinct("log_feature").alias("loc_features"),
+        F.size(F.collect_set("log_feature")).alias("loc_features"),
     )
     spread = logs.groupBy("log_feature").agg(F.count_distinct("location_id").alias("feature_locations"))
     own = logs.select("id", "log_feature").distinct().join(spread, "log_feature")

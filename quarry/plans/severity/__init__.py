@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quarry.functions.codes import parse_code
 from quarry.operators.models import (class_probabilities, filled, fit_classifier, mean_log_loss, normalised,
                                      probability_columns, row_log_loss, smooth, weighted_blend)
-from quarry.operators.neighbors import neighbor_label_stats, neighbor_labels
+from quarry.operators.neighbors import label_columns, label_stat_columns, with_neighbors
 from quarry.plans import incidents as inc
 from quarry.session import checkpoint_root, path_exists, run_folder
 from quarry.sources.tables import growing, read_table
@@ -37,13 +37,23 @@ def frequent_codes(df: DataFrame, item: str, prefix: str, min_freq: int = MIN_FR
     return sorted(r[0] for r in counts.select(parse_code(item, prefix)).collect() if r[0] is not None)
 
 
-def pivot_block(df: DataFrame, item: str, prefix: str, codes: list[int], name: str, weight: str | None) -> DataFrame:
-    """One column per code: summed ``weight`` (or row count) of that item per incident."""
+def item_values(df: DataFrame, item: str, prefix: str, codes: list[int], name: str, weight: str | None) -> DataFrame:
+    """Summed ``weight`` (or row count) of each item in ``codes`` per incident, as one map by code named ``name``.
+
+    A map is as long as the incident has items. Rows with a column for each code would be many times wider, so
+    :func:`item_columns` makes the columns once all joins are done.
+    """
     coded = df.select("id", parse_code(item, prefix).alias("_code"), *([weight] if weight else []))
-    coded = coded.where(F.col("_code").isin(codes))
+    # both aggregates run where this puts the rows
+    coded = coded.where(F.col("_code").isin(codes)).repartition("id")
     agg = F.sum(weight) if weight else F.count(F.lit(1))
-    wide = coded.groupBy("id").pivot("_code", codes).agg(agg)
-    return wide.select("id", *[F.col(str(c)).cast("double").alias(f"{name}_{c}") for c in codes])
+    values = coded.groupBy("id", "_code").agg(agg.cast("double").alias("_value"))
+    return values.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("_code", "_value"))).alias(name))
+
+
+def item_columns(codes: list[int], name: str) -> list[Column]:
+    """One column per code from the map ``name``, NULL where the incident doesn't have the item."""
+    return [F.try_element_at(name, F.lit(c)).alias(f"{name}_{c}") for c in codes]
 
 
 def written(df: DataFrame, job: str) -> DataFrame:
@@ -55,15 +65,15 @@ def written(df: DataFrame, job: str) -> DataFrame:
 
 def neighbour_label_block(positioned: DataFrame) -> DataFrame:
     """Labels of the incidents before and after each one at its location, and statistics of the known ones."""
-    offsets = [o for o in range(-NEIGHBOURS, NEIGHBOURS + 1) if o != 0]
-    labels = neighbor_labels(positioned, "id", "location", LABEL, NEIGHBOURS)
-    wide = labels.groupBy("id").pivot("offset", offsets).agg(F.first("label"))
-    wide = wide.select("id", *[F.col(str(o)).alias(f"{'prev' if o < 0 else 'next'}_label_{abs(o)}") for o in offsets])
-    stats = neighbor_label_stats(positioned, "id", "location", LABEL).where(F.col("k").isin(3, 5, 10))
-    stats = stats.groupBy("id").pivot("direction", ["prev", "next"]).agg(
-        *[F.max(F.when(F.col("k") == k, F.col("label_mean"))).alias(f"mean_{k}") for k in (3, 5, 10)],
-        *[F.max(F.when(F.col("k") == k, F.col("n_known"))).alias(f"known_{k}") for k in (3, 5, 10)])
-    return growing(written(wide.join(growing(stats), "id", "left"), "neighbour_labels"))
+    def columns(nearby) -> list[Column]:
+        labels = label_columns(nearby, LABEL, NEIGHBOURS)
+        stats = label_stat_columns(nearby, LABEL, (3, 5, 10))
+        return [*[value.alias(f"{'prev' if o < 0 else 'next'}_label_{abs(o)}") for o, value in labels.items()],
+                *[stats[way, k][i].alias(f"{way}_{name}_{k}") for way in ("prev", "next") for name, i in (("mean", 2), ("known", 0))
+                  for k in (3, 5, 10)]]
+
+    return growing(with_neighbors(positioned.select("id", "location", "position", LABEL), "location", NEIGHBOURS, columns)
+                   .drop("location", "position", LABEL))
 
 
 def feature_table(spark: SparkSession, root: str, vocab: dict | None = None) -> tuple[DataFrame, dict]:
@@ -91,12 +101,13 @@ def feature_table(spark: SparkSession, root: str, vocab: dict | None = None) ->
     profile = inc.location_profile(spark, root).drop("location_id")
     diffs = inc.log_diff_columns(positioned).drop("n_logs", "vol")
     blocks = [severity, log_stats, resources, categories, event_counts, time, rank, profile,
-              neighbour_label_block(positioned), diffs, pivot_block(events, "event_type", "event_type", vocab["event"], "event", None),
-              pivot_block(logs, "log_feature", "feature", vocab["log"], "log", "volume")]
+              neighbour_label_block(positioned), diffs, item_values(events, "event_type", "event_type", vocab["event"], "event", None),
+              item_values(logs, "log_feature", "feature", vocab["log"], "log", "volume")]
     table = base
     for block in blocks:
-        table = table.join(block, "id", "left")
-    return table, vocab
+        table = table.join(growing(block), "id", "left")
+    plain = [c for c in table.columns if c not in vocab]
+    return table.select(*plain, *item_columns(vocab["event"], "event"), *item_columns(vocab["log"], "log")), vocab
 
 
 def feature_columns(table: DataFrame) -> list[str]:
@@ -136,7 +147,7 @@ def hide_labels(data: DataFrame, held: Column) -> DataFrame:
     known = F.when(~F.coalesce(held, F.lit(False)), F.col(LABEL)).alias(LABEL)
     timed = data.where(F.col("rank_asc") > 0)
     positioned = timed.select("id", "location", (F.col("rank_asc") - 1).cast("long").alias("position"), known).dropDuplicates(["id"])
-    block = neighbour_label_block(written(positioned, "incident_positions"))
+    block = neighbour_label_block(positioned)
     names = [c for c in block.columns if c != "id"]
     out = filled(data.drop(*names).join(block, "id", "left"), names)
     path = run_folder(data.sparkSession, "incident_features")

@@ -7,7 +7,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from quarry.plans import panel, severity
+from quarry.operators.neighbors import BLOCK, neighbor_label_stats, neighbor_labels
+from quarry.plans import incidents, panel, severity
 from quarry.sources.tables import PRODUCT_FLAGS, SCHEMAS
 
 
@@ -61,3 +62,26 @@ def test_customers_with_their_next_products(spark, scratch):
     found = panel.next_product_probabilities(spark, small_panel(spark, scratch))
     assert not broadcast_keys(found)
     assert found.count() == 20
+
+
+def test_neighbours_are_found_in_one_move(spark):
+    """Rows meet their neighbours in windows over blocks of a group, so that none is copied for each neighbour."""
+    rows = spark.range(10000).select("id", F.lit("a").alias("place"), F.col("id").alias("position"),
+                                     F.when(F.col("id") % 3 > 0, F.col("id") % 3).cast("int").alias("label"))
+    for found in (neighbor_labels(rows, "id", "place", "label"), neighbor_label_stats(rows, "id", "place", "label")):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 1
+    # also across the end of a block
+    labels = neighbor_labels(rows, "id", "place", "label").where(F.col("id").isin(0, BLOCK - 1, BLOCK)).collect()
+    assert len(labels) == 60
+    for r in labels:
+        at = r["id"] + r["offset"]
+        assert r["label"] == (-9999 if at < 0 else at % 3 or -1)
+
+
+def test_log_statistics_move_each_row_once(spark, scratch):
+    rows = [(i, f"feature {f}", f if f else None) for i in range(5) for f in (0, 1, 1, 3)]
+    spark.createDataFrame(rows, SCHEMAS["incident_logs"]).write.parquet(f"{scratch}/incident_logs.parquet")
+    found = incidents.log_volume_stats(spark.read.parquet(f"{scratch}/incident_logs.parquet"))
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r["n_rows"], r["n_features"], r["volume_sum"], r["volume_median"]) for r in found.collect()} == {(4, 3, 5, 1.0)}
