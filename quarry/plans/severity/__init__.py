@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.codes import parse_code
+from quarry.operators.boosting import at_once
 from quarry.operators.models import (class_probabilities, filled, fit_classifier, mean_log_loss, normalised,
                                      probability_columns, row_log_loss, smooth, weighted_blend)
 from quarry.operators.neighbors import label_columns, label_stat_columns, with_neighbors
@@ -327,18 +328,23 @@ def incident_learning_curve(spark: SparkSession, root: str, k: int = 5, trees: i
     in every sample whose size exceeds its seeded draw, so smaller samples nest in larger ones."""
     data, cols = model_input(spark, root)
     folded = with_folds(data, k).withColumn("_u", uniform_draw("id", "curve"))
-    folds = [fold_parts(folded, f)[:2] for f in range(k)]
-    rows = []
-    for size in CURVE_SIZES:
-        train_losses, valid_losses = [], []
-        for train, valid in folds:
+
+    def losses(fold: int) -> list[tuple[float, float]]:
+        train, valid, _ = fold_parts(folded, fold)
+        out = []
+        for size in CURVE_SIZES:
             part = train.where(F.col("_u") < F.lit(size))
             model, prior = fit_severity(part, cols, trees=trees)
-            train_losses.append(mean_log_loss(score(model, prior, part, ["id", LABEL]), "probs", LABEL)
-                                .first()["log_loss"])
-            valid_losses.append(mean_log_loss(score(model, prior, valid, ["id", LABEL]), "probs", LABEL)
-                                .first()["log_loss"])
-        rows.append((size, *_mean_std(train_losses), *_mean_std(valid_losses)))
+            both = score(model, prior, part.unionByName(valid), [LABEL, "fold"])
+            found = {r["held"]: r["log_loss"] for r in mean_log_loss(
+                both.withColumn("held", F.col("fold") == fold), "probs", LABEL, ["held"]).collect()}
+            out.append((found[False], found[True]))
+        return out
+
+    # a fit has many short steps that leave cores idle, so the folds are fitted side by side
+    by_fold = at_once([lambda f=f: losses(f) for f in range(k)])
+    rows = [(size, *_mean_std([fold[i][0] for fold in by_fold]), *_mean_std([fold[i][1] for fold in by_fold]))
+            for i, size in enumerate(CURVE_SIZES)]
     return spark.createDataFrame(rows, "size double, train_mean double, train_std double, valid_mean double, "
                                        "valid_std double")
 
