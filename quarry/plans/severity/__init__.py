@@ -538,7 +538,7 @@ def incident_stacking_model(spark: SparkSession, root: str, k: int = 5, folder:
         target = parts.where((F.col("split") != "train") | (F.col("fold") == fold))
         for kind in MEMBERS:
             model, prior = fit_severity(train, cols, kind, **({"trees": 60} if kind == "forest" else {}))
-            part = score(model, prior, target, ["id", "split", LABEL]).withColumn("model", F.lit(kind))
+            part = written_scores(model, prior, target, ["id", "split", LABEL]).withColumn("model", F.lit(kind))
             scores = part if scores is None else scores.unionByName(part)
     means = [F.avg(F.get("probs", F.lit(c))) for c in range(N_CLASSES)]
     scores.groupBy("id", "split", LABEL, "model").agg(F.array(*means).alias("probs")).write.mode("overwrite").parquet(f"{base}/first_level")
