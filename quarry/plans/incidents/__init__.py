@@ -889,20 +889,40 @@ def value_bin() -> Column:
 
 
 def subset_scores(rows: DataFrame, cells: DataFrame, weights: DataFrame, members: DataFrame) -> DataFrame:
-    """``(subset, id, score)`` of every subset's naive Bayes model for every id of ``rows``.
+    """``rows`` with ``subset`` and ``score``, for the naive Bayes model of every subset.
 
     A feature's weight is the same in every subset, so no model is fitted twice: a row starts with the weights of all the
-    subset's features as if absent, and each feature that it has replaces one of them.
+    subset's features as if absent, and each feature that it has replaces one of them. All subsets' scores are made
+    where the row is, from a table of features by subsets that is the same for all rows.
     """
+    ship_package(rows.sparkSession)
     absent = weights.where("bin = -1").select("f", F.col("weight").alias("without"))
-    start = members.join(absent, "f").groupBy("subset").agg(F.sum("without").alias("start"))
+    known = members.join(absent, "f").groupBy("f", "without").agg(F.collect_list("subset").alias("subsets")).orderBy("f").collect()
+    names = [r["subset"] for r in members.select("subset").distinct().orderBy("subset").collect()]
+    place = {name: i for i, name in enumerate(names)}
+    member = np.zeros((len(known), len(names)))
+    for i, r in enumerate(known):
+        member[i, [place[subset] for subset in r["subsets"]]] = 1.0
+    start = np.array([r["without"] for r in known]) @ member
+
     own = cells.join(rows.select("id"), "id", "left_semi").select("id", "f", value_bin().alias("bin"))
+    numbers = rows.sparkSession.createDataFrame([(r["f"], i) for i, r in enumerate(known)], "f string, number int")
     # a value never seen in training says nothing
-    own = own.join(F.broadcast(absent), "f").join(F.broadcast(weights), ["f", "bin"], "left").select(
-        "id", "f", (F.coalesce("weight", F.lit(0.0)) - F.col("without")).alias("change"))
-    changed = own.join(F.broadcast(members), "f").groupBy("subset", "id").agg(F.sum("change").alias("change"))
-    return rows.select("id").crossJoin(F.broadcast(start)).join(changed, ["subset", "id"], "left").select(
-        "subset", "id", (F.col("start") + F.coalesce("change", F.lit(0.0))).alias("score"))
+    own = own.join(F.broadcast(absent.join(numbers, "f")), "f").join(F.broadcast(weights), ["f", "bin"], "left").select(
+        "id", F.struct("number", (F.coalesce("weight", F.lit(0.0)) - F.col("without")).alias("change")).alias("held"))
+    held = own.groupBy("id").agg(F.collect_list("held").alias("held")).select("id", "held.number", "held.change")
+
+    @F.pandas_udf("array<double>")
+    def scores(number: pd.Series, change: pd.Series) -> pd.Series:
+        changed = np.zeros((len(number), len(member)))
+        for row, (features, by) in enumerate(zip(number, change)):
+            if features is not None:
+                changed[row, features] = by
+        # equal rows get equal scores, whatever rows are multiplied with them
+        return pd.Series(list(np.round(start + changed @ member, 9)))
+
+    scored = rows.join(held, "id", "left").select(*rows.columns, F.posexplode(scores("number", "change")).alias("_at", "score"))
+    return scored.select(*rows.columns, F.get(F.lit(names), F.col("_at")).alias("subset"), "score")
 
 
 def feature_subset_search(spark: SparkSession, root: str, top: int = 300, subsets: int = 500, size: int = 250,
@@ -927,8 +947,10 @@ def feature_subset_search(spark: SparkSession, root: str, top: int = 300, subset
         "_n", F.row_number().over(drawn)).where(F.col("_n") <= size).select("subset", "f")
     members.write.parquet(f"{path}/members")
     members = spark.read.parquet(f"{path}/members")
-    scored = subset_scores(valid, cells, value_weights(train, cells), members).join(valid, "id")
-    auc = auc_from_counts(score_counts(scored, "y", "score", ["subset"]), "score", by=["subset"])
+    scored = subset_scores(valid, cells, value_weights(train, cells), members)
+    # ranking reads the counts three times
+    score_counts(scored, "y", "score", ["subset"]).write.parquet(f"{path}/scores")
+    auc = auc_from_counts(spark.read.parquet(f"{path}/scores"), "score", by=["subset"])
     found = members.groupBy("subset").agg(F.sort_array(F.collect_list("f")).alias("features")).join(auc.select("subset", "auc"), "subset", "left")
     # one row per subset
     ranked = sorted(found.collect(), key=lambda r: (-(r["auc"] or 0.0), r["subset"]))

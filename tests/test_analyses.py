@@ -78,6 +78,18 @@ def test_subset_scores_equal_models_fitted_one_by_one(spark, data_dir):
     assert all(len(a & b) <= 0.7 * len(a | b) for i, a in enumerate(kept) for b in kept[:i])
 
 
+def test_scores_of_all_subsets_are_made_where_the_row_is(spark):
+    rows = spark.createDataFrame([(i, i % 2) for i in range(6)], "id long, y int")
+    cells = spark.createDataFrame([(1, "a", 1), (2, "a", 3), (2, "b", 1), (3, "c", 1)], "id long, f string, v long")
+    weights = spark.createDataFrame([("a", -1, 0.5), ("a", 1, 2.0), ("b", -1, 0.25), ("b", 1, -1.0)], "f string, bin int, weight double")
+    members = spark.createDataFrame([(0, "a"), (0, "b"), (7, "b")], "subset int, f string")
+    found = incidents.subset_scores(rows, cells, weights, members)
+    assert {(r["id"], r["subset"]): r["score"] for r in found.collect()} == {
+        **{(i, 0): 0.75 for i in (0, 3, 4, 5)}, **{(i, 7): 0.25 for i in (0, 1, 3, 4, 5)}, (1, 0): 2.25, (2, 0): -1.0, (2, 7): -1.0}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "subset" not in "".join(line for line in plan.splitlines() if "Exchange" in line)
+
+
 def test_interaction_gain_matches_brute_force(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     table, best = incidents.incident_code_values(spark, root, 6)
