@@ -23,9 +23,10 @@ from quarry.operators.metrics import auc_from_counts, class_log_loss, roc_auc, s
 from quarry.operators.neighbors import neighbor_diffs, neighbor_label_stats, neighbor_labels
 from quarry.operators.ordering import first_appearance_codes, ordered_position, run_switches
 from quarry.session import checkpoint_root, default_buckets, run_folder, ship_package
-from quarry.sources.tables import read_table
+from quarry.sources.tables import growing, read_table
 
 MIN_FREQ = 20
+ROWS_PER_TASK = 1 << 20
 MOVED_BLOCK = 4096  # incidents whose features one task holds as a dense table
 LOG_BIN_EDGES = list(range(-10, 401, 10))
 
@@ -176,7 +177,11 @@ def incident_item_features(spark: SparkSession, root: str, min_freq: int = MIN_F
     Items with more than ``min_freq`` rows in their table are frequent. Buckets hold neighbouring code
     numbers, so rare codes still count there; location buckets come a second time, shifted by half a width.
     """
-    known = _t(spark, root, "incidents").select("id", "location").distinct()
+    known = _t(spark, root, "incidents").select("id", "location")
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        """All rows of an id in one task, with more tasks for more rows, so that a task's memory doesn't grow."""
+        return rows.repartition(max(default_buckets(spark), -(-rows.count() // ROWS_PER_TASK)), "id")
 
     def flag(block, item):
         return F.struct(block.alias("block"), item.cast("string").alias("item"), F.lit(1).cast("long").alias("value"))
@@ -184,8 +189,8 @@ def incident_item_features(spark: SparkSession, root: str, min_freq: int = MIN_F
     def items(table: str, item: str, block: str, value) -> DataFrame:
         rows = _t(spark, root, table).where(F.col(item).isNotNull())
         frequent = rows.groupBy(item).agg((F.count(F.lit(1)) > min_freq).alias("frequent"))
-        totals = rows.groupBy("id", item).agg(value.cast("long").alias("value"))
-        return totals.join(known.select("id").distinct(), "id", "left_semi").join(frequent, item).select(
+        totals = dealt(rows).groupBy("id", item).agg(value.cast("long").alias("value"))
+        return totals.join(growing(known.select("id")), "id", "left_semi").join(F.broadcast(frequent), item).select(
             "id", F.col(item).alias("item"), "frequent", "value", F.lit(block).alias("kind"))
 
     events = items("incident_events", "event_type", "event", F.max(F.lit(1)))
@@ -194,13 +199,13 @@ def incident_item_features(spark: SparkSession, root: str, min_freq: int = MIN_F
         flag(F.concat(F.lit("rare_"), "kind"), F.lit("rare")))]
     log_bucket = F.struct(F.lit("log_bucket").alias("block"), bucket_floor(feature_no("item"), 5).cast("string").alias("item"), "value")
     place = parse_code("location", "location")
-    long = events.select("id", F.explode(F.array(*own)).alias("e")).unionByName(
-        logs.select("id", F.explode(F.array(*own, log_bucket)).alias("e"))).unionByName(
-        known.select("id", F.explode(F.array(flag(F.lit("location_bucket"), bucket_floor(place, 4)),
-                                             flag(F.lit("location_bucket_shifted"), bucket_floor(place, 4, 2)))).alias("e")))
+    places = [flag(F.lit("location_bucket"), bucket_floor(place, 4)), flag(F.lit("location_bucket_shifted"), bucket_floor(place, 4, 2))]
     # only log buckets add up; every other value is the same on all rows of its item
     value = F.when(F.col("block") == "log_bucket", F.sum("value")).otherwise(F.max("value"))
-    return long.select("id", "e.*").where("item is not null").groupBy("id", "block", "item").agg(value.alias("value"))
+    # no block comes from two tables, so each table's values are put together where its rows are
+    parts = [rows.select("id", F.explode(F.array(*made)).alias("e")).select("id", "e.*").where("item is not null").groupBy(
+        "id", "block", "item").agg(value.alias("value")) for rows, made in ((events, own), (logs, [*own, log_bucket]), (dealt(known), places))]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def neighbor_severity_labels(spark: SparkSession, root: str, k: int = 10) -> DataFrame:

@@ -85,3 +85,18 @@ def test_log_statistics_move_each_row_once(spark, scratch):
     found = incidents.log_volume_stats(spark.read.parquet(f"{scratch}/incident_logs.parquet"))
     assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
     assert {(r["n_rows"], r["n_features"], r["volume_sum"], r["volume_median"]) for r in found.collect()} == {(4, 3, 5, 1.0)}
+
+
+def test_item_features_use_more_tasks_for_more_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(incidents, "ROWS_PER_TASK", 10)
+    rows = {"incidents": [(i, f"location {i}", 0) for i in range(50)], "incident_events": [(i, "event_type 1") for i in range(50)],
+            "incident_logs": [(i, f"feature {f}", 2) for i in range(50) for f in (1, 2, 6)]}
+    for name, table in rows.items():
+        spark.createDataFrame(table, SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    found = incidents.incident_item_features(spark, scratch)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(id#" in plan and re.search(r"hashpartitioning\(id#\d+L, 15\), REPARTITION_BY_NUM", plan)
+    assert not re.search(r"hashpartitioning\(id#\d+L, (block|item|log_feature)", plan)
+    assert {(r["block"], r["item"], r["value"]) for r in found.where("id = 7").collect()} == {
+        ("event", "event_type 1", 1), ("log", "feature 1", 2), ("log", "feature 2", 2), ("log", "feature 6", 2), ("log_bucket", "0", 4),
+        ("log_bucket", "1", 2), ("location_bucket", "1", 1), ("location_bucket_shifted", "2", 1)}
